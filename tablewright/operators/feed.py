@@ -31,6 +31,9 @@ MAX_METHOD_CHARS = 50
 MAX_PARAM_CHARS = 255
 PRICE_TYPE = "decimal(27,15)"
 DELTA_TYPE = "decimal(38,15)"
+# Operands are narrowed to this before an addition: two DECIMAL(38,15) (or one with a
+# DECIMAL(27,15)) would overflow precision 38 and make Spark drop a decimal digit.
+ADD_TYPE = "decimal(37,15)"
 
 # Outcomes of a change.
 UNMATCHED, BAD, NO_EFFECT, APPLIED = "unmatched", "bad", "no_effect", "applied"
@@ -130,7 +133,10 @@ def combine_effects(older: DataFrame, newer: DataFrame) -> DataFrame:
     )
     return a.join(b, "product_id", "full_outer").select(
         "product_id",
-        (F.coalesce("a.price_delta", F.lit(0)) + F.coalesce("b.price_delta", F.lit(0)))
+        (
+            F.coalesce("a.price_delta", F.lit(0)).cast(ADD_TYPE)
+            + F.coalesce("b.price_delta", F.lit(0)).cast(ADD_TYPE)
+        )
         .cast(DELTA_TYPE)
         .alias("price_delta"),
         (F.coalesce("a.quantity_delta", F.lit(0)) + F.coalesce("b.quantity_delta", F.lit(0)))
@@ -157,7 +163,7 @@ def apply_effects(state: DataFrame, effects: DataFrame) -> DataFrame:
     return joined.select(
         "id",
         "name",
-        F.when(touched, (F.col("price") + F.col("price_delta")).cast(PRICE_TYPE))
+        F.when(touched, (F.col("price") + F.col("price_delta").cast(ADD_TYPE)).cast(PRICE_TYPE))
         .otherwise(F.col("price"))
         .alias("price"),
         F.when(touched, (F.col("quantity") + F.col("quantity_delta")).cast("int"))
