@@ -70,7 +70,7 @@ def unique_by_key(df: DataFrame, key: str, columns: Sequence[str]) -> tuple[Data
     all its rows go to the quarantine with a reason.  One aggregate per key (with map-side
     combining) finds the single row of each clean key, so no hot key is joined or sorted."""
     others = [c for c in columns if c != key]
-    distinct_rows = df.select(*columns).groupBy(*columns).agg()
+    distinct_rows = df.select(*columns).distinct()
     per_key = distinct_rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("_variants"), F.min(F.struct(*others)).alias("_row")
     )
