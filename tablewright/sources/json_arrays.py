@@ -1,7 +1,9 @@
 """Files that each hold one JSON array of objects.
 
 Such a file cannot be split (its one value spans the whole file), so each file is read whole by
-one task and the array is exploded with its positions; many files read in parallel.  Keys are
+one task and the array is parsed with the table's element schema (numbers go straight to
+their declared types, so decimals keep every digit) and exploded with its positions; many
+files read in parallel.  Keys are
 conformed to the table's column names, keys the table does not declare are dropped and absent
 keys become NULL.  Records are numbered in file order, then array order.
 """
@@ -31,10 +33,9 @@ def read_json_array_records(
     whole = spark.read.option("wholetext", True).text(path).select(
         F.col("_metadata.file_path").alias("_file"), "value"
     )
-    items = whole.select(
-        "_file", F.posexplode(F.from_json("value", "array<string>")).alias("_pos", "_item")
+    parsed = whole.select(
+        "_file", F.posexplode(F.from_json("value", T.ArrayType(source))).alias("_pos", "_r")
     )
-    parsed = items.select("_file", "_pos", F.from_json("_item", source).alias("_r"))
     return parsed.select(
         "_file",
         "_pos",

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import json
 import struct
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,6 +121,8 @@ def read_msgpack_records(
 
     Columns: ``_file``, ``_pos`` (index in the array), ``present_keys`` (keys the map had) and
     one text column per requested field (NULL when absent or nil)."""
+    # Ship this module's decoder with the task itself, so executors need no installed package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     names = list(fields)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     out_schema = (
