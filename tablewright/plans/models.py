@@ -17,7 +17,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.passengers import baseline, test_passengers, training
+from tablewright.plans.passengers import baseline, passengers_test_table, training
 
 # Honorifics that carry age and sex information; anything else maps to "other".
 TITLES = ["mr", "mrs", "miss", "master", "dr", "rev", "ms", "mlle", "mme", "col", "major", "capt"]
@@ -146,15 +146,15 @@ def baseline_agreement(predictions: DataFrame, model_test: DataFrame) -> DataFra
 
 
 def survival_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    return survival_predictions(training(spark, base_dir), test_passengers(spark, base_dir))
+    return survival_predictions(training(spark, base_dir), passengers_test_table(spark, base_dir))
 
 
 def age_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return impute_ages(training(spark, base_dir), test_passengers(spark, base_dir))
+    return impute_ages(training(spark, base_dir), passengers_test_table(spark, base_dir))
 
 
 def baseline_vs_model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, test = training(spark, base_dir), test_passengers(spark, base_dir)
+    train, test = training(spark, base_dir), passengers_test_table(spark, base_dir)
     model = fit_survival_model(train)
     scored = predict_survival(model, test, "test").join(test.select("passenger_id", "sex"), "passenger_id")
     return baseline_agreement(baseline(spark, base_dir), scored)

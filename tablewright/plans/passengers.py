@@ -34,7 +34,7 @@ def raw_training(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "passengers").select(*PASSENGER_COLUMNS)
 
 
-def test_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
+def passengers_test_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "passengers_test").select(*TEST_PASSENGER_COLUMNS)
 
 
@@ -217,7 +217,7 @@ def load_and_report(
 
 def passengers_load_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_and_report(
-        spark, raw_training(spark, base_dir), test_passengers(spark, base_dir),
+        spark, raw_training(spark, base_dir), passengers_test_table(spark, base_dir),
         baseline(spark, base_dir), new_run_dir(spark, "passengers"),
     )
 
@@ -243,7 +243,7 @@ def passengers_outcome_by_sex(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def passengers_first_class_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
-    return first_class_by_age(test_passengers(spark, base_dir))
+    return first_class_by_age(passengers_test_table(spark, base_dir))
 
 
 def passengers_per_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,24 +255,24 @@ def passengers_survival_cube(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def passengers_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return duplicate_passenger_keys(raw_training(spark, base_dir), test_passengers(spark, base_dir))
+    return duplicate_passenger_keys(raw_training(spark, base_dir), passengers_test_table(spark, base_dir))
 
 
 def gender_submission_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
-    return baseline_orphans(baseline(spark, base_dir), test_passengers(spark, base_dir))
+    return baseline_orphans(baseline(spark, base_dir), passengers_test_table(spark, base_dir))
 
 
 def passengers_overlong_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    return overlong_passenger_text(raw_training(spark, base_dir), test_passengers(spark, base_dir))
+    return overlong_passenger_text(raw_training(spark, base_dir), passengers_test_table(spark, base_dir))
 
 
 def passenger_family_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    return travelling_parties(training(spark, base_dir), test_passengers(spark, base_dir))
+    return travelling_parties(training(spark, base_dir), passengers_test_table(spark, base_dir))
 
 
 def survival_by_group_size(spark: SparkSession, base_dir: str) -> DataFrame:
     train = training(spark, base_dir)
-    return survival_by_party_size(train, travelling_parties(train, test_passengers(spark, base_dir)))
+    return survival_by_party_size(train, travelling_parties(train, passengers_test_table(spark, base_dir)))
 
 
 # -- reference SQL (DuckDB dialect) over the raw tables, used by the tests ------------------

@@ -26,7 +26,7 @@ def json_array_lines(df: DataFrame) -> DataFrame:
     non-ASCII text is written as itself."""
     values = []
     for field in df.schema.fields:
-        c = F.col(field.name)
+        c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.DecimalType | T.DateType | T.TimestampType):
             c = c.cast("string")
         values.append(c.cast("variant"))
@@ -35,7 +35,7 @@ def json_array_lines(df: DataFrame) -> DataFrame:
 
 def json_object_lines(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """One ``line`` per row: a JSON object naming the columns ``names`` in order; NULL kept."""
-    fields = [F.col(c).alias(n) for c, n in zip(df.columns, names, strict=True)]
+    fields = [F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, names, strict=True)]
     return df.select(
         F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("line")
     )
