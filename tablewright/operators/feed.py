@@ -18,12 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions import (
-    name_key,
-    parse_boolean_text,
-    parse_decimal_text,
-    parse_int_text,
-)
+from tablewright.functions import BOOLEAN_FALSE_WORDS, BOOLEAN_TRUE_WORDS, name_key, strip_space
+from tablewright.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN
 from tablewright.operators.ordering import number_rows
 
 KNOWN_METHODS = ("price_abs", "quantity_add", "quantity_sub", "available")
@@ -65,14 +61,24 @@ def classify(resolved: DataFrame) -> DataFrame:
     Adds ``price_amount``, ``quantity_amount`` (signed: subtraction negated), ``available_value``,
     ``reason`` (``too_long`` / ``unparseable`` / NULL) and ``outcome``."""
     method, param = F.col("method"), F.col("param")
+    # The stripped parameter is computed once in its own projection and reused by every parser.
+    resolved = resolved.withColumn("_param_text", strip_space(param))
+    text = F.col("_param_text")
     known = F.coalesce(method.isin(*KNOWN_METHODS), F.lit(False))
-    price_amount = F.when(method == "price_abs", parse_decimal_text(param))
-    quantity = parse_int_text(param)
+    price_amount = F.when(
+        (method == "price_abs") & text.rlike(DECIMAL_PATTERN), text.try_cast(DELTA_TYPE)
+    )
+    quantity = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int")).cast("bigint")
     quantity_amount = (
-        F.when(method == "quantity_add", quantity.cast("bigint"))
-        .when(method == "quantity_sub", -quantity.cast("bigint"))
+        F.when(method == "quantity_add", quantity).when(method == "quantity_sub", -quantity)
+    )
+    word = F.lower(text)
+    available_value = F.when(
+        method == "available",
+        F.when(word.isin(*BOOLEAN_TRUE_WORDS), F.lit(True)).when(
+            word.isin(*BOOLEAN_FALSE_WORDS), F.lit(False)
+        ),
     )
-    available_value = F.when(method == "available", parse_boolean_text(param))
     parsed = (
         F.when(method == "price_abs", price_amount.isNotNull())
         .when(method.isin("quantity_add", "quantity_sub"), quantity_amount.isNotNull())
@@ -98,6 +104,7 @@ def classify(resolved: DataFrame) -> DataFrame:
         .withColumn("available_value", available_value)
         .withColumn("reason", reason)
         .withColumn("outcome", outcome)
+        .drop("_param_text")
     )
 
 
@@ -113,14 +120,13 @@ def net_effects(classified: DataFrame, target: str = "product_id") -> DataFrame:
     the seq of the latest ``available`` change, so effects of consecutive feed slices can be
     merged later in either order."""
     applied = classified.where(F.col("outcome") == APPLIED)
-    latest = F.max(
-        F.when(F.col("method") == "available", F.struct("seq", "available_value"))
-    )
+    # max_by keeps fixed-width buffers, so the aggregate stays a hash aggregate (no sort).
+    available_seq = F.when(F.col("method") == "available", F.col("seq"))
     return applied.groupBy(target).agg(
         F.coalesce(F.sum("price_amount"), F.lit(0).cast(DELTA_TYPE)).cast(DELTA_TYPE).alias("price_delta"),
         F.coalesce(F.sum("quantity_amount"), F.lit(0)).cast("bigint").alias("quantity_delta"),
-        latest["available_value"].alias("last_available"),
-        latest["seq"].alias("available_seq"),
+        F.max_by("available_value", available_seq).alias("last_available"),
+        F.max(available_seq).alias("available_seq"),
         F.count(F.lit(1)).alias("changes"),
     )
 

@@ -11,6 +11,7 @@ from tablewright.session import new_run_dir
 from tablewright.sources import (
     REPLACE,
     SnapshotStore,
+    export_all,
     export_lines,
     json_array_lines,
     json_object_lines,
@@ -79,12 +80,15 @@ def load_and_report(spark: SparkSession, rows: DataFrame, root: str) -> DataFram
     store = SnapshotStore(spark, root)
     store.commit({"books": (REPLACE, store.stage("books", rows.select(*BOOK_COLUMNS)))})
     stored = store.read("books")
-    export_lines(store, "books_shortest", json_array_lines(shortest(stored)))
-    export_lines(
-        store, "books_page_summary", json_object_lines(page_summary(stored), SUMMARY_NAMES)
+    export_all(
+        store,
+        {
+            "books_shortest": json_array_lines(shortest(stored)),
+            "books_page_summary": json_object_lines(page_summary(stored), SUMMARY_NAMES),
+            "books_per_genre": json_array_lines(per_genre(stored)),
+            "books_rated_shortest": json_array_lines(rated_shortest(stored)),
+        },
     )
-    export_lines(store, "books_per_genre", json_array_lines(per_genre(stored)))
-    export_lines(store, "books_rated_shortest", json_array_lines(rated_shortest(stored)))
     return stored
 
 

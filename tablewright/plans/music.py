@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import exact_mean
 from tablewright.operators import number_rows, top_n_per_group
 from tablewright.session import new_run_dir
-from tablewright.sources import REPLACE, SnapshotStore, export_lines, json_array_lines
+from tablewright.sources import REPLACE, SnapshotStore, export_all, json_array_lines
 from tablewright.tables import MUSIC_COLUMNS, read_table
 
 REQUIRED_FIELDS = ["artist", "song", "duration_ms", "year", "tempo", "genre"]
@@ -159,13 +159,22 @@ def load_and_report(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame
     )
     stored = store.read("music_data")
     kept = stored.select(*MUSIC_COLUMNS)
-    export_lines(store, "music_shortest", json_array_lines(
-        kept.orderBy(F.col("duration_ms").asc_nulls_last(), "id").limit(SHORTEST_K)))
-    export_lines(store, "music_duration_summary", json_array_lines(duration_summary(kept)))
-    export_lines(store, "music_per_genre", json_array_lines(per_genre(kept)))
-    export_lines(store, "music_recent_slowest", json_array_lines(
+    slowest = (
         kept.where(F.col("year") > SLOWEST_AFTER_YEAR)
-        .orderBy(F.col("tempo").asc_nulls_last(), "id").limit(SLOWEST_K)))
+        .orderBy(F.col("tempo").asc_nulls_last(), "id")
+        .limit(SLOWEST_K)
+    )
+    export_all(
+        store,
+        {
+            "music_shortest": json_array_lines(
+                kept.orderBy(F.col("duration_ms").asc_nulls_last(), "id").limit(SHORTEST_K)
+            ),
+            "music_duration_summary": json_array_lines(duration_summary(kept)),
+            "music_per_genre": json_array_lines(per_genre(kept)),
+            "music_recent_slowest": json_array_lines(slowest),
+        },
+    )
     return kept
 
 

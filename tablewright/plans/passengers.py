@@ -19,7 +19,7 @@ from tablewright.operators import (
     unique_by_key,
 )
 from tablewright.session import new_run_dir
-from tablewright.sources import REPLACE, SnapshotStore, export_lines, json_array_lines
+from tablewright.sources import REPLACE, SnapshotStore, export_all, json_array_lines
 from tablewright.tables import PASSENGER_COLUMNS, TEST_PASSENGER_COLUMNS, read_table
 
 # Declared text lengths in characters.
@@ -206,9 +206,9 @@ def load_and_report(
     }
     store.commit({name: (REPLACE, store.stage(name, df)) for name, df in staged.items()})
     stored, stored_test = store.read("train"), store.read("test")
-    for name, report in REPORTS.items():
-        export_lines(store, name, json_array_lines(report(stored)))
-    export_lines(store, "passengers_first_class_by_age", json_array_lines(first_class_by_age(stored_test)))
+    exports = {name: json_array_lines(report(stored)) for name, report in REPORTS.items()}
+    exports["passengers_first_class_by_age"] = json_array_lines(first_class_by_age(stored_test))
+    export_all(store, exports)
     return stored
 
 

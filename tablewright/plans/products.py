@@ -30,7 +30,7 @@ from tablewright.sources import (
     APPEND,
     REPLACE,
     SnapshotStore,
-    export_lines,
+    export_all,
     json_array_lines,
 )
 from tablewright.tables import PRODUCT_COLUMNS, PRODUCTS_SCHEMA, read_table
@@ -185,8 +185,7 @@ def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, roo
         "products_stock_summary": stock_summary(stored),
         "products_stock_value": stock_value(stored),
     }
-    for name, df in reports.items():
-        export_lines(store, name, json_array_lines(df))
+    export_all(store, {name: json_array_lines(df) for name, df in reports.items()})
     return {
         "products": stored,
         "updates": store.read("updates"),

@@ -3,6 +3,7 @@ CSV exports, and versioned table snapshots with commit records."""
 
 from tablewright.sources.delimited import read_csv_by_header, read_csv_by_position
 from tablewright.sources.exports import (
+    export_all,
     export_csv,
     export_lines,
     json_array_lines,
@@ -17,6 +18,7 @@ __all__ = [
     "APPEND",
     "REPLACE",
     "SnapshotStore",
+    "export_all",
     "export_csv",
     "export_lines",
     "json_array_lines",

@@ -49,6 +49,16 @@ def export_lines(store: SnapshotStore, report: str, lines: DataFrame) -> str:
     return path
 
 
+def export_all(store: SnapshotStore, reports: dict[str, DataFrame]) -> None:
+    """Write several reports (each one ``line`` column) and commit them in one version."""
+    staged = {}
+    for report, lines in reports.items():
+        path = f"{store.root}/{report}/{uuid.uuid4().hex}"
+        lines.write.text(path)
+        staged[report] = (REPLACE, path)
+    store.commit(staged, {"format": "jsonl"})
+
+
 def export_csv(store: SnapshotStore, report: str, df: DataFrame, headers: Sequence[str]) -> str:
     """Write ``df`` as comma CSV with display headers and minimal quoting; commit it."""
     path = f"{store.root}/{report}/{uuid.uuid4().hex}"

@@ -122,14 +122,15 @@ def apply_feed_stream(
     kinds = classify(
         changes.withColumn("name_key", name_key("name")).join(name_index(products), "name_key", "left")
     )
-    latest = F.max(F.when(F.col("method") == "available", F.struct("seq", "available_value")))
+    available_seq = F.when(F.col("method") == "available", F.col("seq"))
     effects = (
         kinds.where(F.col("outcome") == APPLIED)
         .groupBy("product_id")
         .agg(
             F.sum("price_amount").alias("price_delta"),
             F.sum("quantity_amount").alias("quantity_delta"),
-            latest.alias("_latest"),
+            F.max_by("available_value", available_seq).alias("last_available"),
+            F.max(available_seq).alias("available_seq"),
             F.count(F.lit(1)).alias("changes"),
         )
     )
@@ -141,8 +142,8 @@ def apply_feed_stream(
             "product_id",
             F.coalesce("price_delta", F.lit(0)).cast("decimal(38,15)").alias("price_delta"),
             F.coalesce("quantity_delta", F.lit(0)).cast("bigint").alias("quantity_delta"),
-            F.col("_latest.available_value").alias("last_available"),
-            F.col("_latest.seq").alias("available_seq"),
+            "last_available",
+            "available_seq",
             "changes",
             F.lit(batch_id).cast("bigint").alias("_batch"),
         )
