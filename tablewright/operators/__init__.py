@@ -10,6 +10,7 @@ from tablewright.operators.ordering import (
     max_of_preceding,
     number_rows,
     previous_row,
+    running_totals,
     top_n_per_group,
 )
 from tablewright.operators.quality import (
@@ -30,6 +31,7 @@ __all__ = [
     "overlong_text",
     "previous_row",
     "repeated_rows",
+    "running_totals",
     "top_n_per_group",
     "unique_by_key",
 ]

@@ -12,6 +12,8 @@ same results while spreading the work:
   block carrying the last n rows of the block before it.
 * ``top_n_per_group`` ranks within salted sub-groups first, so a hot group never lands in one
   task, then ranks the few survivors per group.
+* ``running_totals`` adds per-group running sums and maxima: each range partition aggregates its
+  own rows, and a group that spans partitions gets its earlier partitions' totals carried in.
 * ``lower_median`` finds the exact lower median from an approximate band and one count.
 """
 
@@ -21,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.session import ensure_checkpoint_dir
 
@@ -152,6 +155,68 @@ def top_n_per_group(
     return survivors.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= n)
 
 
+def running_totals(
+    df: DataFrame,
+    group_col: str,
+    order_by: Sequence[ColumnLike],
+    totals: dict[str, tuple[str, str]],
+) -> DataFrame:
+    """Add per-group running aggregates up to and including each row, in ``order_by`` order.
+
+    ``totals`` maps an output column to ``("sum" | "max", input column)``; NULL inputs are
+    skipped.  Rows are range-partitioned on (group, order), so a group holding a large share of
+    the rows spans several partitions instead of filling one task.  Each partition aggregates its
+    own slice of every group; one small table of (partition, group) totals - at most one row per
+    group per partition it touches - carries in the totals of the group's earlier slices."""
+    ensure_checkpoint_dir(df.sparkSession)
+    order = _cols(order_by)
+    keys = [F.col(group_col), *order]
+    ranged = (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("__rt_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    agg = {"sum": F.sum, "max": F.max}
+    local = Window.partitionBy("__rt_part", group_col).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    per_slice = ranged.groupBy("__rt_part", group_col).agg(
+        *[agg[kind](c).alias(f"__rt_slice_{out}") for out, (kind, c) in totals.items()]
+    )
+    earlier = Window.partitionBy(group_col).orderBy("__rt_part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = per_slice.select(
+        "__rt_part", group_col,
+        *[agg[kind](f"__rt_slice_{out}").over(earlier).alias(f"__rt_carry_{out}")
+          for out, (kind, _) in totals.items()],
+    )
+    out_df = ranged
+    for out, (kind, c) in totals.items():
+        out_df = out_df.withColumn(f"__rt_local_{out}", agg[kind](c).over(local))
+    out_df = out_df.join(carried, ["__rt_part", group_col], "left")
+    for out, (kind, c) in totals.items():
+        mine, carry = F.col(f"__rt_local_{out}"), F.col(f"__rt_carry_{out}")
+        if kind == "max":
+            combined = F.greatest(mine, carry)
+        else:
+            combined = _add_exact(mine, carry, out_df.schema[f"__rt_local_{out}"].dataType)
+        out_df = out_df.withColumn(
+            out, F.when(mine.isNull(), carry).when(carry.isNull(), mine).otherwise(combined)
+        )
+    helpers = [f"__rt_{k}_{out}" for out in totals for k in ("local", "carry")]
+    return out_df.drop("__rt_part", *helpers)
+
+
+def _add_exact(a: Column, b: Column, data_type: T.DataType) -> Column:
+    """a + b without Spark dropping decimal digits when both are DECIMAL(38, s)."""
+    if isinstance(data_type, T.DecimalType) and data_type.precision >= 38:
+        narrow = f"decimal(37,{data_type.scale})"
+        return (a.cast(narrow) + b.cast(narrow)).cast(data_type)
+    return a + b
+
+
 def lower_median(df: DataFrame, col: str):
     """The exact lower median (value of rank ceil(n / 2)) of the non-NULL values of ``col``.
 

@@ -166,6 +166,17 @@ def daily_figures(offers: DataFrame) -> DataFrame:
     )
 
 
+def place_monthly(offers: DataFrame) -> DataFrame:
+    """Per place and calendar month of stored offers: counts and price figures."""
+    return offers.groupBy("place", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.count("price").alias("priced"),
+        exact_mean("price").alias("avg_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+
+
 def load_and_report(spark: SparkSession, raw: DataFrame, books_df: DataFrame, root: str) -> DataFrame:
     """Store valid offers and the quarantine under ``root``; publish the three join reports."""
     store = SnapshotStore(spark, root)
@@ -227,6 +238,10 @@ def titles_without_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return unmatched_titles(books(spark, base_dir), stored_offers(spark, base_dir))
 
 
+def offers_place_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return place_monthly(stored_offers(spark, base_dir))
+
+
 def offers_distinct_titles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_titles_approx(raw_offers(spark, base_dir))
 
@@ -295,3 +310,9 @@ SELECT title, 'offers_only' AS side, COUNT(*) AS rows FROM ({STORED_OFFERS_SQL})
 WHERE title IS NOT NULL AND title NOT IN (SELECT title FROM books WHERE title IS NOT NULL)
 GROUP BY title
 """
+OFFERS_PLACE_MONTHLY_SQL = f"""
+SELECT place, CAST(date_trunc('month', date) AS DATE) AS month, COUNT(*) AS offers,
+       COUNT(price) AS priced, CAST(SUM(price) AS DOUBLE) / COUNT(price) AS avg_price,
+       MIN(price) AS min_price, MAX(price) AS max_price
+FROM ({STORED_OFFERS_SQL}) GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import exact_mean, name_key
-from tablewright.operators import lower_median, overlong_text
+from tablewright.operators import lower_median, overlong_text, running_totals
 from tablewright.operators.feed import (
     APPLIED,
     BAD,
@@ -156,6 +156,38 @@ def most_changed(logged: DataFrame, products: DataFrame, k: int = MOST_CHANGED_K
     return products.select("id", "name").join(F.broadcast(top), "id").select("id", "name", "changes")
 
 
+def change_history(products: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Each applied change with the product's price, quantity and availability right after it.
+
+    Running sums of the amounts and the running latest ``available`` seq are computed per
+    product by ``running_totals`` (a product with a large share of the feed spans several
+    tasks); the flag of that latest change is found by a join on (product, seq)."""
+    applied = kinds.where(F.col("outcome") == APPLIED).select(
+        "product_id", "seq", "method", "param", "price_amount", "quantity_amount",
+        "available_value", F.when(F.col("method") == "available", F.col("seq")).alias("_avail_seq"),
+    )
+    running = running_totals(
+        applied, "product_id", ["seq"],
+        {"_price_sum": ("sum", "price_amount"), "_quantity_sum": ("sum", "quantity_amount"),
+         "_latest_avail": ("max", "_avail_seq")},
+    )
+    flags = applied.where(F.col("_avail_seq").isNotNull()).select(
+        "product_id", F.col("seq").alias("_latest_avail"), F.col("available_value").alias("_flag")
+    )
+    base = products.select(
+        F.col("id").alias("product_id"), F.col("price").alias("_price0"),
+        F.col("quantity").alias("_quantity0"), F.col("is_available").alias("_avail0"),
+    )
+    joined = running.join(flags, ["product_id", "_latest_avail"], "left").join(base, "product_id")
+    return joined.select(
+        "product_id", "seq", "method", "param",
+        (F.col("_price0") + F.coalesce(F.col("_price_sum"), F.lit(0)).cast("decimal(37,15)"))
+        .cast("decimal(27,15)").alias("price"),
+        (F.col("_quantity0") + F.coalesce(F.col("_quantity_sum"), F.lit(0))).cast("int").alias("quantity"),
+        F.coalesce(F.col("_flag"), F.col("_avail0")).alias("is_available"),
+    )
+
+
 # -- jobs that store results ---------------------------------------------------------------
 
 
@@ -331,6 +363,11 @@ def products_feed_rotate_policy(spark: SparkSession, base_dir: str) -> DataFrame
     return apply_effects(products, net_effects(rotated))
 
 
+def products_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    products = catalogue(spark, base_dir)
+    return change_history(products, classified_changes(feed(spark, base_dir), products))
+
+
 def feed_resolve_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return classified(spark, base_dir).select("seq", "product_id")
 
@@ -485,6 +522,15 @@ SELECT lower(name) AS name_key, COUNT(*) AS changes FROM product_changes
 WHERE name IS NOT NULL GROUP BY lower(name)
 HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM product_changes)
 """
+PRODUCTS_CHANGE_HISTORY_SQL = f"""
+SELECT c.product_id, c.seq, c.method, c.param,
+       CAST(p.price + COALESCE(SUM(c.price_amount) OVER w, 0) AS DECIMAL(27,15)) AS price,
+       CAST(p.quantity + COALESCE(SUM(c.quantity_amount) OVER w, 0) AS INTEGER) AS quantity,
+       COALESCE(LAST_VALUE(c.available_value IGNORE NULLS) OVER w, p.is_available) AS is_available
+FROM ({FEED_CLASSIFIED_SQL}) c JOIN products p ON p.id = c.product_id
+WHERE c.outcome = 'applied'
+WINDOW w AS (PARTITION BY c.product_id ORDER BY c.seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
 _AS_OF_SQL = """
 (SELECT seq FROM (SELECT seq, ROW_NUMBER() OVER (ORDER BY seq) AS r, COUNT(*) OVER () AS n
                   FROM product_changes) WHERE r = (n + 1) // 2)

@@ -12,6 +12,7 @@ from tablewright.operators import (
     max_of_preceding,
     number_rows,
     previous_row,
+    running_totals,
     top_n_per_group,
 )
 
@@ -68,3 +69,22 @@ def test_lower_median(spark):
         values = sorted(r[0] for r in df.collect())
         assert lower_median(df, "x") == values[(n + 1) // 2 - 1]
     assert lower_median(spark.createDataFrame([], "x long"), "x") is None
+
+
+def test_running_totals_equal_windows(spark):
+    from decimal import Decimal
+
+    df = _rows(spark).withColumn("d", (F.col("v") / 7).cast("decimal(38,15)")).withColumn(
+        "maybe", F.when(F.col("v") % 5 == 0, F.col("id"))
+    )
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    try:
+        got = running_totals(df, "grp", ["id"], {"s": ("sum", "d"), "m": ("max", "maybe")})
+        rows = {r["id"]: (r["s"], r["m"]) for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    w = Window.partitionBy("grp").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    want = {r["id"]: (r["s"], r["m"]) for r in
+            df.select("id", F.sum("d").over(w).alias("s"), F.max("maybe").over(w).alias("m")).collect()}
+    assert rows == want
+    assert all(isinstance(v[0], Decimal) for v in rows.values())
