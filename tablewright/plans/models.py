@@ -3,17 +3,18 @@
 Features are built with built-in column expressions and mapped onto small fixed vocabularies
 (sex, title taken from the name, port), so no step collects distinct values of a free-text
 column to the driver.  Missing numbers are filled with medians computed by Spark's ``Imputer``
-(a distributed quantile sketch).  Both models are gradient-boosted trees, trained by Spark ML
-across the cluster.
+(a distributed quantile sketch).  Both models are random forests, trained by Spark ML across
+the cluster: all trees grow level by level together, so training takes one pass over the data
+per tree level rather than one per boosting round.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def fit_survival_model(train: DataFrame) -> PipelineModel:
             outputCol="features",
             handleInvalid="keep",
         ),
-        GBTClassifier(maxIter=40, maxDepth=4, stepSize=0.1, seed=SEED, subsamplingRate=0.8),
+        RandomForestClassifier(numTrees=80, maxDepth=8, seed=SEED),
     ]
     return Pipeline(stages=stages).fit(data)
 
@@ -101,7 +102,7 @@ def fit_age_model(known: DataFrame) -> PipelineModel:
             outputCol="features",
             handleInvalid="keep",
         ),
-        GBTRegressor(maxIter=40, maxDepth=4, stepSize=0.1, seed=SEED, lossType="absolute"),
+        RandomForestRegressor(numTrees=80, maxDepth=8, seed=SEED),
     ]
     return Pipeline(stages=stages).fit(data)
 
