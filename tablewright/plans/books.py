@@ -138,7 +138,7 @@ def books_summary_object_export(spark: SparkSession, base_dir: str) -> DataFrame
     return read_lines(store, "books_page_summary")
 
 
-# -- reference SQL (DuckDB dialect) over the raw tables, used by the tests ------------------
+# -- the same results stated in SQL (DuckDB dialect) over the raw tables, for the tests -----
 
 _ORDER_SQL = ", ".join(f"{c} ASC NULLS LAST" for c in SHORTEST_ORDER)
 BOOKS_SHORTEST_SQL = f"SELECT * FROM books ORDER BY {_ORDER_SQL} LIMIT 18"

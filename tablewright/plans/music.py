@@ -39,6 +39,23 @@ def missing_required(present_keys: str = "present_keys"):
     )
 
 
+def merge_sources(sources: dict[str, DataFrame], key_order: list[str] | None = None) -> DataFrame:
+    """One raw record table from several sources whose fields differ.
+
+    Each source is tagged with its name; a field a source lacks is NULL and missing from that
+    record's ``present_keys`` (unless the source already carries ``present_keys``).  Records are
+    kept as they are - a track that arrives through two sources stays twice."""
+    tagged = []
+    for name, df in sources.items():
+        fields = [c for c in df.columns if c not in ("record_id", "present_keys", "source")]
+        keys = df["present_keys"] if "present_keys" in df.columns else F.array(*[F.lit(c) for c in fields])
+        tagged.append(df.withColumn("present_keys", keys).withColumn("source", F.lit(name)))
+    merged = tagged[0]
+    for more in tagged[1:]:
+        merged = merged.unionByName(more, allowMissingColumns=True)
+    return merged.select(*key_order) if key_order else merged
+
+
 def split_tracks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected).  Accepted keeps record_id, source and the nine music fields, an
     absent optional field read as NULL; rejected lists record_id, source and the missing fields."""
@@ -221,7 +238,7 @@ def tracks_cross_source_duplicates(spark: SparkSession, base_dir: str) -> DataFr
     return cross_source_duplicates(_accepted(spark, base_dir))
 
 
-# -- reference SQL (DuckDB dialect) over the raw tables, used by the tests ------------------
+# -- the same results stated in SQL (DuckDB dialect) over the raw tables, for the tests -----
 
 MUSIC_TABLE_SQL = """
 SELECT ROW_NUMBER() OVER (ORDER BY record_id) AS id, artist, song, duration_ms, year, tempo,

@@ -250,7 +250,7 @@ def offers_median_price_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return median_price_approx(raw_offers(spark, base_dir))
 
 
-# -- reference SQL (DuckDB dialect) over the raw tables, used by the tests ------------------
+# -- the same results stated in SQL (DuckDB dialect) over the raw tables, for the tests -----
 
 STORED_OFFERS_SQL = """
 SELECT id, title, price, place,

@@ -275,7 +275,7 @@ def survival_by_group_size(spark: SparkSession, base_dir: str) -> DataFrame:
     return survival_by_party_size(train, travelling_parties(train, passengers_test_table(spark, base_dir)))
 
 
-# -- reference SQL (DuckDB dialect) over the raw tables, used by the tests ------------------
+# -- the same results stated in SQL (DuckDB dialect) over the raw tables, for the tests -----
 
 TRAINING_TABLE_SQL = """
 SELECT * FROM (SELECT DISTINCT * FROM passengers)

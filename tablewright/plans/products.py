@@ -398,7 +398,7 @@ def feed_heavy_names_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return heavy_names(feed(spark, base_dir))
 
 
-# -- reference SQL (DuckDB dialect) over the raw tables, used by the tests ------------------
+# -- the same results stated in SQL (DuckDB dialect) over the raw tables, for the tests -----
 
 _TRUE = ", ".join(f"'{w}'" for w in ("true", "t", "tr", "tru", "yes", "ye", "y", "on", "1"))
 _FALSE = ", ".join(f"'{w}'" for w in ("false", "f", "fa", "fal", "fals", "no", "n", "off", "of", "0"))

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as DuckDB over the raw tables."""
+"""Every report with an SQL statement of its result returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CASES = sorted(_cases(), key=lambda c: c[0])
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, scale, name, fn, sql):
+def test_query_matches_sql(spark, scale, name, fn, sql):
     if name in SLOW and scale != "sf0.001":
         pytest.skip("file-writing job checked at one scale")
     base = data_dir(scale)

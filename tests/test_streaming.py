@@ -78,3 +78,15 @@ def test_daily_figures_count_late_offers(spark):
     got = daily_offer_figures_stream(spark, f"{source}/s*/*.parquet", schema, root)
     want = daily_figures(split_offers(raw)[0])
     assert Counter(got.collect()) == Counter(want.select(*got.columns).collect())
+
+
+def test_merge_sources_pads_missing_fields(spark):
+    from tablewright.plans.music import merge_sources
+
+    packed = spark.createDataFrame([(1, "A", "s", 100, 2001, Decimal("90.5"), "pop")],
+                                   "record_id long, artist string, song string, duration_ms int, year int, tempo decimal(18,3), genre string")
+    text = spark.createDataFrame([(2, "A", "s", 100, 2001, Decimal("90.5"), "pop", Decimal("0.5"), 3, Decimal("-5"))],
+                                 TRACKS.replace("source string, present_keys array<string>, ", ""))
+    merged = merge_sources({"msgpack": packed, "csv": text})
+    table = with_music_ids(split_tracks(merged)[0]).orderBy("id").collect()
+    assert [(r["id"], r["source"], r["energy"], r["key"]) for r in table] == [(1, "msgpack", None, None), (2, "csv", Decimal("0.500"), 3)]
