@@ -3,13 +3,15 @@
 Features are built with built-in column expressions and mapped onto small fixed vocabularies
 (sex, title taken from the name, port), so no step collects distinct values of a free-text
 column to the driver.  Missing numbers are filled with medians computed by Spark's ``Imputer``
-(a distributed quantile sketch).  Both models are random forests, trained by Spark ML across
+(a distributed quantile sketch).  The prepared input is persisted (memory, spilling to disk)
+while a model trains, because tree learners scan it once per level.  Both models are random forests, trained by Spark ML across
 the cluster: all trees grow level by level together, so training takes one pass over the data
 per tree level rather than one per boosting round.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -61,6 +63,7 @@ def fit_survival_model(train: DataFrame) -> PipelineModel:
     """Fit the classifier on training passengers (label ``survived``)."""
     data = passenger_features(train).withColumn("label", F.col("survived").cast("double"))
     names = _feature_names(data)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     numeric = ["f_age", "f_fare"]
     stages = [
         Imputer(inputCols=numeric, outputCols=[f"{c}_filled" for c in numeric], strategy="median"),
@@ -71,7 +74,10 @@ def fit_survival_model(train: DataFrame) -> PipelineModel:
         ),
         RandomForestClassifier(numTrees=80, maxDepth=8, seed=SEED),
     ]
-    return Pipeline(stages=stages).fit(data)
+    try:
+        return Pipeline(stages=stages).fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict_survival(model: PipelineModel, df: DataFrame, split: str) -> DataFrame:
@@ -95,6 +101,7 @@ def fit_age_model(known: DataFrame) -> PipelineModel:
     """Fit the age regressor on passengers with a known age (``survived`` is not used)."""
     data = passenger_features(known).withColumn("label", F.col("age").cast("double"))
     names = _feature_names(data, exclude=("f_age", "f_age_missing"))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     stages = [
         Imputer(inputCols=["f_fare"], outputCols=["f_fare_filled"], strategy="median"),
         VectorAssembler(
@@ -104,7 +111,10 @@ def fit_age_model(known: DataFrame) -> PipelineModel:
         ),
         RandomForestRegressor(numTrees=80, maxDepth=8, seed=SEED),
     ]
-    return Pipeline(stages=stages).fit(data)
+    try:
+        return Pipeline(stages=stages).fit(data)
+    finally:
+        data.unpersist()
 
 
 def estimate_ages(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 REPLACE, APPEND = "replace", "append"
@@ -31,29 +30,38 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._records: list[tuple] | None = None
 
     # -- commit records ---------------------------------------------------------------
     def commits(self) -> DataFrame:
         """All commit records: version, table, mode, path, meta (one row per table written)."""
-        try:
-            return (
-                self.spark.read.schema(_COMMIT_SCHEMA)
-                .option("recursiveFileLookup", True)
-                .json(f"{self.root}/_commits")
-            )
-        except AnalysisException:
-            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        return self.spark.createDataFrame(self._log(), _COMMIT_SCHEMA)
+
+    def _log(self) -> list[tuple]:
+        """The commit records, read once per store (a few rows per version) and then kept
+        up to date by this store's own commits."""
+        if self._records is None:
+            try:
+                rows = (
+                    self.spark.read.schema(_COMMIT_SCHEMA)
+                    .option("recursiveFileLookup", True)
+                    .json(f"{self.root}/_commits")
+                    .collect()
+                )
+            except AnalysisException:
+                rows = []
+            self._records = sorted(tuple(r) for r in rows)
+        return self._records
 
     def latest_version(self) -> int:
         """The highest committed version, 0 when nothing is committed."""
-        row = self.commits().agg(F.max("version").alias("v")).first()
-        return int(row["v"] or 0)
+        return max((r[0] for r in self._log()), default=0)
 
     def meta(self, version: int | None = None) -> dict[str, Any]:
         """Metadata stored with a commit (the latest by default); empty when none."""
         v = self.latest_version() if version is None else version
-        row = self.commits().where(F.col("version") == v).select("meta").first()
-        return json.loads(row["meta"]) if row and row["meta"] else {}
+        texts = [r[4] for r in self._log() if r[0] == v and r[4]]
+        return json.loads(texts[0]) if texts else {}
 
     # -- writing ----------------------------------------------------------------------
     def stage(self, table: str, df: DataFrame) -> str:
@@ -71,21 +79,17 @@ class SnapshotStore:
         rows = [(version, name, mode, path, text) for name, (mode, path) in tables.items()]
         record = self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
         record.write.json(f"{self.root}/_commits/v{version:012d}")
+        self._records = sorted([*self._log(), *rows])
         return version
 
     # -- reading ----------------------------------------------------------------------
     def paths(self, table: str, version: int | None = None) -> list[str]:
         """Folders that make up ``table`` as of ``version`` (the latest by default)."""
-        records = self.commits().where(F.col("table") == table)
-        if version is not None:
-            records = records.where(F.col("version") <= version)
-        rows = records.select("version", "mode", "path").orderBy("version").collect()
         paths: list[str] = []
-        for row in rows:
-            if row["mode"] == REPLACE:
-                paths = [row["path"]]
-            else:
-                paths.append(row["path"])
+        for v, name, mode, path, _ in self._log():
+            if name != table or (version is not None and v > version):
+                continue
+            paths = [path] if mode == REPLACE else [*paths, path]
         return paths
 
     def read(self, table: str, schema: str | None = None, version: int | None = None) -> DataFrame:
