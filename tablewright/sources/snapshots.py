@@ -35,9 +35,9 @@ class SnapshotStore:
     # -- commit records ---------------------------------------------------------------
     def commits(self) -> DataFrame:
         """All commit records: version, table, mode, path, meta (one row per table written)."""
-        return self.spark.createDataFrame(self._log(), _COMMIT_SCHEMA)
+        return self.spark.createDataFrame(self.records(), _COMMIT_SCHEMA)
 
-    def _log(self) -> list[tuple]:
+    def records(self) -> list[tuple]:
         """The commit records, read once per store (a few rows per version) and then kept
         up to date by this store's own commits."""
         if self._records is None:
@@ -55,12 +55,12 @@ class SnapshotStore:
 
     def latest_version(self) -> int:
         """The highest committed version, 0 when nothing is committed."""
-        return max((r[0] for r in self._log()), default=0)
+        return max((r[0] for r in self.records()), default=0)
 
     def meta(self, version: int | None = None) -> dict[str, Any]:
         """Metadata stored with a commit (the latest by default); empty when none."""
         v = self.latest_version() if version is None else version
-        texts = [r[4] for r in self._log() if r[0] == v and r[4]]
+        texts = [r[4] for r in self.records() if r[0] == v and r[4]]
         return json.loads(texts[0]) if texts else {}
 
     # -- writing ----------------------------------------------------------------------
@@ -79,14 +79,14 @@ class SnapshotStore:
         rows = [(version, name, mode, path, text) for name, (mode, path) in tables.items()]
         record = self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
         record.write.json(f"{self.root}/_commits/v{version:012d}")
-        self._records = sorted([*self._log(), *rows])
+        self._records = sorted([*self.records(), *rows])
         return version
 
     # -- reading ----------------------------------------------------------------------
     def paths(self, table: str, version: int | None = None) -> list[str]:
         """Folders that make up ``table`` as of ``version`` (the latest by default)."""
         paths: list[str] = []
-        for v, name, mode, path, _ in self._log():
+        for v, name, mode, path, _ in self.records():
             if name != table or (version is not None and v > version):
                 continue
             paths = [path] if mode == REPLACE else [*paths, path]
