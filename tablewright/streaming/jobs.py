@@ -3,8 +3,9 @@
 * ``ingest_tracks_stream`` numbers accepted records 1, 2, ... across micro-batches: each batch
   starts after the count committed by the batches before it.
 * ``apply_feed_stream`` keeps running per-product effects in Spark's state store (a streaming
-  aggregate in update mode); each batch appends only the products it changed, and the current
-  effect of a product is its row from the latest batch.  Unmatched and bad changes go to file
+  aggregate in update mode); each batch appends only the products it changed, the current
+  effect of a product is its row from the latest batch, and every few batches the table is
+  compacted to one row per product.  Unmatched and bad changes go to file
   sinks as side outputs.
 * ``daily_offer_figures_stream`` aggregates offers per (date, place) without a watermark, so an
   offer arriving long after its date still counts in its own day; the state holds one row per
@@ -31,7 +32,7 @@ from tablewright.operators.feed import (
 from tablewright.functions import name_key
 from tablewright.plans.music import split_tracks
 from tablewright.session import ensure_checkpoint_dir
-from tablewright.sources import APPEND, SnapshotStore
+from tablewright.sources import APPEND, REPLACE, SnapshotStore
 from tablewright.tables import MUSIC_COLUMNS
 
 EFFECTS_SCHEMA = (
@@ -57,11 +58,25 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _upsert(
+    store: SnapshotStore, table: str, schema: str, keys: Sequence[str], rows: DataFrame,
+    batch_id: int, compact_every: int,
+) -> None:
+    """Append a batch's updated keys; every ``compact_every`` batches, replace the table by its
+    latest row per key instead, so reading the current values never scans the whole history."""
+    if compact_every and batch_id and batch_id % compact_every == 0:
+        merged = _latest(store.read(table, schema).unionByName(rows), keys)
+        current = merged.select(*[c.split(" ")[0] for c in schema.split(", ")])
+        store.commit({table: (REPLACE, store.stage(table, current))}, {"batch_id": batch_id})
+    else:
+        store.commit({table: (APPEND, store.stage(table, rows))}, {"batch_id": batch_id})
+
+
 def _latest(df: DataFrame, keys: Sequence[str], order_col: str = "_batch") -> DataFrame:
     """The row with the highest ``order_col`` per key (one grouped aggregate)."""
     others = [c for c in df.columns if c not in (*keys, order_col)]
     best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[f"_best.{c}" for c in others])
+    return df.groupBy(*keys).agg(best).select(*keys, f"_best.{order_col}", *[f"_best.{c}" for c in others])
 
 
 # -- tracks ---------------------------------------------------------------------------------
@@ -112,6 +127,7 @@ def apply_feed_stream(
     schema: str,
     root: str,
     files_per_batch: int = 1,
+    compact_every: int = 20,
 ) -> dict[str, DataFrame]:
     """Apply change files arriving in ``source`` to the static catalogue ``products``.
 
@@ -147,14 +163,14 @@ def apply_feed_stream(
             "changes",
             F.lit(batch_id).cast("bigint").alias("_batch"),
         )
-        store.commit({"effects": (APPEND, store.stage("effects", rows))}, {"batch_id": batch_id})
+        _upsert(store, "effects", EFFECTS_SCHEMA, ["product_id"], rows, batch_id, compact_every)
 
     _run(effects.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoint_effects")
     side = kinds.where(F.col("outcome").isin(UNMATCHED, BAD)).select(
         "seq", "name", "product_id", "method", "param", "outcome", "reason"
     )
     _run(side.writeStream.format("parquet").option("path", f"{root}/side_outputs"), f"{root}/_checkpoint_side")
-    current = _latest(store.read("effects", EFFECTS_SCHEMA), ["product_id"])
+    current = _latest(store.read("effects", EFFECTS_SCHEMA), ["product_id"]).drop("_batch")
     side_rows = spark.read.schema(
         "seq BIGINT, name STRING, product_id BIGINT, method STRING, param STRING, "
         "outcome STRING, reason STRING"
@@ -170,7 +186,8 @@ def apply_feed_stream(
 
 
 def daily_offer_figures_stream(
-    spark: SparkSession, source: str, schema: str, root: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, schema: str, root: str, files_per_batch: int = 1,
+    compact_every: int = 20,
 ) -> DataFrame:
     """Per (date, place) offer count and price figures from offer files arriving in ``source``.
 
@@ -196,10 +213,10 @@ def daily_offer_figures_stream(
         if store.meta().get("batch_id", -1) >= batch_id:
             return
         rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        store.commit({"daily": (APPEND, store.stage("daily", rows))}, {"batch_id": batch_id})
+        _upsert(store, "daily", DAILY_SCHEMA, ["date", "place"], rows, batch_id, compact_every)
 
     _run(figures.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoint")
-    current = _latest(store.read("daily", DAILY_SCHEMA), ["date", "place"])
+    current = _latest(store.read("daily", DAILY_SCHEMA), ["date", "place"]).drop("_batch")
     return current.select(
         "date", "place", "offers", "priced",
         F.try_divide(F.col("_sum").cast("double"), F.col("priced")).alias("avg_price"),

@@ -60,10 +60,10 @@ def test_feed_stream_equals_batch_state(spark):
     source, root = new_run_dir(spark, "f-src"), new_run_dir(spark, "f-out")
     schema = "seq long, name string, method string, param string"
     feed = _slices(spark, changes, schema, [(0, 15), (15, 30), (30, 60)], source)
-    out = apply_feed_stream(spark, products, f"{source}/s*/*.parquet", schema, root)
+    out = apply_feed_stream(spark, products, f"{source}/s*/*.parquet", schema, root, compact_every=2)
     want = apply_effects(products, net_effects(classified_changes(feed, products)))
     assert sorted(out["products"].collect()) == sorted(want.collect())
-    again = apply_feed_stream(spark, products, f"{source}/s*/*.parquet", schema, root)
+    again = apply_feed_stream(spark, products, f"{source}/s*/*.parquet", schema, root, compact_every=2)
     assert sorted(again["products"].collect()) == sorted(want.collect())
     assert again["unmatched"].count() == classified_changes(feed, products).where("outcome = 'unmatched'").count()
 
@@ -75,7 +75,7 @@ def test_daily_figures_count_late_offers(spark):
     source, root = new_run_dir(spark, "o-src"), new_run_dir(spark, "o-out")
     schema = "id long, title string, price decimal(18,2), place string, date_text string"
     raw = _slices(spark, rows, schema, [(0, 20), (20, 45), (45, 100)], source)
-    got = daily_offer_figures_stream(spark, f"{source}/s*/*.parquet", schema, root)
+    got = daily_offer_figures_stream(spark, f"{source}/s*/*.parquet", schema, root, compact_every=2)
     want = daily_figures(split_offers(raw)[0])
     assert Counter(got.collect()) == Counter(want.select(*got.columns).collect())
 
