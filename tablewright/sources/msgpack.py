@@ -149,9 +149,3 @@ def read_msgpack_records(
 
     return files.select("path", "content").mapInPandas(decode, out_schema)
 
-
-def as_columns(df: DataFrame, casts: dict[str, str]) -> DataFrame:
-    """Cast selected text columns (``name -> type``) in place."""
-    return df.select(
-        *[F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c) for c in df.columns]
-    )

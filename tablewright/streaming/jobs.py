@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions import parse_day_month_year
+from tablewright.functions import name_key, parse_day_month_year
 from tablewright.operators import number_rows
 from tablewright.operators.feed import (
     APPLIED,
@@ -29,7 +29,6 @@ from tablewright.operators.feed import (
     classify,
     name_index,
 )
-from tablewright.functions import name_key
 from tablewright.plans.music import split_tracks
 from tablewright.session import ensure_checkpoint_dir
 from tablewright.sources import APPEND, REPLACE, SnapshotStore
