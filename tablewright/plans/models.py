@@ -137,8 +137,9 @@ def impute_ages(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def baseline_agreement(predictions: DataFrame, model_test: DataFrame) -> DataFrame:
-    """How often the stored baseline agrees with the model on test passengers, by sex and
-    overall (sex NULL)."""
+    """How often the stored baseline agrees with the model on test passengers: one row per
+    lower-cased sex (``scope`` 'sex', NULL sex its own group) and one overall row (``scope``
+    'all')."""
     both = predictions.join(model_test.select("passenger_id", "prediction", "sex"), "passenger_id")
     agg = [
         F.count(F.lit(1)).alias("compared"),
@@ -146,8 +147,10 @@ def baseline_agreement(predictions: DataFrame, model_test: DataFrame) -> DataFra
         F.avg(F.col("survived").cast("double")).alias("baseline_rate"),
         F.avg(F.col("prediction").cast("double")).alias("model_rate"),
     ]
-    per_sex = both.groupBy(F.lower(F.trim("sex")).alias("sex")).agg(*agg)
-    overall = both.agg(*agg).select(F.lit(None).cast("string").alias("sex"), "*")
+    per_sex = both.groupBy(F.lit("sex").alias("scope"), F.lower(F.trim("sex")).alias("sex")).agg(*agg)
+    overall = both.agg(*agg).select(
+        F.lit("all").alias("scope"), F.lit(None).cast("string").alias("sex"), "*"
+    )
     return per_sex.unionByName(overall).withColumn(
         "agreement", F.col("agree") / F.col("compared")
     )
