@@ -3,8 +3,10 @@
 Entities (say passengers) are linked when they carry the same value of some attribute (a
 ticket, a cabin).  The graph is kept bipartite - entity to attribute value - so a value shared
 by a million entities is one node with a million edges, never a million squared pairs.
-Labels (the smallest entity id of the component) spread by alternating two grouped minimums
-until no label changes; each round is checkpointed to the shared folder to cut the lineage.
+Labels (the smallest entity id of the component) spread by alternating two grouped minimums,
+and each label also jumps to its own label's label, so a long chain of links needs about
+log(length) rounds rather than length; rounds repeat until no label changes and each is
+checkpointed to the shared folder to cut the lineage.
 """
 
 from __future__ import annotations
@@ -35,12 +37,20 @@ def connected_components(
         offered = edges.join(per_value, "value").groupBy("node").agg(
             F.min("value_label").alias("offered")
         )
+        stepped = labels.join(offered, "node", "left").select(
+            "node",
+            F.col("label").alias("_old"),
+            F.least("label", F.coalesce("offered", "label")).alias("_step"),
+        )
+        # Pointer jumping: a label is an entity of the same component, so taking that entity's
+        # own label is also valid; it halves long chains each round.
+        jumps = labels.select(F.col("node").alias("_step"), F.col("label").alias("_jump"))
         updated = (
-            labels.join(offered, "node", "left")
+            stepped.join(jumps, "_step", "left")
             .select(
                 "node",
-                F.least("label", F.coalesce("offered", "label")).alias("label"),
-                (F.coalesce("offered", "label") < F.col("label")).alias("_changed"),
+                F.least("_step", F.coalesce("_jump", "_step")).alias("label"),
+                (F.least("_step", F.coalesce("_jump", "_step")) < F.col("_old")).alias("_changed"),
             )
             .checkpoint(eager=True)
         )

@@ -71,3 +71,15 @@ def test_components_equal_union_find(spark):
         spark.createDataFrame(links, "node long, value string"),
     )
     assert {r["node"]: r["component"] for r in got.collect()} == _union_find(nodes, links)
+
+
+def test_long_chain_converges(spark):
+    # Node i shares a value with node i + 1, so the smallest id is 600 links away from the end.
+    nodes = list(range(1, 602))
+    links = [(n, f"c{n}") for n in nodes] + [(n + 1, f"c{n}") for n in nodes[:-1]]
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in reversed(nodes)], "node long"),
+        spark.createDataFrame(links, "node long, value string"),
+        max_rounds=40,
+    )
+    assert {r["component"] for r in got.collect()} == {1}
