@@ -4,7 +4,9 @@ The feed is resolved against the catalogue as loaded (each change hits the lowes
 its name in any case), classified (unmatched / bad / no effect / applied) and reduced to net
 effects per product; the new state is the catalogue left-joined with those effects.  Jobs that
 store results write a new snapshot and its audit-log rows under one commit, so both become
-visible together and a restarted job knows which changes are already applied.
+visible together and a restarted job knows which changes are already applied.  The batched
+job writes only the rows of changed products per slice and compacts now and then, so a small
+slice never rewrites the whole catalogue.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from tablewright.operators.feed import (
     apply_effects,
     audit_log,
     classified_changes,
+    latest_per_key,
     net_effects,
     rotate_targets,
 )
@@ -227,6 +230,19 @@ def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, roo
     }
 
 
+UPDATED_ROWS_SCHEMA = PRODUCTS_SCHEMA + ", _batch BIGINT"
+
+
+def stored_state(store: SnapshotStore, products: DataFrame) -> DataFrame:
+    """The current product state in ``store``: the base snapshot (``products`` until one is
+    stored) with each changed product replaced by its row from the latest batch."""
+    has_base = bool(store.paths("products"))
+    base = store.read("products", PRODUCTS_SCHEMA) if has_base else products
+    updated = latest_per_key(store.read("product_updates", UPDATED_ROWS_SCHEMA), "id", "_batch")
+    latest = updated.select(*PRODUCT_COLUMNS)
+    return base.join(latest.select("id"), "id", "left_anti").unionByName(latest)
+
+
 def apply_feed_in_batches(
     spark: SparkSession,
     products: DataFrame,
@@ -234,20 +250,24 @@ def apply_feed_in_batches(
     root: str,
     upper_bounds: list[int],
     max_batches: int | None = None,
+    compact_every: int = 10,
 ) -> DataFrame:
     """Merge the feed into the stored state one seq slice at a time; resumable.
 
     ``upper_bounds`` are ascending inclusive seq bounds of consecutive slices; the last must be
-    at least the feed's largest seq.  Each slice's new state and audit-log rows are committed
-    together with the last seq applied, so a run that stops (even mid-write) resumes after the
-    last committed slice and applies every change exactly once.  ``max_batches`` bounds the
-    slices one run processes.  Names always resolve against ``products`` as loaded."""
+    at least the feed's largest seq.  A slice writes only the new rows of the products it
+    changed (merge on read, see ``stored_state``); every ``compact_every`` slices the whole state
+    is written as a new base instead, so reads never scan a long history.  Each slice's rows and
+    audit-log rows are committed together with the last seq applied, so a run that stops (even
+    mid-write) resumes after the last committed slice and applies every change exactly once.
+    ``max_batches`` bounds the slices one run processes.  Names always resolve against
+    ``products`` as loaded."""
     ensure_checkpoint_dir(spark)
     store = SnapshotStore(spark, root)
     meta = store.meta()
     done_through = meta.get("applied_through_seq")
     logged = int(meta.get("logged", 0))
-    state = store.read("products", PRODUCTS_SCHEMA) if done_through is not None else products
+    batches = int(meta.get("batches", 0))
     lower = None
     processed = 0
     for upper in upper_bounds:
@@ -260,16 +280,28 @@ def apply_feed_in_batches(
         if lower is not None:
             batch = batch.where(F.col("seq") > lower)
         kinds = classified_changes(batch, products).checkpoint(eager=True)
+        effects = net_effects(kinds)
+        state = stored_state(store, products)
         log_path = store.stage("updates", audit_log(kinds, start=logged + 1))
         new_logged = logged + spark.read.parquet(log_path).count()
-        state_path = store.stage("products", apply_effects(state, net_effects(kinds)))
+        batches += 1
+        if compact_every and batches % compact_every == 0:
+            empty = spark.createDataFrame([], UPDATED_ROWS_SCHEMA)
+            tables = {
+                "products": (REPLACE, store.stage("products", apply_effects(state, effects))),
+                "product_updates": (REPLACE, store.stage("product_updates", empty)),
+            }
+        else:
+            touched = state.join(effects.select(F.col("product_id").alias("id")), "id", "left_semi")
+            rows = apply_effects(touched, effects).withColumn("_batch", F.lit(batches).cast("bigint"))
+            tables = {"product_updates": (APPEND, store.stage("product_updates", rows))}
         store.commit(
-            {"products": (REPLACE, state_path), "updates": (APPEND, log_path)},
-            {"applied_through_seq": upper, "logged": new_logged},
+            {**tables, "updates": (APPEND, log_path)},
+            {"applied_through_seq": upper, "logged": new_logged, "batches": batches},
         )
-        state, logged, lower, done_through = store.read("products"), new_logged, upper, upper
+        logged, lower, done_through = new_logged, upper, upper
         processed += 1
-    return state
+    return stored_state(store, products)
 
 
 def seq_cuts(changes: DataFrame, batches: int) -> list[int]:

@@ -158,7 +158,7 @@ def test_batches_and_restart_equal_one_pass(spark):
     one_pass = sorted(apply_effects(p, net_effects(classified_changes(c, p))).collect())
     for cuts in ([40], [10, 20, 30, 40], list(range(1, 41))[::3] + [40]):
         root = new_run_dir(spark, "test-batches")
-        assert sorted(apply_feed_in_batches(spark, p, c, root, cuts).collect()) == one_pass
+        assert sorted(apply_feed_in_batches(spark, p, c, root, cuts, compact_every=3).collect()) == one_pass
     root = new_run_dir(spark, "test-restart")
     apply_feed_in_batches(spark, p, c, root, [10, 20, 30, 40], max_batches=1)
     apply_feed_in_batches(spark, p, c, root, [10, 20, 30, 40], max_batches=2)
