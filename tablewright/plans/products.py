@@ -512,14 +512,15 @@ SELECT lower(name) AS name_key, COUNT(*) AS products, MIN(id) AS first_id,
 FROM products WHERE name IS NOT NULL GROUP BY lower(name) HAVING COUNT(*) > 1
 """
 PRODUCTS_OVERLONG_TEXT_SQL = """
-SELECT 'products' AS table_name, id AS row_id, 'name' AS column_name, length(name) AS length
+SELECT 'products' AS table_name, id AS row_id, 'name' AS column_name,
+       CAST(length(name) AS INTEGER) AS length
 FROM products WHERE length(name) > 255
-UNION ALL SELECT 'products', id, 'from_city', length(from_city) FROM products
+UNION ALL SELECT 'products', id, 'from_city', CAST(length(from_city) AS INTEGER) FROM products
 WHERE length(from_city) > 255
-UNION ALL SELECT 'product_changes', seq, 'method', length(method) FROM product_changes
-WHERE length(method) > 50
-UNION ALL SELECT 'product_changes', seq, 'param', length(param) FROM product_changes
-WHERE length(param) > 255
+UNION ALL SELECT 'product_changes', seq, 'method', CAST(length(method) AS INTEGER)
+FROM product_changes WHERE length(method) > 50
+UNION ALL SELECT 'product_changes', seq, 'param', CAST(length(param) AS INTEGER)
+FROM product_changes WHERE length(param) > 255
 """
 FEED_RESOLVE_NAMES_SQL = f"SELECT seq, product_id FROM ({FEED_CLASSIFIED_SQL})"
 FEED_UNMATCHED_CHANGES_SQL = f"""
