@@ -73,7 +73,9 @@ def sql_rows(con, sql: str) -> Counter:
 
 
 def assert_same(df, con, sql: str) -> None:
-    """The DataFrame and the SQL return the same multiset of rows."""
+    """The DataFrame and the SQL return the same columns and the same multiset of rows."""
+    names = [d[0] for d in con.execute(sql).description]
+    assert df.columns == names, (df.columns, names)
     got, want = rows_of(df), sql_rows(con, sql)
     missing, extra = want - got, got - want
     assert not missing and not extra, (
