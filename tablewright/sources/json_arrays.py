@@ -3,9 +3,9 @@
 Such a file cannot be split (its one value spans the whole file), so each file is read whole by
 one task and the array is parsed with the table's element schema (numbers go straight to
 their declared types, so decimals keep every digit) and exploded with its positions; many
-files read in parallel.  Keys are
-conformed to the table's column names, keys the table does not declare are dropped and absent
-keys become NULL.  Records are numbered in file order, then array order.
+files read in parallel; a file that is not such an array stops the job with its name.  Keys
+are conformed to the table's column names, keys the table does not declare are dropped and
+absent keys become NULL.  Records are numbered in file order, then array order.
 """
 
 from __future__ import annotations
@@ -33,9 +33,11 @@ def read_json_array_records(
     whole = spark.read.option("wholetext", True).text(path).select(
         F.col("_metadata.file_path").alias("_file"), "value"
     )
-    parsed = whole.select(
-        "_file", F.posexplode(F.from_json("value", T.ArrayType(source))).alias("_pos", "_r")
+    array = F.coalesce(
+        F.from_json("value", T.ArrayType(source)),
+        F.raise_error(F.concat(F.lit("not a JSON array of objects: "), F.col("_file"))),
     )
+    parsed = whole.select("_file", F.posexplode(array).alias("_pos", "_r"))
     return parsed.select(
         "_file",
         "_pos",

@@ -87,6 +87,14 @@ def test_json_arrays_number_in_file_order(spark):
                                        (3, "C", Decimal("1.000000000000003"), None)]
 
 
+def test_json_arrays_fail_on_a_broken_file(spark):
+    folder = _folder(spark, "test-json-bad")
+    _write(folder, "good.json", b'[{"name": "A"}]')
+    _write(folder, "broken.json", b'[{"name": "B"')
+    with pytest.raises((PySparkException, Py4JJavaError), match="broken.json"):
+        read_json_array_table(spark, folder, "name STRING", {}).collect()
+
+
 def test_unpack_byte_cases():
     assert unpack(b"\x93\x01\xff\xc0") == [1, -1, None]
     assert unpack(b"\x82\xa1a\xc3\xa1b\xcb" + struct.pack(">d", 2.5)) == {"a": True, "b": 2.5}
