@@ -20,6 +20,8 @@ from tablewright.tables import read_table
 
 LATE_WINDOW = 100
 OLDEST_K = 10
+# Pairs generated per chunk of a title's pairs.
+PAIR_CHUNK_ROWS = 1_000_000
 
 
 def raw_offers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,11 +43,37 @@ def stored_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_offers(raw_offers(spark, base_dir))[0]
 
 
-def title_pairs(books_df: DataFrame, offers: DataFrame) -> DataFrame:
-    """Every (book row, offer) pair with exactly equal titles; NULL titles never match."""
-    b = books_df.select(F.col("title").alias("book_title"))
-    o = offers.select(F.col("title").alias("offer_title"))
-    return b.join(o, F.col("book_title") == F.col("offer_title"))
+def title_pairs(books_df: DataFrame, offers: DataFrame, chunk_rows: int = PAIR_CHUNK_ROWS) -> DataFrame:
+    """Every (book row, offer) pair with exactly equal titles; NULL titles never match.
+
+    Both columns of a pair hold the same title, so a title's pairs are just its book-row count
+    times its offer count copies of it.  Both sides are counted per title (combined map-side),
+    the two small count tables are joined, and each title's copies are cut into chunks of
+    ``chunk_rows`` that are spread over the shuffle partitions before they are generated.  A
+    title with a large share of both sides thus never sends its rows, or its pairs, through one
+    task."""
+    per_book = books_df.where(F.col("title").isNotNull()).groupBy("title").agg(
+        F.count(F.lit(1)).alias("_books")
+    )
+    per_offer = offers.where(F.col("title").isNotNull()).groupBy("title").agg(
+        F.count(F.lit(1)).alias("_offers")
+    )
+    pairs = F.col("_books") * F.col("_offers")
+    chunks = per_book.join(per_offer, "title").select(
+        "title",
+        pairs.alias("_pairs"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(pairs / chunk_rows) - 1)).alias("_chunk"),
+    )
+    # A numbered repartition is kept as asked: adaptive execution would otherwise merge these
+    # few small rows into one partition, and one task would generate every pair.
+    width = int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(width, "title", "_chunk")
+    copies = F.least(F.lit(chunk_rows).cast("bigint"), F.col("_pairs") - F.col("_chunk") * chunk_rows)
+    return spread.select(
+        F.col("title").alias("book_title"),
+        F.col("title").alias("offer_title"),
+        F.explode(F.sequence(F.lit(1).cast("bigint"), copies)).alias("_copy"),
+    ).drop("_copy")
 
 
 def price_by_genre(books_df: DataFrame, offers: DataFrame) -> DataFrame:

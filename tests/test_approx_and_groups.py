@@ -115,3 +115,20 @@ def test_agreement_rows_are_consistent(spark):
     assert sum(r["compared"] for r in parts) == overall[0]["compared"]
     assert sum(r["agree"] for r in parts) == overall[0]["agree"]
     assert all(0 <= r["agreement"] <= 1 for r in rows)
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 2, 5, 1_000_000])
+def test_title_pairs_match_a_nested_loop(spark, chunk_rows):
+    books_rows = [("A",), ("A",), ("a",), (" A",), (None,), ("B",), ("C",), ("A",)]
+    offer_rows = [("A", 1.0), ("A", None), ("A", 3.0), ("a", 2.0), (None, 4.0), ("B", 5.0), ("D", 6.0)]
+    books_df = spark.createDataFrame(books_rows, "title string")
+    offers_df = spark.createDataFrame(offer_rows, "title string, price double")
+    expected = Counter(
+        (b, o) for (b,) in books_rows for (o, _) in offer_rows if b is not None and b == o
+    )
+    got = Counter(
+        (r["book_title"], r["offer_title"])
+        for r in offers.title_pairs(books_df, offers_df, chunk_rows=chunk_rows).collect()
+    )
+    assert got == expected
+    assert sum(got.values()) == 3 * 3 + 1 + 1
