@@ -16,6 +16,10 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 # An integer with an optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
+# The white space stripped around parameters: space, tab, line feed, vertical tab, form feed,
+# carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
 # Text accepted as a boolean, compared case-insensitively after stripping white space
 # (the spellings a PostgreSQL boolean input accepts).
 BOOLEAN_TRUE_WORDS = ("true", "t", "tr", "tru", "yes", "ye", "y", "on", "1")
@@ -27,8 +31,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces, tabs, line breaks).
+
+    A character-set trim rather than a regular expression: it is evaluated wherever the
+    optimizer inlines it (a filter on a parsed value repeats it), so it must be cheap."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_day_month_year(c: Column | str) -> Column:

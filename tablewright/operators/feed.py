@@ -68,9 +68,10 @@ def classify(resolved: DataFrame) -> DataFrame:
     price_amount = F.when(
         (method == "price_abs") & text.rlike(DECIMAL_PATTERN), text.try_cast(DELTA_TYPE)
     )
-    quantity = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int")).cast("bigint")
-    quantity_amount = (
-        F.when(method == "quantity_add", quantity).when(method == "quantity_sub", -quantity)
+    # +1 / -1 for the two quantity methods, NULL otherwise; the integer is parsed only once.
+    sign = F.when(method == "quantity_add", F.lit(1)).when(method == "quantity_sub", F.lit(-1))
+    quantity_amount = F.when(
+        sign.isNotNull() & text.rlike(INTEGER_PATTERN), text.try_cast("int").cast("bigint") * sign
     )
     word = F.lower(text)
     available_value = F.when(
@@ -79,11 +80,13 @@ def classify(resolved: DataFrame) -> DataFrame:
             word.isin(*BOOLEAN_FALSE_WORDS), F.lit(False)
         ),
     )
+    # Each parsed value is non-NULL only for its own method, so a known method parsed when
+    # any of them is set.  Kept flat because filters on the outcome repeat it inline.
     parsed = (
-        F.when(method == "price_abs", price_amount.isNotNull())
-        .when(method.isin("quantity_add", "quantity_sub"), quantity_amount.isNotNull())
-        .when(method == "available", available_value.isNotNull())
-        .otherwise(F.lit(True))
+        ~known
+        | price_amount.isNotNull()
+        | quantity_amount.isNotNull()
+        | available_value.isNotNull()
     )
     unparseable = ~parsed
     too_long = (F.char_length(param) > MAX_PARAM_CHARS) | (

@@ -457,7 +457,7 @@ FROM (
            END AS available_value
     FROM (
       SELECT c.seq, c.name, c.method, c.param, i.product_id,
-             regexp_replace(c.param, '^\\s+|\\s+$', '', 'g') AS p
+             regexp_replace(c.param, '^[ \\t\\n\\v\\f\\r]+|[ \\t\\n\\v\\f\\r]+$', '', 'g') AS p
       FROM product_changes c
       LEFT JOIN (SELECT lower(name) AS name_key, MIN(id) AS product_id FROM products
                  WHERE name IS NOT NULL GROUP BY 1) i

@@ -12,6 +12,7 @@ from tablewright.functions import (
     parse_day_month_year,
     parse_decimal_text,
     parse_int_text,
+    strip_space,
 )
 
 
@@ -45,3 +46,15 @@ def test_boolean_text(spark):
     got = _one(spark, ["True", "f", "yes", "0", " ON ", "of", "tru", "maybe", "", None, "nope"],
                parse_boolean_text)
     assert got == [True, False, True, False, True, False, True, None, None, None, None]
+
+
+def test_strip_space_removes_the_c_white_space_set_only(spark):
+    cases = {
+        " \t\n\x0b\x0c\r12 \r\n": "12",
+        "a b": "a b",
+        "\u00a0x\u00a0": "\u00a0x\u00a0",  # a no-break space is not stripped
+        "   ": "",
+        "": "",
+        None: None,
+    }
+    assert _one(spark, list(cases), strip_space) == list(cases.values())
