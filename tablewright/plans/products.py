@@ -204,14 +204,13 @@ def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, roo
     kinds = classified_changes(changes, products).checkpoint(eager=True)
     state = apply_effects(products, net_effects(kinds))
     log = audit_log(kinds)
+    staged = store.stage_all(
+        {"products": state, "updates": log, "unmatched_changes": unmatched(kinds), "bad_changes": bad(kinds)}
+    )
+    modes = {"products": REPLACE, "updates": APPEND, "unmatched_changes": REPLACE, "bad_changes": REPLACE}
     store.commit(
-        {
-            "products": (REPLACE, store.stage("products", state)),
-            "updates": (APPEND, store.stage("updates", log)),
-            "unmatched_changes": (REPLACE, store.stage("unmatched_changes", unmatched(kinds))),
-            "bad_changes": (REPLACE, store.stage("bad_changes", bad(kinds))),
-        },
-        {"applied_through_seq": _max_seq(changes)},
+        {table: (modes[table], path) for table, path in staged.items()},
+        {"applied_through_seq": _max_seq(kinds)},
     )
     stored = store.read("products")
     reports = {

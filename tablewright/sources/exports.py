@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,11 +52,15 @@ def export_lines(store: SnapshotStore, report: str, lines: DataFrame) -> str:
 
 def export_all(store: SnapshotStore, reports: dict[str, DataFrame]) -> None:
     """Write several reports (each one ``line`` column) and commit them in one version."""
-    staged = {}
-    for report, lines in reports.items():
+    def write(report: str, lines: DataFrame) -> str:
         path = f"{store.root}/{report}/{uuid.uuid4().hex}"
         lines.write.text(path)
-        staged[report] = (REPLACE, path)
+        return path
+
+    # Independent writes, submitted together so small reports share the executors.
+    with ThreadPoolExecutor(max_workers=max(1, len(reports))) as pool:
+        futures = {report: pool.submit(write, report, lines) for report, lines in reports.items()}
+        staged = {report: (REPLACE, future.result()) for report, future in futures.items()}
     store.commit(staged, {"format": "jsonl"})
 
 

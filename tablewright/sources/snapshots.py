@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,16 @@ class SnapshotStore:
         df.write.parquet(path)
         return path
 
+    def stage_all(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Stage several tables; returns table -> staged folder.
+
+        The writes are independent Spark jobs submitted from separate threads, so small ones
+        share the executors instead of running one after another.  A failed write leaves only
+        folders that no commit names."""
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {table: pool.submit(self.stage, table, df) for table, df in tables.items()}
+            return {table: future.result() for table, future in futures.items()}
+
     def commit(self, tables: dict[str, tuple[str, str]], meta: dict[str, Any] | None = None) -> int:
         """Make staged folders visible as the next version.
 
