@@ -7,10 +7,11 @@ content becomes a signature, and sets that share one are candidates.  A partitio
 both sets and then says nothing; n leaves room for the usual number of those, and a set with more
 is signed again under another cut of the domain.
 
-Candidates are compared by their whole shingle sets.  Equal sets count as one from the start.  In
-a large bucket of candidates all are first compared with one pivot, which joins groups of near
-copies without pairing all their members; afterwards only pairs are compared that share a
-signature and are not yet in one component.  So no link between components is lost.
+Candidates are compared by their whole shingle sets.  Equal sets count as one from the start.
+First all candidates of a signature meet one pivot, which joins groups of near copies without
+pairing their members.  Then sets are compared that share a signature but no component yet: pair by
+pair where few share it, else in blocks of sets, where only the links found leave the task.  So
+no link between components is lost.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ from tablewright.session import new_run_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-PIVOT_TURNS = 2
+# Up to so many sets with one signature are paired one by one; more are compared in blocks.
+PAIRED_SETS = 8
+BLOCK_SETS = 256
 CUTS = 6
 SIGNATURES_AT_ONCE = 500_000
 SHINGLE_BYTES = 6
@@ -209,22 +212,86 @@ def _unpacked(shingles: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = np.sort(np.concatenate([a, b]))
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
 def _linked(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """Of the pairs ``a``, ``b`` those whose sets are similar enough."""
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            similar = []
-            for one, other in zip(batch["of_a"], batch["of_b"], strict=True):
-                both = np.sort(np.concatenate([_unpacked(one), _unpacked(other)]))
-                common = int((both[1:] == both[:-1]).sum())
-                similar.append(100 * common >= percent * (len(both) - common))
+            similar = [
+                _similar(_unpacked(a), _unpacked(b), percent)
+                for a, b in zip(batch["of_a"], batch["of_b"], strict=True)
+            ]
             yield batch.loc[similar, ["a", "b"]]
 
     of = lambda side: whole.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
     return pairs.join(of("b"), "b").join(of("a"), "a").mapInPandas(compared, "a BIGINT, b BIGINT")
 
 
+def _linked_in_blocks(rest: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Links between different components of sets that share signatures with many others.
+
+    Sets connected through such signatures form a region.  It is dealt into blocks - a component
+    that fills blocks of its own never meets itself - and every two blocks meet in one row."""
+    spots = rest.select("node", "component").distinct()
+    regions = connected_components(spots.select("node"), rest.select("node", F.col("signature").alias("value")))
+    spots = spots.join(regions.withColumnRenamed("component", "region"), "node")
+    # 0 stands for all components that share blocks.
+    large = F.when(F.col("count") > BLOCK_SETS, F.col("component")).otherwise(F.lit(0))
+    sizes = spots.groupBy("region", "component").count().withColumn("large", large)
+    totals = sizes.groupBy("region", "large").agg(F.ceil(F.sum("count") / BLOCK_SETS).alias("blocks"))
+    dealt = sizes.join(totals, ["region", "large"]).drop("count")
+    number = F.pmod(F.xxhash64(F.when(F.col("large") == 0, F.col("component")).otherwise(F.col("node"))), "blocks")
+    blocks = (
+        spots.join(dealt, ["region", "component"])
+        .join(whole, "node")
+        .groupBy("region", "large", number.alias("number"))
+        .agg(F.collect_list("node").alias("nodes"), F.collect_list("component").alias("components"),
+             F.collect_list("shingles").alias("sets"))
+        .withColumn("block", F.xxhash64("large", "number"))
+    )
+    one = blocks.select("region", *[F.col(c).alias(f"{c}_a") for c in ("block", "large", "nodes", "components", "sets")])
+    other = blocks.select("region", *[F.col(c).alias(f"{c}_b") for c in ("block", "large", "nodes", "components", "sets")])
+    met = one.join(other, "region").where("block_a <= block_b AND (large_a = 0 OR large_a != large_b)")
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                a, b = [_unpacked(s) for s in row.sets_a], [_unpacked(s) for s in row.sets_b]
+                apart = np.asarray(row.components_a)[:, None] != np.asarray(row.components_b)
+                found = [
+                    (row.nodes_a[i], row.nodes_b[j]) for i, j in np.argwhere(apart & _may_link(a, b, percent))
+                    if _similar(a[i], b[j], percent)
+                ]
+                yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    return met.select("nodes_a", "components_a", "sets_a", "nodes_b", "components_b", "sets_b").mapInPandas(
+        compared, "a BIGINT, b BIGINT"
+    )
+
+
+def _may_link(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndarray:
+    """False where two sets surely share too little.
+
+    Shingles are counted in a few thousand cells; the product of two sets' counts is at least the
+    number of shingles they share."""
+    size_a, size_b = np.array([len(s) for s in a]), np.array([len(s) for s in b])
+    cells = 1 << min(15, max(12, (8 * int(np.median(size_a))).bit_length()))
+
+    def counts(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+        rows = np.repeat(np.arange(len(sets)), sizes) * cells
+        at = rows + (np.concatenate(sets) & np.uint64(cells - 1)).astype(np.int64)
+        return np.bincount(at, minlength=len(sets) * cells).reshape(len(sets), cells).astype(np.float32)
+
+    common = counts(a, size_a) @ counts(b, size_b).T
+    return common * (100 + percent) >= percent * (size_a[:, None] + size_b) - 1
+
+
 def components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Per document ``n_shingles`` and ``component_id``, the smallest ``doc_id`` it is linked with.
 
@@ -244,31 +311,30 @@ def components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMIL
     one_each = sets.join(broadcast_if_small(nodes), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     whole = stored(_whole_sets(docs, broadcast_if_small(stored(one_each, "chosen")), words), "whole")
 
-    labels, links = nodes.withColumn("component", F.col("node")), None
-    for turn in range(PIVOT_TURNS + 1):
-        placed = members.join(labels, "node")
-        mixed_buckets = placed.groupBy("signature").agg(
-            F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("pivot"),
-            F.min("component").alias("least"), F.max("component").alias("most"),
-        ).where("least < most").select("signature", "pivot")
-        if turn < PIVOT_TURNS:
-            met = placed.join(mixed_buckets, "signature").where("component != pivot.component")
-            shared = met.groupBy("node", "pivot.node").count().toDF("b", "a", "agree")
-            # Of several pivots a set is compared with the one it agrees with most.
-            pairs = shared.groupBy("b").agg(F.max(F.struct("agree", "a")).alias("best")).select("best.a", "b")
-        else:
-            rest = placed.join(mixed_buckets.select("signature"), "signature")
-            rest = stored(rest.select("signature", "node", "component"), "rest")
-            one = rest.toDF("signature", "a", "of_a")
-            other = rest.toDF("signature", "b", "of_b")
-            pairs = one.join(other, "signature").where("a < b AND of_a != of_b").select("a", "b").distinct()
-        found = stored(_linked(pairs, whole, percent), f"links-{turn}")
-        if not found.limit(1).count():
-            continue
-        links = found if links is None else links.unionByName(found)
+    def joined(links: DataFrame) -> DataFrame:
         edge = F.xxhash64("a", "b").alias("value")
         ends = links.select(F.col("a").alias("node"), edge).unionByName(links.select(F.col("b").alias("node"), edge))
-        labels = connected_components(nodes, ends)
+        return connected_components(nodes, ends)
+
+    pivots = members.groupBy("signature").agg(F.min("node").alias("a"))
+    met = members.join(pivots, "signature").where("node != a").groupBy("a", F.col("node").alias("b")).count()
+    # Of several pivots a set is compared with the one it shares most signatures with.
+    pairs = met.groupBy("b").agg(F.max(F.struct("count", "a")).alias("best")).select("best.a", "b")
+    first = stored(_linked(pairs, whole, percent), "pivot-links")
+    labels = joined(first)
+
+    placed = members.join(labels, "node")
+    sizes = placed.groupBy("signature").agg(
+        F.count(F.lit(1)).alias("size"), F.min("component").alias("least"), F.max("component").alias("most")
+    )
+    rest = stored(placed.join(sizes.where("least < most").select("signature", "size"), "signature"), "rest")
+    few = rest.where(F.col("size") <= PAIRED_SETS)
+    one = few.select("signature", F.col("node").alias("a"), F.col("component").alias("of_a"))
+    other = few.select("signature", F.col("node").alias("b"), F.col("component").alias("of_b"))
+    pairs = one.join(other, "signature").where("a < b AND of_a != of_b").select("a", "b").distinct()
+    second = stored(_linked(pairs, whole, percent), "pair-links")
+    third = stored(_linked_in_blocks(rest.where(F.col("size") > PAIRED_SETS), whole, percent), "block-links")
+    labels = joined(first.unionByName(second).unionByName(third))
 
     grouped = sets.join(labels, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")
