@@ -80,6 +80,5 @@ def test_long_chain_converges(spark):
     got = connected_components(
         spark.createDataFrame([(n,) for n in reversed(nodes)], "node long"),
         spark.createDataFrame(links, "node long, value string"),
-        max_rounds=40,
     )
     assert {r["component"] for r in got.collect()} == {1}
