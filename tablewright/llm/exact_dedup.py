@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.joins import broadcast_if_small
+from tablewright.joins import broadcast_if_small
 from tablewright.session import new_run_dir
 
 BUCKET_ENTRIES = 1_000_000

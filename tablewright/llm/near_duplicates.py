@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.joins import broadcast_if_small
+from tablewright.joins import BROADCAST_ROWS, broadcast_if_small
 from tablewright.llm.word_hashes import WordHasher, mixed
 from tablewright.operators import connected_components
 from tablewright.session import new_run_dir
@@ -233,13 +233,22 @@ def _linked(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of("b"), "b").join(of("a"), "a").mapInPandas(compared, "a BIGINT, b BIGINT")
 
 
+def _as_edges(pairs: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` as edges to a value named like ``a``, which ``a`` carries too."""
+    return pairs.select(F.col("b").alias("node"), F.col("a").alias("value")).unionByName(
+        pairs.select(F.col("a").alias("node"), F.col("a").alias("value"))
+    )
+
+
 def _linked_in_blocks(rest: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """Links between different components of sets that share signatures with many others.
 
     Sets connected through such signatures form a region.  It is dealt into blocks - a component
     that fills blocks of its own never meets itself - and every two blocks meet in one row."""
     spots = rest.select("node", "component").distinct()
-    regions = connected_components(spots.select("node"), rest.select("node", F.col("signature").alias("value")))
+    least = rest.groupBy("signature").agg(F.min("node").alias("a"))
+    pairs = rest.join(least, "signature").select("a", F.col("node").alias("b")).distinct()
+    regions = connected_components(spots.select("node"), _as_edges(pairs))
     spots = spots.join(regions.withColumnRenamed("component", "region"), "node")
     # 0 stands for all components that share blocks.
     large = F.when(F.col("count") > BLOCK_SETS, F.col("component")).otherwise(F.lit(0))
@@ -311,19 +320,19 @@ def components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMIL
     one_each = sets.join(broadcast_if_small(nodes), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     whole = stored(_whole_sets(docs, broadcast_if_small(stored(one_each, "chosen")), words), "whole")
 
-    def joined(links: DataFrame) -> DataFrame:
-        edge = F.xxhash64("a", "b").alias("value")
-        ends = links.select(F.col("a").alias("node"), edge).unionByName(links.select(F.col("b").alias("node"), edge))
-        return connected_components(nodes, ends)
-
     pivots = members.groupBy("signature").agg(F.min("node").alias("a"))
     met = members.join(pivots, "signature").where("node != a").groupBy("a", F.col("node").alias("b")).count()
     # Of several pivots a set is compared with the one it shares most signatures with.
     pairs = met.groupBy("b").agg(F.max(F.struct("count", "a")).alias("best")).select("best.a", "b")
     first = stored(_linked(pairs, whole, percent), "pivot-links")
-    labels = joined(first)
-
-    placed = members.join(labels, "node")
+    # What a pivot gathers is one component so far; pivots may belong to pivots of their own.
+    own = F.broadcast if nodes.count() <= BROADCAST_ROWS else lambda df: df
+    gathered = first.select(F.col("b").alias("node"), "a")
+    onward = first.select(F.col("b").alias("a"), F.col("a").alias("next"))
+    labels = gathered.join(own(onward), "a", "left").select("node", F.coalesce("next", "a").alias("of"))
+    placed = members.join(own(labels), "node", "left").select(
+        "signature", "node", F.coalesce("of", "node").alias("component")
+    )
     sizes = placed.groupBy("signature").agg(
         F.count(F.lit(1)).alias("size"), F.min("component").alias("least"), F.max("component").alias("most")
     )
@@ -334,7 +343,7 @@ def components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMIL
     pairs = one.join(other, "signature").where("a < b AND of_a != of_b").select("a", "b").distinct()
     second = stored(_linked(pairs, whole, percent), "pair-links")
     third = stored(_linked_in_blocks(rest.where(F.col("size") > PAIRED_SETS), whole, percent), "block-links")
-    labels = joined(first.unionByName(second).unionByName(third))
+    labels = connected_components(nodes, _as_edges(first.unionByName(second).unionByName(third)))
 
     grouped = sets.join(labels, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")
