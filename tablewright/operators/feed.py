@@ -48,10 +48,10 @@ def resolve(changes: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``product_id`` to each change: the lowest id whose lower-cased name equals its own.
 
     The index has one row per name key, so the join fans nothing out; a NULL name matches
-    nothing.  The planner broadcasts the index when its measured size allows, otherwise both
-    sides are shuffled on the key and adaptive execution splits a hot key."""
+    nothing.  The planner broadcasts the index when its measured size allows; otherwise the index,
+    rebalanced first, has a shuffle for this join alone, and adaptive execution can split a hot key."""
     return changes.withColumn("name_key", name_key("name")).join(
-        name_index(products), "name_key", "left"
+        name_index(products).hint("rebalance"), "name_key", "left"
     )
 
 

@@ -91,7 +91,7 @@ def _top_with_ids(accepted: DataFrame, rows: DataFrame) -> DataFrame:
 def shortest(accepted: DataFrame, k: int = SHORTEST_K) -> DataFrame:
     """The k shortest tracks (NULL duration last, then id)."""
     top = accepted.orderBy(F.col("duration_ms").asc_nulls_last(), "record_id").limit(k)
-    return _top_with_ids(accepted, top)
+    return _top_with_ids(accepted, top).orderBy(F.col("duration_ms").asc_nulls_last(), "id")
 
 
 def recent_slowest(accepted: DataFrame, k: int = SLOWEST_K, after: int = SLOWEST_AFTER_YEAR) -> DataFrame:
@@ -101,7 +101,7 @@ def recent_slowest(accepted: DataFrame, k: int = SLOWEST_K, after: int = SLOWEST
         .orderBy(F.col("tempo").asc_nulls_last(), "record_id")
         .limit(k)
     )
-    return _top_with_ids(accepted, top)
+    return _top_with_ids(accepted, top).orderBy(F.col("tempo").asc_nulls_last(), "id")
 
 
 def duration_summary(accepted: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def offers_from_msgpack(spark: SparkSession, path: str, glob: str = "*.msgpack")
         "_file",
         "_pos",
         "title",
-        F.round(F.col("price").cast("decimal(38,10)"), 2).cast("decimal(18,2)").alias("price"),
+        F.col("price").cast("decimal(18,2)").alias("price"),
         "place",
         F.col("parsed_date").alias("date"),
     )

@@ -156,7 +156,8 @@ def most_changed(logged: DataFrame, products: DataFrame, k: int = MOST_CHANGED_K
         .limit(k)
         .withColumnRenamed("product_id", "id")
     )
-    return products.select("id", "name").join(F.broadcast(top), "id").select("id", "name", "changes")
+    named = products.select("id", "name").join(F.broadcast(top), "id").select("id", "name", "changes")
+    return named.orderBy(F.col("changes").desc(), "id")
 
 
 def change_history(products: DataFrame, kinds: DataFrame) -> DataFrame:
@@ -197,20 +198,29 @@ def change_history(products: DataFrame, kinds: DataFrame) -> DataFrame:
 def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, root: str) -> dict[str, DataFrame]:
     """Apply a whole feed; commit the new state and the audit log together under ``root``.
 
+    A later run applies only changes after the last one applied, to the stored state, and goes on
+    numbering the log; names always resolve against ``products`` as loaded.
     Returns the committed ``products`` state and ``updates`` log, plus ``unmatched`` and ``bad``
     change reports and the four standard reports (also exported as JSON lines)."""
     ensure_checkpoint_dir(spark)
     store = SnapshotStore(spark, root)
-    kinds = classified_changes(changes, products).checkpoint(eager=True)
-    state = apply_effects(products, net_effects(kinds))
-    log = audit_log(kinds)
+    done = store.progress("applied_through_seq")
+    through, logged = done.get("applied_through_seq"), int(done.get("logged", 0))
+    new = changes if through is None else changes.where(F.col("seq") > through)
+    kinds = classified_changes(new, products).checkpoint(eager=True)
+    current = store.read("products", PRODUCTS_SCHEMA) if store.paths("products") else products
+    state = apply_effects(current, net_effects(kinds))
+    log = audit_log(kinds, start=logged + 1)
     staged = store.stage_all(
         {"products": state, "updates": log, "unmatched_changes": unmatched(kinds), "bad_changes": bad(kinds)}
     )
-    modes = {"products": REPLACE, "updates": APPEND, "unmatched_changes": REPLACE, "bad_changes": REPLACE}
+    modes = {"products": REPLACE, "updates": APPEND, "unmatched_changes": APPEND, "bad_changes": APPEND}
     store.commit(
         {table: (modes[table], path) for table, path in staged.items()},
-        {"applied_through_seq": _max_seq(kinds)},
+        {
+            "applied_through_seq": max(_max_seq(kinds), through or 0),
+            "logged": logged + spark.read.parquet(staged["updates"]).count(),
+        },
     )
     stored = store.read("products")
     reports = {
@@ -248,33 +258,26 @@ def apply_feed_in_batches(
     changes: DataFrame,
     root: str,
     upper_bounds: list[int],
-    max_batches: int | None = None,
     compact_every: int = 10,
 ) -> DataFrame:
     """Merge the feed into the stored state one seq slice at a time; resumable.
 
-    ``upper_bounds`` are ascending inclusive seq bounds of consecutive slices; the last must be
-    at least the feed's largest seq.  A slice writes only the new rows of the products it
+    ``upper_bounds`` are ascending inclusive seq bounds of consecutive slices; changes beyond the
+    last wait for a later run, which may cut the rest in any other way.  A slice writes only the new rows of the products it
     changed (merge on read, see ``stored_state``); every ``compact_every`` slices the whole state
     is written as a new base instead, so reads never scan a long history.  Each slice's rows and
     audit-log rows are committed together with the last seq applied, so a run that stops (even
     mid-write) resumes after the last committed slice and applies every change exactly once.
-    ``max_batches`` bounds the slices one run processes.  Names always resolve against
-    ``products`` as loaded."""
+    Names always resolve against ``products`` as loaded."""
     ensure_checkpoint_dir(spark)
     store = SnapshotStore(spark, root)
-    meta = store.meta()
-    done_through = meta.get("applied_through_seq")
+    meta = store.progress("applied_through_seq")
+    lower = meta.get("applied_through_seq")
     logged = int(meta.get("logged", 0))
     batches = int(meta.get("batches", 0))
-    lower = None
-    processed = 0
     for upper in upper_bounds:
-        if done_through is not None and upper <= done_through:
-            lower = upper
+        if lower is not None and upper <= lower:
             continue
-        if max_batches is not None and processed >= max_batches:
-            break
         batch = changes.where(F.col("seq") <= upper)
         if lower is not None:
             batch = batch.where(F.col("seq") > lower)
@@ -298,8 +301,7 @@ def apply_feed_in_batches(
             {**tables, "updates": (APPEND, log_path)},
             {"applied_through_seq": upper, "logged": new_logged, "batches": batches},
         )
-        logged, lower, done_through = new_logged, upper, upper
-        processed += 1
+        logged, lower = new_logged, upper
     return stored_state(store, products)
 
 
@@ -343,7 +345,7 @@ def products_feed_restart(spark: SparkSession, base_dir: str, batches: int = 4)
     """Run the batched merge, stop it after half the slices, and resume it to the end."""
     products, changes = catalogue(spark, base_dir), feed(spark, base_dir)
     root, cuts = new_run_dir(spark, "products-restart"), seq_cuts(changes, batches)
-    apply_feed_in_batches(spark, products, changes, root, cuts, max_batches=len(cuts) // 2)
+    apply_feed_in_batches(spark, products, changes, root, cuts[: len(cuts) // 2])
     return apply_feed_in_batches(spark, products, changes, root, cuts)
 
 

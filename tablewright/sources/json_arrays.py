@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.operators.ordering import number_rows
+from tablewright.sources.delimited import checked_cast
 
 
 def read_json_array_records(
@@ -27,8 +28,9 @@ def read_json_array_records(
     ``schema`` names the fields as the table declares them; ``renames`` maps a table column to
     the key used in the files (``from_city`` -> ``fromCity``)."""
     target = T.StructType.fromDDL(schema)
+    # Values are read as text, so that one that does not parse stops the job with the file's name.
     source = T.StructType(
-        [T.StructField(renames.get(f.name, f.name), f.dataType) for f in target.fields]
+        [T.StructField(renames.get(f.name, f.name), T.StringType()) for f in target.fields]
     )
     whole = spark.read.option("wholetext", True).text(path).select(
         F.col("_metadata.file_path").alias("_file"), "value"
@@ -41,7 +43,7 @@ def read_json_array_records(
     return parsed.select(
         "_file",
         "_pos",
-        *[F.col(f"_r.`{renames.get(f.name, f.name)}`").alias(f.name) for f in target.fields],
+        *[checked_cast(f, F.col(f"_r.`{renames.get(f.name, f.name)}`")) for f in target.fields],
     )
 
 

@@ -64,6 +64,13 @@ class SnapshotStore:
         texts = [r[4] for r in self.records() if r[0] == v and r[4]]
         return json.loads(texts[0]) if texts else {}
 
+    def progress(self, key: str) -> dict[str, Any]:
+        """Metadata of the latest commit that holds ``key``, whatever was committed since."""
+        for _, _, _, _, text in reversed(self.records()):
+            if text and key in (found := json.loads(text)):
+                return found
+        return {}
+
     # -- writing ----------------------------------------------------------------------
     def stage(self, table: str, df: DataFrame) -> str:
         """Write ``df`` to a new folder of ``table``; invisible to readers until committed."""

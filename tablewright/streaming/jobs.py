@@ -91,7 +91,7 @@ def ingest_tracks_stream(
     store = SnapshotStore(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        meta = store.meta()
+        meta = store.progress("batch_id")
         if meta.get("batch_id", -1) >= batch_id:
             return
         accepted, rejected = split_tracks(batch)
@@ -151,7 +151,7 @@ def apply_feed_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if store.meta().get("batch_id", -1) >= batch_id:
+        if store.progress("batch_id").get("batch_id", -1) >= batch_id:
             return
         rows = batch.select(
             "product_id",
@@ -209,7 +209,7 @@ def daily_offer_figures_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if store.meta().get("batch_id", -1) >= batch_id:
+        if store.progress("batch_id").get("batch_id", -1) >= batch_id:
             return
         rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         _upsert(store, "daily", DAILY_SCHEMA, ["date", "place"], rows, batch_id, compact_every)

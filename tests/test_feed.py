@@ -7,17 +7,19 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tablewright.operators.feed import (
     apply_effects,
     audit_log,
     classified_changes,
     net_effects,
+    resolve,
     rotate_targets,
 )
-from tablewright.plans.products import apply_feed_in_batches
+from tablewright.plans.products import apply_feed, apply_feed_in_batches
 from tablewright.session import new_run_dir
-from tablewright.sources import SnapshotStore
+from tablewright.sources import REPLACE, SnapshotStore
 from tablewright.tables import PRODUCTS_SCHEMA
 
 CHANGES_SCHEMA = "seq long, name string, method string, param string"
@@ -160,9 +162,50 @@ def test_batches_and_restart_equal_one_pass(spark):
         root = new_run_dir(spark, "test-batches")
         assert sorted(apply_feed_in_batches(spark, p, c, root, cuts, compact_every=3).collect()) == one_pass
     root = new_run_dir(spark, "test-restart")
-    apply_feed_in_batches(spark, p, c, root, [10, 20, 30, 40], max_batches=1)
-    apply_feed_in_batches(spark, p, c, root, [10, 20, 30, 40], max_batches=2)
-    assert sorted(apply_feed_in_batches(spark, p, c, root, [10, 20, 30, 40]).collect()) == one_pass
+    # Later runs cut the feed elsewhere, see more changes, and follow a report export.
+    apply_feed_in_batches(spark, p, c.where("seq <= 25"), root, [10])
+    store = SnapshotStore(spark, root)
+    store.commit({"report": (REPLACE, store.stage("report", p))})
+    apply_feed_in_batches(spark, p, c, root, [7, 25])
+    assert sorted(apply_feed_in_batches(spark, p, c, root, [40]).collect()) == one_pass
     log = SnapshotStore(spark, root).read("updates").collect()
     assert sorted(r["id"] for r in log) == list(range(1, len(log) + 1))
     assert len({r["seq"] for r in log}) == len(log)
+
+
+def test_whole_feed_applied_again_logs_each_change_once(spark):
+    p = _products(spark, [_product(i, n) for i, n in enumerate(["Lamp", "Desk"], start=1)])
+    c = spark.createDataFrame([(s, "lamp", "quantity_add", "1") for s in range(1, 9)], CHANGES_SCHEMA)
+    root = new_run_dir(spark, "test-rerun")
+    apply_feed(spark, p, c.where("seq <= 5"), root)
+    apply_feed(spark, p, c, root)
+    out = apply_feed(spark, p, c, root)
+    assert sorted(out["products"].collect()) == sorted(apply_effects(p, net_effects(classified_changes(c, p))).collect())
+    assert sorted((r["id"], r["seq"]) for r in out["updates"].collect()) == [(s, s) for s in range(1, 9)]
+
+
+def test_hot_name_is_split_when_the_index_is_shuffled(spark):
+    settings_now = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings_now}
+    try:
+        for k, v in settings_now.items():
+            spark.conf.set(k, v)
+        p = _products(spark, [_product(i, f"P{i}") for i in range(1, 200)])
+        names = F.when(F.col("id") % 2 == 0, F.lit("p7")).otherwise(F.concat(F.lit("p"), F.col("id") % 199))
+        c = spark.range(0, 40_000, 1, 8).select(
+            F.col("id").alias("seq"), names.alias("name"), F.lit("price_abs").alias("method"),
+            F.sha2(F.col("id").cast("string"), 256).alias("param"),
+        )
+        joined = resolve(c, p)
+        joined.write.format("noop").mode("overwrite").save()
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
