@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tablewright.joins import BROADCAST_ROWS, broadcast_if_small
 from tablewright.llm.word_hashes import WordHasher, mixed
 from tablewright.operators import connected_components
-from tablewright.session import new_run_dir
+from tablewright.session import ensure_checkpoint_dir, new_run_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -247,8 +247,14 @@ def _linked_in_blocks(rest: DataFrame, whole: DataFrame, percent: int) -> DataFr
     that fills blocks of its own never meets itself - and every two blocks meet in one row."""
     spots = rest.select("node", "component").distinct()
     least = rest.groupBy("signature").agg(F.min("node").alias("a"))
-    pairs = rest.join(least, "signature").select("a", F.col("node").alias("b")).distinct()
-    regions = connected_components(spots.select("node"), _as_edges(pairs))
+    pairs = rest.join(least, "signature").select("a", F.col("node").alias("b")).distinct().checkpoint()
+    # Each set joins the smallest it met; only those few are then joined further.
+    tops = pairs.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("top")).checkpoint()
+    top_of = lambda side: tops.select(F.col("node").alias(side), F.col("top").alias(f"top_{side}"))
+    across = pairs.join(top_of("a"), "a").join(top_of("b"), "b").where("top_a != top_b")
+    across = across.select(F.col("top_a").alias("a"), F.col("top_b").alias("b")).distinct()
+    joined = connected_components(tops.select(F.col("top").alias("node")).distinct(), _as_edges(across))
+    regions = tops.join(joined.withColumnRenamed("node", "top"), "top").select("node", "component")
     spots = spots.join(regions.withColumnRenamed("component", "region"), "node")
     # 0 stands for all components that share blocks.
     large = F.when(F.col("count") > BLOCK_SETS, F.col("component")).otherwise(F.lit(0))
@@ -308,6 +314,7 @@ def components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMIL
     similarity of at least ``percent`` per cent.  A text without words, or NULL, has no shingle
     and links with nothing.  Rows that repeat a ``doc_id`` are documents of their own."""
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
+    ensure_checkpoint_dir(spark)
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
