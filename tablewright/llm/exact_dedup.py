@@ -24,7 +24,9 @@ MAX_DEPTH = 12
 
 def folded(text: Column) -> Column:
     """The text as compared: A-Z lower-cased, NULL as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    text = F.coalesce(text, F.lit(""))
+    only_ascii = F.octet_length(text) == F.char_length(text)  # lower() is much faster there
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
