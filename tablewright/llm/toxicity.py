@@ -128,9 +128,9 @@ def train(
             yield batch.assign(words=found)
 
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = pd.concat(batches, ignore_index=True)
-        table = table.sort_values(["drawn", "doc_id", "words"], ignore_index=True)
-        if len(table):
+        if parts := [batch for batch in batches if len(batch)]:
+            table = pd.concat(parts, ignore_index=True)
+            table = table.sort_values(["drawn", "doc_id", "words"], ignore_index=True)
             texts = [np.frombuffer(w, np.int32) for w in table["words"]]
             for model in fit_chain(texts, table[list(categories)].to_numpy()):
                 yield pd.DataFrame({

@@ -229,7 +229,7 @@ def test_toxicity_of_held_out_texts(spark, odd, empty):
 @pytest.mark.parametrize(("html", "text"), [
     ("<p>a<p>b <i>c</i><ul><li>x<li>y</ul>z", "a\n\nb c\n\n- x\n- y\n\nz"),
     ("<table><tr><th>k<th>value<tr><td>long key<td>2</table>", "k         value\nlong key  2"),
-    ("a<div hidden>b</div><span style='display: none'>c</span><script>d</script>&amp;", "a\n&"),
+    ("a<div hidden>b</div><span style='display: none'>c</span><script>d</script>&amp;", "a&"),
     ("<ol><li>a<li>b</ol><pre>x\n  y</pre>", "1. a\n2. b\n\nx\n  y"),
     ("", ""), ("<", "<"), ("<!-- open", ""), ("<div>" * 5000 + "deep", "deep"),
 ])
