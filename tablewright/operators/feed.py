@@ -134,33 +134,6 @@ def net_effects(classified: DataFrame, target: str = "product_id") -> DataFrame:
     )
 
 
-def combine_effects(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Merge two effect tables (same columns as ``net_effects``) key by key."""
-    a, b = older.alias("a"), newer.alias("b")
-    take_b = F.coalesce(F.col("b.available_seq"), F.lit(-(2**62))) > F.coalesce(
-        F.col("a.available_seq"), F.lit(-(2**62))
-    )
-    return a.join(b, "product_id", "full_outer").select(
-        "product_id",
-        (
-            F.coalesce("a.price_delta", F.lit(0)).cast(ADD_TYPE)
-            + F.coalesce("b.price_delta", F.lit(0)).cast(ADD_TYPE)
-        )
-        .cast(DELTA_TYPE)
-        .alias("price_delta"),
-        (F.coalesce("a.quantity_delta", F.lit(0)) + F.coalesce("b.quantity_delta", F.lit(0)))
-        .cast("bigint")
-        .alias("quantity_delta"),
-        F.when(take_b, F.col("b.last_available")).otherwise(F.col("a.last_available")).alias(
-            "last_available"
-        ),
-        F.when(take_b, F.col("b.available_seq")).otherwise(F.col("a.available_seq")).alias(
-            "available_seq"
-        ),
-        (F.coalesce("a.changes", F.lit(0)) + F.coalesce("b.changes", F.lit(0))).alias("changes"),
-    )
-
-
 def apply_effects(state: DataFrame, effects: DataFrame) -> DataFrame:
     """New product state: each product plus its effects; untouched products stay as they are.
 
@@ -240,7 +213,6 @@ __all__ = [
     "audit_log",
     "classified_changes",
     "classify",
-    "combine_effects",
     "latest_per_key",
     "name_index",
     "net_effects",

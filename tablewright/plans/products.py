@@ -35,6 +35,8 @@ from tablewright.sources import (
     SnapshotStore,
     export_all,
     json_array_lines,
+    read_csv_in_order,
+    read_json_array_table,
 )
 from tablewright.tables import PRODUCT_COLUMNS, PRODUCTS_SCHEMA, read_table
 
@@ -192,6 +194,24 @@ def change_history(products: DataFrame, kinds: DataFrame) -> DataFrame:
     )
 
 
+def oversold(products: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Products whose stock fell below zero on the way: the first change that caused it, the lowest
+    stock and the last one.  Products of unknown stock are left out."""
+    moves = kinds.where((F.col("outcome") == APPLIED) & F.col("quantity_amount").isNotNull()).select(
+        "product_id", "seq", "quantity_amount"
+    )
+    running = running_totals(moves, "product_id", ["seq"], {"moved": ("sum", "quantity_amount")})
+    start = products.where(F.col("quantity").isNotNull()).select(F.col("id").alias("product_id"), "quantity")
+    stock = running.join(start, "product_id").select(
+        "product_id", "seq", (F.col("quantity") + F.col("moved")).cast("bigint").alias("stock")
+    )
+    return stock.groupBy("product_id").agg(
+        F.min(F.when(F.col("stock") < 0, F.col("seq"))).alias("first_seq"),
+        F.min("stock").alias("lowest_quantity"),
+        F.max_by("stock", "seq").alias("final_quantity"),
+    ).where(F.col("first_seq").isNotNull())
+
+
 # -- jobs that store results ---------------------------------------------------------------
 
 
@@ -239,6 +259,21 @@ def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, roo
     }
 
 
+def apply_feed_files(
+    spark: SparkSession, catalogue_files: str, feed_files: str, root: str
+) -> dict[str, DataFrame]:
+    """``apply_feed`` from raw files: a catalogue of JSON arrays and a feed of semicolon files.
+
+    Both are numbered in file-name order, then in their order within a file, so neither the number
+    of files nor the way Spark splits them changes the result."""
+    products = read_json_array_table(
+        spark, catalogue_files, PRODUCTS_SCHEMA.replace("id BIGINT, ", ""),
+        {"from_city": "fromCity", "is_available": "isAvailable"},
+    )
+    changes = read_csv_in_order(spark, feed_files, "name STRING, method STRING, param STRING", id_col="seq")
+    return apply_feed(spark, products, changes, root)
+
+
 UPDATED_ROWS_SCHEMA = PRODUCTS_SCHEMA + ", _batch BIGINT"
 
 
@@ -401,6 +436,11 @@ def products_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return change_history(products, classified_changes(feed(spark, base_dir), products))
 
 
+def products_oversold(spark: SparkSession, base_dir: str) -> DataFrame:
+    products = catalogue(spark, base_dir)
+    return oversold(products, classified_changes(feed(spark, base_dir), products))
+
+
 def feed_resolve_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return classified(spark, base_dir).select("seq", "product_id")
 
@@ -565,6 +605,16 @@ FROM ({FEED_CLASSIFIED_SQL}) c JOIN products p ON p.id = c.product_id
 WHERE c.outcome = 'applied'
 WINDOW w AS (PARTITION BY c.product_id ORDER BY c.seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+PRODUCTS_OVERSOLD_SQL = f"""
+SELECT product_id, MIN(seq) FILTER (WHERE stock < 0) AS first_seq,
+       CAST(MIN(stock) AS BIGINT) AS lowest_quantity, CAST(arg_max(stock, seq) AS BIGINT) AS final_quantity
+FROM (
+  SELECT c.product_id, c.seq, p.quantity + SUM(c.quantity_amount) OVER (
+           PARTITION BY c.product_id ORDER BY c.seq ROWS UNBOUNDED PRECEDING) AS stock
+  FROM ({FEED_CLASSIFIED_SQL}) c JOIN products p ON p.id = c.product_id
+  WHERE c.outcome = 'applied' AND c.quantity_amount IS NOT NULL AND p.quantity IS NOT NULL)
+GROUP BY product_id HAVING MIN(stock) < 0
+"""
 _AS_OF_SQL = """
 (SELECT seq FROM (SELECT seq, ROW_NUMBER() OVER (ORDER BY seq) AS r, COUNT(*) OVER () AS n
                   FROM product_changes) WHERE r = (n + 1) // 2)

@@ -1,7 +1,7 @@
 """Readers and writers: delimited text, JSON-array files, MessagePack files, JSON-lines and
 CSV exports, and versioned table snapshots with commit records."""
 
-from tablewright.sources.delimited import read_csv_by_header, read_csv_by_position
+from tablewright.sources.delimited import read_csv_by_header, read_csv_by_position, read_csv_in_order
 from tablewright.sources.exports import (
     export_all,
     export_csv,
@@ -25,6 +25,7 @@ __all__ = [
     "json_object_lines",
     "read_csv_by_header",
     "read_csv_by_position",
+    "read_csv_in_order",
     "read_json_array_records",
     "read_json_array_table",
     "read_lines",

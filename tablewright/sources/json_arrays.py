@@ -28,22 +28,29 @@ def read_json_array_records(
     ``schema`` names the fields as the table declares them; ``renames`` maps a table column to
     the key used in the files (``from_city`` -> ``fromCity``)."""
     target = T.StructType.fromDDL(schema)
-    # Values are read as text, so that one that does not parse stops the job with the file's name.
-    source = T.StructType(
-        [T.StructField(renames.get(f.name, f.name), T.StringType()) for f in target.fields]
+    # Values are read as their types, which keeps all digits, and as text: one that has text but no
+    # value does not parse and stops the job with the file's name.
+    typed, text = (
+        T.ArrayType(T.StructType([T.StructField(renames.get(f.name, f.name), kind(f)) for f in target.fields]))
+        for kind in (lambda f: f.dataType, lambda f: T.StringType())
     )
     whole = spark.read.option("wholetext", True).text(path).select(
         F.col("_metadata.file_path").alias("_file"), "value"
     )
     array = F.coalesce(
-        F.from_json("value", T.ArrayType(source)),
+        F.from_json("value", text),
         F.raise_error(F.concat(F.lit("not a JSON array of objects: "), F.col("_file"))),
     )
-    parsed = whole.select("_file", F.posexplode(array).alias("_pos", "_r"))
+    values = F.coalesce(F.from_json("value", typed), F.array().cast(typed))
+    both = F.zip_with(array, values, lambda t, v: F.struct(t.alias("text"), v.alias("typed")))
+    parsed = whole.select("_file", F.posexplode(both).alias("_pos", "_r"))
     return parsed.select(
         "_file",
         "_pos",
-        *[checked_cast(f, F.col(f"_r.`{renames.get(f.name, f.name)}`")) for f in target.fields],
+        *[
+            F.coalesce(F.col(f"_r.typed.`{key}`"), checked_cast(f, F.col(f"_r.text.`{key}`"))).alias(f.name)
+            for f in target.fields for key in [renames.get(f.name, f.name)]
+        ],
     )
 
 

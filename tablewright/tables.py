@@ -21,7 +21,6 @@ PRODUCTS_SCHEMA = (
     "id BIGINT, name STRING, price DECIMAL(27,15), quantity INT, from_city STRING, "
     "is_available BOOLEAN, views INT"
 )
-AUDIT_LOG_SCHEMA = "id BIGINT, product_id BIGINT, update_method STRING, update_param STRING"
 PASSENGERS_SCHEMA = (
     "passenger_id BIGINT, survived INT, pclass INT, name STRING, sex STRING, age DECIMAL(6,2), "
     "sib_sp INT, parch INT, ticket STRING, fare DECIMAL(12,4), cabin STRING, embarked STRING"

@@ -21,6 +21,7 @@ from tablewright.sources import (
     json_object_lines,
     read_csv_by_header,
     read_csv_by_position,
+    read_csv_in_order,
     read_json_array_table,
     read_lines,
     read_msgpack_records,
@@ -59,6 +60,19 @@ def test_csv_by_header_binds_names_and_keeps_quotes(spark):
     assert got["two\nlines"]["pages"] is None and got["two\nlines"]["author"] is None
 
 
+def test_csv_fields_follow_each_files_header_in_line_order(spark):
+    folder = _folder(spark, "test-csv-orders")
+    _write(folder, "a [1].csv", b'title;author\nT1;A1\n"";A2\n')
+    _write(folder, "b.csv", b"author;title\nA3;T3\nA4;\n")
+    for multiline in (True, False):
+        rows = read_csv_in_order(spark, folder, "title STRING, author STRING", multiline=multiline).orderBy("id")
+        assert [tuple(r) for r in rows.collect()] == [
+            (1, "T1", "A1"), (2, "", "A2"), (3, "T3", "A3"), (4, None, "A4")
+        ]
+    with pytest.raises(ValueError, match="no column pages"):
+        read_csv_by_header(spark, folder, "title STRING, pages INT")
+
+
 def test_csv_by_header_fails_on_bad_number(spark):
     folder = _folder(spark, "test-csv-bad")
     _write(folder, "bad.csv", b"title;pages\nA;ten\n")
@@ -80,11 +94,11 @@ def test_csv_by_position(spark):
 def test_json_arrays_number_in_file_order(spark):
     folder = _folder(spark, "test-json")
     _write(folder, "f1.json", json.dumps([{"name": "A", "fromCity": "X", "extra": 1}, {"name": "B"}]).encode())
-    _write(folder, "f2.json", b'[{"name": "C", "price": 1.000000000000003, "fromCity": null}]')
+    _write(folder, "f2.json", b'[{"name": "C", "price": 98765.000000000000003, "fromCity": null}]')
     got = read_json_array_table(spark, folder, "name STRING, price DECIMAL(27,15), from_city STRING",
                                 {"from_city": "fromCity"}).orderBy("id").collect()
     assert [tuple(r) for r in got] == [(1, "A", None, "X"), (2, "B", None, None),
-                                       (3, "C", Decimal("1.000000000000003"), None)]
+                                       (3, "C", Decimal("98765.000000000000003"), None)]
 
 
 def test_json_arrays_fail_on_a_broken_file(spark):
