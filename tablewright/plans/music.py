@@ -11,12 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions import exact_mean
 from tablewright.operators import number_rows, top_n_per_group
 from tablewright.session import new_run_dir
-from tablewright.sources import REPLACE, SnapshotStore, export_all, json_array_lines
-from tablewright.tables import MUSIC_COLUMNS, read_table
+from tablewright.sources import (
+    REPLACE,
+    SnapshotStore,
+    checked_cast,
+    export_all,
+    json_array_lines,
+    read_csv_records,
+    read_msgpack_records,
+)
+from tablewright.tables import MUSIC_COLUMNS, MUSIC_SCHEMA, read_table
 
 REQUIRED_FIELDS = ["artist", "song", "duration_ms", "year", "tempo", "genre"]
 OPTIONAL_FIELDS = ["energy", "key", "loudness"]
@@ -26,6 +35,11 @@ SLOWEST_K = 23
 SLOWEST_AFTER_YEAR = 2000
 TOP_ARTISTS = 3
 
+STORED_TABLES = {
+    "music_data": f"{MUSIC_SCHEMA}, source STRING, record_id BIGINT",
+    "music_rejects": "record_id BIGINT, source STRING, missing ARRAY<STRING>",
+}
+
 
 def raw_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "tracks")
@@ -56,6 +70,23 @@ def merge_sources(sources: dict[str, DataFrame], key_order: list[str] | None = N
     return merged.select(*key_order) if key_order else merged
 
 
+def tracks_from_files(spark: SparkSession, msgpack_path: str, csv_path: str) -> DataFrame:
+    """Raw records of MessagePack files (arrays of maps) and of semicolon files with a header.
+
+    ``record_id`` numbers them 1, 2, ...: the MessagePack files first, then the others, each kind in
+    file-name order and a file's records in their own.  A field that a map or a header lacks is
+    NULL and missing from ``present_keys``; a value of another type stops the job, naming the file."""
+    schema = MUSIC_SCHEMA.removeprefix("id BIGINT, ")
+    fields = T.StructType.fromDDL(schema).fields
+    maps = read_msgpack_records(spark, msgpack_path, [f.name for f in fields]).select(
+        "_file", F.lit(0).cast("bigint").alias("_block"), F.col("_pos").alias("_row"), "present_keys",
+        *[checked_cast(f, F.col(f.name)) for f in fields],
+    )
+    raw = merge_sources({"msgpack": maps, "csv": read_csv_records(spark, csv_path, schema)})
+    in_file_order = [F.col("source") != "msgpack", "_file", "_block", "_row"]
+    return number_rows(raw, in_file_order, id_col="record_id").drop("_file", "_block", "_row")
+
+
 def split_tracks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected).  Accepted keeps record_id, source and the nine music fields, an
     absent optional field read as NULL; rejected lists record_id, source and the missing fields."""
@@ -163,9 +194,24 @@ def cross_source_duplicates(accepted: DataFrame) -> DataFrame:
     )
 
 
+def merged_tracks(accepted: DataFrame) -> DataFrame:
+    """One row per track: records that agree on all six identity fields, none NULL, become one.
+
+    It has their smallest music id, and each optional field from the record with the smallest id
+    that has a value there.  A record with a NULL identity field is a track of its own."""
+    incomplete = F.greatest(*[F.col(c).isNull() for c in TRACK_IDENTITY])
+    first_value = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("id"))).alias(c) for c in OPTIONAL_FIELDS]
+    return (
+        with_music_ids(accepted)
+        .groupBy(*TRACK_IDENTITY, F.when(incomplete, F.col("id")).alias("own"))
+        .agg(F.min("id").alias("id"), *first_value, F.count(F.lit(1)).alias("records"))
+        .select(*MUSIC_COLUMNS, "records")
+    )
+
+
 def load_and_report(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Store the music table and the rejects under ``root``; publish the four reports."""
-    store = SnapshotStore(spark, root)
+    store = SnapshotStore(spark, root, STORED_TABLES)
     accepted, rejected = split_tracks(raw)
     table = with_music_ids(accepted)
     store.commit(
@@ -238,6 +284,10 @@ def tracks_cross_source_duplicates(spark: SparkSession, base_dir: str) -> DataFr
     return cross_source_duplicates(_accepted(spark, base_dir))
 
 
+def music_merged_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merged_tracks(_accepted(spark, base_dir))
+
+
 # -- the same results stated in SQL (DuckDB dialect) over the raw tables, for the tests -----
 
 MUSIC_TABLE_SQL = """
@@ -262,6 +312,16 @@ FROM tracks
 WHERE len(list_filter(['artist', 'song', 'duration_ms', 'year', 'tempo', 'genre'],
                       lambda f: NOT list_contains(present_keys, f))) > 0
 """
+MUSIC_MERGED_TRACKS_SQL = f"""
+SELECT MIN(id) AS id, artist, song, duration_ms, year, tempo, genre,
+       arg_min(energy, id) FILTER (WHERE energy IS NOT NULL) AS energy,
+       arg_min(key, id) FILTER (WHERE key IS NOT NULL) AS key,
+       arg_min(loudness, id) FILTER (WHERE loudness IS NOT NULL) AS loudness, COUNT(*) AS records
+FROM ({MUSIC_TABLE_SQL})
+GROUP BY artist, song, duration_ms, year, tempo, genre,
+         CASE WHEN artist IS NULL OR song IS NULL OR duration_ms IS NULL OR year IS NULL
+                OR tempo IS NULL OR genre IS NULL THEN id END
+"""
 MUSIC_SHORTEST_SQL = f"""
 SELECT {_COLS} FROM ({MUSIC_TABLE_SQL}) ORDER BY duration_ms ASC NULLS LAST, id LIMIT 8
 """

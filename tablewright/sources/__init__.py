@@ -1,7 +1,13 @@
 """Readers and writers: delimited text, JSON-array files, MessagePack files, JSON-lines and
 CSV exports, and versioned table snapshots with commit records."""
 
-from tablewright.sources.delimited import read_csv_by_header, read_csv_by_position, read_csv_in_order
+from tablewright.sources.delimited import (
+    checked_cast,
+    read_csv_by_header,
+    read_csv_by_position,
+    read_csv_in_order,
+    read_csv_records,
+)
 from tablewright.sources.exports import (
     export_all,
     export_csv,
@@ -18,6 +24,7 @@ __all__ = [
     "APPEND",
     "REPLACE",
     "SnapshotStore",
+    "checked_cast",
     "export_all",
     "export_csv",
     "export_lines",
@@ -26,6 +33,7 @@ __all__ = [
     "read_csv_by_header",
     "read_csv_by_position",
     "read_csv_in_order",
+    "read_csv_records",
     "read_json_array_records",
     "read_json_array_table",
     "read_lines",

@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 REPLACE, APPEND = "replace", "append"
@@ -26,11 +27,14 @@ _COMMIT_SCHEMA = "version BIGINT, table STRING, mode STRING, path STRING, meta S
 
 
 class SnapshotStore:
-    """Versioned Parquet tables under ``root`` (a folder every executor can reach)."""
+    """Versioned Parquet tables under ``root`` (a folder every executor can reach).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``declared`` gives the columns and types of tables by name; rows that differ are not written."""
+
+    def __init__(self, spark: SparkSession, root: str, declared: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.declared = declared or {}
         self._records: list[tuple] | None = None
 
     # -- commit records ---------------------------------------------------------------
@@ -74,6 +78,11 @@ class SnapshotStore:
     # -- writing ----------------------------------------------------------------------
     def stage(self, table: str, df: DataFrame) -> str:
         """Write ``df`` to a new folder of ``table``; invisible to readers until committed."""
+        if table in self.declared:
+            columns = T.StructType.fromDDL(self.declared[table])
+            want, got = ([(f.name, f.dataType.simpleString()) for f in s.fields] for s in (columns, df.schema))
+            if want != got:
+                raise ValueError(f"{table} is declared with the columns {want}, not {got}")
         path = f"{self.root}/{table}/{uuid.uuid4().hex}"
         df.write.parquet(path)
         return path

@@ -22,6 +22,7 @@ from tablewright.sources import (
     read_csv_by_header,
     read_csv_by_position,
     read_csv_in_order,
+    read_csv_records,
     read_json_array_table,
     read_lines,
     read_msgpack_records,
@@ -73,6 +74,16 @@ def test_csv_fields_follow_each_files_header_in_line_order(spark):
         read_csv_by_header(spark, folder, "title STRING, pages INT")
 
 
+def test_csv_records_note_the_columns_of_their_file(spark):
+    folder = _folder(spark, "test-csv-partial")
+    _write(folder, "a.csv", b"title;pages\nT1;5\n")
+    _write(folder, "b.csv", b"pages;other\n6;x\n")
+    rows = read_csv_records(spark, folder, "title STRING, pages INT").orderBy("_file")
+    assert [(r["title"], r["pages"], r["present_keys"]) for r in rows.collect()] == [
+        ("T1", 5, ["title", "pages"]), (None, 6, ["pages"])
+    ]
+
+
 def test_csv_by_header_fails_on_bad_number(spark):
     folder = _folder(spark, "test-csv-bad")
     _write(folder, "bad.csv", b"title;pages\nA;ten\n")
@@ -151,3 +162,12 @@ def test_snapshots_commit_together_and_never_overwrite(spark):
     export_lines(store, "r", spark.createDataFrame([("a",)], "line string"))
     export_lines(store, "r", spark.createDataFrame([("b",)], "line string"))
     assert [r["line"] for r in read_lines(store, "r").collect()] == ["b"]
+
+
+def test_declared_tables_refuse_other_columns(spark):
+    store = SnapshotStore(spark, new_run_dir(spark, "test-declared"), {"t": "id BIGINT"})
+    store.commit({"t": (REPLACE, store.stage("t", spark.range(3)))})
+    for other in (spark.range(2).selectExpr("CAST(id AS INT) AS id"), spark.range(2).toDF("n")):
+        with pytest.raises(ValueError, match="t is declared"):
+            store.stage("t", other)
+    assert store.read("t").count() == 3
