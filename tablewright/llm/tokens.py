@@ -1,16 +1,19 @@
 """Token ids of whole texts, by a tokenizer of the ``tokenizers`` library.
 
 ``TextEncoder`` gives exactly the ids of ``Tokenizer.encode``.  For byte-level BPE it cuts each
-text before its spaces (a place no token spans), and encodes each distinct word once per Python
-worker, which is several times faster on running text.  Other tokenizers encode whole texts.
+text before its spaces, and encodes each distinct word once per Python worker, which is several
+times faster on running text.  A text with white space that a token may hold together with a
+following space stays whole.  Other tokenizers encode whole texts.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import sys
 from array import array
 from functools import lru_cache
+from itertools import pairwise
 
 import regex
 from pyspark import Broadcast
@@ -68,6 +71,7 @@ class TextEncoder:
             and not cut.get("add_prefix_space", True)
         )
         self.letters = _byte_letters()
+        self.spanned = self._spanned(spec["model"]["vocab"]) if self.by_word else []
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -79,7 +83,7 @@ class TextEncoder:
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
             self.pieces.clear()
-        cut = [_words(text) for text in texts]
+        cut = [self._words(text) for text in texts]
         new = set().union(*cut).difference(self.words)
         joined = [w for w in new if len(w) > 1 and w[0] == " " and not w[1].isspace()]
         for word in new.difference(joined):
@@ -87,6 +91,20 @@ class TextEncoder:
         self._learn(joined)
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
+    def _spanned(self, vocabulary: dict[str, int]) -> list[str]:
+        """White space and a space after it, for each white space that may end before a space
+        inside a token.  Other characters never share a piece with a following space."""
+        space = self.letters[0x20]
+        before = {a for token in vocabulary if space in token[1:] for a, b in pairwise(token) if b == space}
+        white = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace()]
+        return [f"{c} " for c in white if self.letters[c.encode("utf-8")[-1]] in before]
+
+    def _words(self, text: str) -> list[str]:
+        """The text cut before each space; whole where a token could span such a cut."""
+        if "\0" in text or any(s in text for s in self.spanned):
+            return [text]
+        return text.replace(" ", "\0 ").split("\0")
+
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
@@ -108,11 +126,6 @@ class TextEncoder:
             self.words[word] = b"".join(ids)
 
 
-def _words(text: str) -> list[str]:
-    """The text cut before each space; whole where runs of spaces could form tokens."""
-    return [text] if "  " in text or "\0" in text else text.replace(" ", "\0 ").split("\0")
-
-
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_json: bytes) -> TextEncoder:
     return TextEncoder(tokenizer_json)

@@ -55,6 +55,7 @@ def test_text_encoder_equals_the_tokenizer():
     with open(tokenizer_file("byte_bpe_50k.json"), "rb") as f:
         encoder = TextEncoder(f.read())
     texts = [r[1] or "" for r in ODD] + ["a \n b", " \n a", "it's  ok 'll", "x   ", "a\0b c", "<|endoftext|> a", "　 x"]
+    texts += ["a \u00a0 \u00a0 b", "\u00a0 \u00a0", "x" + " \u00a0" * 9 + " y"]
     want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
 
