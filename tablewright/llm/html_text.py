@@ -43,10 +43,10 @@ PARAGRAPH_LIMITS = {"td", "th", "table", "button", "object"}
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
 )
-HIDDEN = re.compile(
-    r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*(?:"[^"]*|'[^']*|\S*)"""
-    r"""(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I
-)
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+# Semicolons in strings and brackets end no declaration.
+DECLARATION = re.compile(r"""(?:[^;"'(]|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|\([^)]*(?:\)|\Z))+""")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 MAX_DEPTH = 256
 
@@ -58,6 +58,29 @@ class Node:
         self.tag, self.unseen, self.children = tag, unseen, []
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a tag's attributes keep its element off the screen: ``hidden``, or a style that
+    ends up with ``display:none`` or ``visibility:hidden``."""
+    lower = attributes.lower()
+    if "hidden" not in lower and "style" not in lower:
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))  # the first of a name counts
+    return "hidden" in values or _style_hides(unescape(values.get("style", "")))
+
+
+def _style_hides(style: str) -> bool:
+    found: dict[str, tuple[bool, str]] = {}
+    for declaration in DECLARATION.findall(CSS_COMMENT.sub(" ", style)):
+        name, _, value = declaration.partition(":")
+        value, mark, _ = value.lower().partition("!")
+        name = name.strip().lower()
+        if mark or not found.get(name, (False, ""))[0]:  # the last counts, !important ones first
+            found[name] = (bool(mark), value.strip())
+    return found.get("display", (False, ""))[1] == "none" or found.get("visibility", (False, ""))[1] == "hidden"
+
+
 def parse(html: str) -> Node:
     """The tree of a page; text is held as strings with references resolved.
 
@@ -98,7 +121,7 @@ def parse(html: str) -> Node:
             close({"p"}, PARAGRAPH_LIMITS)
         if tag in ENDS:
             close(*ENDS[tag])
-        node = Node(tag, tag in UNSEEN or bool(attributes and HIDDEN.search(attributes)))
+        node = Node(tag, tag in UNSEEN or _hides(attributes))
         stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*(?:>|$)", re.I).search(html, at)

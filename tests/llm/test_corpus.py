@@ -231,6 +231,11 @@ def test_toxicity_of_held_out_texts(spark, odd, empty):
     ("<p>a<p>b <i>c</i><ul><li>x<li>y</ul>z", "a\n\nb c\n\n- x\n- y\n\nz"),
     ("<table><tr><th>k<th>value<tr><td>long key<td>2</table>", "k         value\nlong key  2"),
     ("a<div hidden>b</div><span style='display: none'>c</span><script>d</script>&amp;", "a&"),
+    ("<b title='the hidden gem'>a</b><b class=\"nav hidden lg:block\">b</b><b aria-hidden=true>c</b>", "abc"),
+    ("<b style='overflow: hidden !important'>a</b><b data-style='display:none'>b</b>", "ab"),
+    ("a<b HIDDEN=''>b</b><b id=x style=\"color:red; Visibility : hidden\">c</b><b style=display:none>d</b>", "a"),
+    ("a<b style='background:url(a;b);display:none!important;display:block'>b</b>", "a"),
+    ("<b style='display:none;display:inline'>a</b>", "a"),
     ("<ol><li>a<li>b</ol><pre>x\n  y</pre>", "1. a\n2. b\n\nx\n  y"),
     ("", ""), ("<", "<"), ("<!-- open", ""), ("<div>" * 5000 + "deep", "deep"),
 ])
