@@ -23,6 +23,10 @@ UNSEEN = frozenset(
     "select datalist textarea".split()
 )
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
+# Any other start tag ends an open head, as does text.
+IN_HEAD = frozenset(
+    "head html base basefont bgsound link meta title noscript noframes style script template".split()
+)
 BLOCK = SPACED | frozenset(
     "html body address article aside dd details div dt fieldset figcaption footer form header li "
     "main nav section summary caption legend center tr".split()
@@ -99,7 +103,10 @@ def parse(html: str) -> Node:
     while at < len(html):
         token = TOKEN.search(html, at)
         if text := html[at : token.start() if token else len(html)]:
-            stack[-1].children.append(unescape(text))
+            text = unescape(text)
+            if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+                stack.pop()
+            stack[-1].children.append(text)
         if not token:
             break
         at = token.end()
@@ -117,6 +124,8 @@ def parse(html: str) -> Node:
             continue
         if tag == "html":
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         if tag in ENDS_PARAGRAPH:
             close({"p"}, PARAGRAPH_LIMITS)
         if tag in ENDS:

@@ -236,6 +236,9 @@ def test_toxicity_of_held_out_texts(spark, odd, empty):
     ("a<b HIDDEN=''>b</b><b id=x style=\"color:red; Visibility : hidden\">c</b><b style=display:none>d</b>", "a"),
     ("a<b style='background:url(a;b);display:none!important;display:block'>b</b>", "a"),
     ("<b style='display:none;display:inline'>a</b>", "a"),
+    ("<html><head><title>T</title><p>Text", "Text"),
+    ("<head>\n<meta charset=utf-8><title>T</title>\nText <i>on</i>", "Text on"),
+    ("<head><noscript><img src=x>no</noscript><style>s</style></head><body>Text", "Text"),
     ("<ol><li>a<li>b</ol><pre>x\n  y</pre>", "1. a\n2. b\n\nx\n  y"),
     ("", ""), ("<", "<"), ("<!-- open", ""), ("<div>" * 5000 + "deep", "deep"),
 ])
