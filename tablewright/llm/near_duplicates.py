@@ -25,7 +25,7 @@ from math import exp
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.joins import BROADCAST_ROWS, broadcast_if_small
@@ -42,7 +42,7 @@ CUTS = 6
 SIGNATURES_AT_ONCE = 500_000
 SHINGLE_BYTES = 6
 
-SET_SCHEMA = "doc_id BIGINT, n_shingles BIGINT, node BIGINT"
+SET_SCHEMA = "doc_id BIGINT, _text_key BIGINT, n_shingles BIGINT, node BIGINT"
 SIGNATURE_SCHEMA = "signature BIGINT, node BIGINT"
 
 
@@ -114,8 +114,23 @@ def _signer(percent: int) -> Signer:
     return Signer(percent)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``_text_key``, which tells apart rows that repeat an id or have none."""
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("_text_key"))
+
+
+def _first_row() -> list[Column]:
+    """``_first_id`` and ``_first_key`` of a group's row with the smallest id, or of one without id."""
+    first_key = F.coalesce(F.min_by("_text_key", "doc_id"), F.min("_text_key"))
+    return [F.min("doc_id").alias("_first_id"), first_key.alias("_first_key")]
+
+
+def _is_first() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.col("_text_key") == F.col("_first_key"))
+
+
 def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, set size and node (NULL for an empty set) of each document."""
+    """``doc_id``, ``_text_key``, set size and node (NULL for an empty set) of each document."""
 
     def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -126,11 +141,11 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
                 sizes.append(len(shingles))
                 nodes.append(node_of(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
-                ["doc_id", "n_shingles", "node"],
+                [batch["doc_id"], batch["_text_key"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
+                ["doc_id", "_text_key", "n_shingles", "node"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sized, SET_SCHEMA)
+    return _keyed(docs).mapInArrow(sized, SET_SCHEMA)
 
 
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -191,18 +206,20 @@ def _whole_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     """The shingles (48 bits each) of the ``chosen`` documents, by ``node``."""
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = WordHasher()
+        hasher, seen = WordHasher(), set()
         for batch in batches:
             nodes, packed = [], []
             for node, text in zip(batch["node"], batch["text"], strict=True):
+                if node in seen:  # rows may repeat both id and text
+                    continue
+                seen.add(node)
                 shingles = shingle_set(hasher, text, words)
-                if len(shingles) and node_of(shingles) == node:  # another row may repeat the id
-                    cut = (shingles >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)
-                    nodes.append(node)
-                    packed.append(cut[:, :SHINGLE_BYTES].tobytes())
+                cut = (shingles >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)
+                nodes.append(node)
+                packed.append(cut[:, :SHINGLE_BYTES].tobytes())
             yield pd.DataFrame({"node": np.array(nodes, np.int64), "shingles": packed})
 
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = _keyed(docs).join(chosen, _is_first()).select("node", "text")
     return texts.mapInPandas(listed, "node BIGINT, shingles BINARY")
 
 
@@ -307,12 +324,8 @@ def _may_link(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndar
     return common * (100 + percent) >= percent * (size_a[:, None] + size_b) - 1
 
 
-def components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """Per document ``n_shingles`` and ``component_id``, the smallest ``doc_id`` it is linked with.
-
-    Two documents link when their sets of ``words``-word shingles (A-Z lower-cased) have a Jaccard
-    similarity of at least ``percent`` per cent.  A text without words, or NULL, has no shingle
-    and links with nothing.  Rows that repeat a ``doc_id`` are documents of their own."""
+def _grouped(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each document with its ``component`` (NULL without shingles), and each component's first row."""
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
     ensure_checkpoint_dir(spark)
 
@@ -324,7 +337,7 @@ def components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMIL
     sorted_rows = _signatures(docs, words, percent).repartition("signature").sortWithinPartitions("signature", "node")
     members = stored(sorted_rows.mapInArrow(_shared, SIGNATURE_SCHEMA), "members")
     nodes = stored(members.select("node").distinct(), "nodes")
-    one_each = sets.join(broadcast_if_small(nodes), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    one_each = sets.join(broadcast_if_small(nodes), "node").groupBy("node").agg(*_first_row())
     whole = stored(_whole_sets(docs, broadcast_if_small(stored(one_each, "chosen")), words), "whole")
 
     pivots = members.groupBy("signature").agg(F.min("node").alias("a"))
@@ -353,24 +366,44 @@ def components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMIL
     labels = connected_components(nodes, _as_edges(first.unionByName(second).unionByName(third)))
 
     grouped = sets.join(labels, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")
+        "doc_id", "_text_key", "n_shingles", F.coalesce("component", "node").alias("component")
     )
     grouped = stored(grouped, "grouped")
-    least = stored(
-        grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id")),
-        "least",
-    )
-    return grouped.join(least, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    first_rows = grouped.where("component IS NOT NULL").groupBy("component").agg(*_first_row())
+    return grouped, stored(first_rows, "first-rows")
+
+
+def components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Per document ``n_shingles`` and ``component_id``, the smallest ``doc_id`` it is linked with.
+
+    Two documents link when their sets of ``words``-word shingles (A-Z lower-cased) have a Jaccard
+    similarity of at least ``percent`` per cent.  A text without words, or NULL, has no shingle
+    and links with nothing.  Rows that repeat a ``doc_id`` are documents of their own."""
+    grouped, first_rows = _grouped(docs, words, percent)
+    return grouped.join(first_rows, "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("_first_id", "doc_id").alias("component_id")
     )
 
 
 def drop_near_copies(
     docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
-    """``docs`` with one document of each component, that with the smallest ``doc_id``."""
+    """``docs`` with one document of each component, that with the smallest ``doc_id``.
+
+    Texts without words all stay."""
     folder = new_run_dir(docs.sparkSession, "near-duplicates-dropped")
-    found = components(docs, words, percent).where("doc_id != component_id")
-    found.select("doc_id").distinct().write.parquet(folder)
-    dropped = docs.sparkSession.read.parquet(folder)
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    grouped, first_rows = _grouped(docs, words, percent)
+    grouped.join(first_rows, "component").groupBy("doc_id", "_text_key").agg(
+        F.max(_is_first()).alias("kept"), F.count(F.lit(1)).alias("rows")
+    ).where("NOT kept OR rows > 1").write.parquet(folder)
+    marks = docs.sparkSession.read.parquet(folder).select(
+        F.col("doc_id").alias("_first_id"), F.col("_text_key").alias("_first_key"), "kept"
+    )
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    single = keyed.join(broadcast_if_small(marks), _is_first(), "left_anti").select(*docs.columns)
+    repeated = marks.where("kept")
+    if repeated.isEmpty():
+        return single
+    # Of rows that repeat both id and text, one stays.
+    again = keyed.join(broadcast_if_small(repeated), _is_first(), "left_semi")
+    return single.unionByName(again.dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns))

@@ -167,6 +167,15 @@ def test_near_copies_equal_brute_force(spark, empty):
     assert near_duplicates.drop_near_copies(empty).count() == 0
 
 
+def test_near_copies_with_repeated_or_missing_ids(spark):
+    rng = random.Random(12)
+    a, b, c, d = (" ".join(_words(rng, 60)) for _ in range(4))
+    rows = [(1, a), (7, a + " x"), (7, b), (None, c), (None, c + " x"), (3, d), (3, d), (None, d + " x"), (4, "")]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in rows], DOCS)
+    kept = [(r["doc_id"], r["text"].removesuffix(" x")) for r in near_duplicates.drop_near_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (7, b), (None, c), (3, d), (4, "")], key=str)
+
+
 def test_shards_are_even_and_stable(odd):
     names = [f"s{i}" for i in range(10)]
     owners = sharding.slot_owners(names, 1009)
