@@ -31,7 +31,9 @@ class CoverTree:
     """Nodes over a reordered array of vectors: each covers a slice of it within its radius.
 
     Children of a node have centres from its own vectors, more than half its radius apart, and
-    take the vectors within half the radius; nodes of at most LEAF vectors are leaves."""
+    take the vectors within half the radius.  Where that would make too many small children, as
+    with vectors that all lie far apart, a node has two instead: balls with half its vectors each,
+    whose centres keep no such distance.  Nodes of at most LEAF vectors are leaves."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.arange(len(ids))
