@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import (
@@ -12,6 +12,7 @@ from tablewright.llm import (
     language_id,
     near_duplicates,
     packing,
+    quality,
     sharding,
     token_files,
     toxicity,
@@ -26,6 +27,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 TOXICITY_CATEGORIES = ("low_quality", "toxic")
 TOXIC_FROM = 0.5
+GOOD_FROM = 0.7
 SEARCH_K = 5
 # Every so manieth vector is a query.
 QUERY_STEP = 50
@@ -36,13 +38,17 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """True for the quarter of the documents, by a checksum of their id, that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of them; the rest are held out."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text", "lang")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    model = language_id.train(docs.where(~held_out))
+    model = language_id.train(docs.where(~_held_out()))
     found = docs.select(
-        "doc_id", held_out.alias("held_out"), language_id.predictor(spark, model)("text").alias("found")
+        "doc_id", _held_out().alias("held_out"), language_id.predictor(spark, model)("text").alias("found")
     )
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
@@ -128,3 +134,11 @@ def packed_sequences(
 def near_copy_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document the smallest id of those it resembles: four-word shingles, 85 per cent."""
     return near_duplicates.components(_table(spark, base_dir, "documents"), words=4, percent=85)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of every document to be of good quality; a quarter of them teach the model nothing."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    model = quality.train(docs.where(~_held_out()), _table(spark, base_dir, "labels"))
+    found = docs.select("doc_id", _held_out().alias("held_out"), quality.predictor(spark, model)("text").alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))

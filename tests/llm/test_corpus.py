@@ -16,6 +16,7 @@ from tablewright.llm import (
     language_id,
     near_duplicates,
     packing,
+    quality,
     sharding,
     token_files,
     toxicity,
@@ -236,6 +237,34 @@ def test_toxicity_of_held_out_texts(spark, odd, empty):
     assert toxicity.train(empty, marks, categories) == []
 
 
+def test_quality_of_held_out_texts(spark, odd, empty):
+    rng = random.Random(14)
+    rows = [(i, " ".join(_words(rng, 40)) if i % 4 else "ab | " * 30, None, None) for i in range(400)]
+    docs = spark.createDataFrame(rows, DOCS)
+    marks = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(400)] + [(None, 1), (2, None)], "doc_id BIGINT, quality INT")
+    predict = quality.predictor(spark, quality.train(docs.where("doc_id < 300"), marks))
+    found = docs.where("doc_id >= 300").select("doc_id", predict("text").alias("p")).collect()
+    assert all((r["p"] >= 0.7) == (r["doc_id"] % 4 > 0) for r in found)
+    scores = {r["doc_id"]: r["p"] for r in odd.select("doc_id", predict("text").alias("p")).collect()}
+    assert scores[1] == scores[2] == scores[3] == pytest.approx(0.75) and all(0 <= p <= 1 for p in scores.values())
+    assert quality.train(empty, marks).scores(np.zeros((1, quality.STATISTICS))).tolist() == [0.5]
+    only = quality.train(docs, marks.where("quality = 1"))
+    assert only.scores(np.zeros((1, quality.STATISTICS))).tolist() == [1.0]
+
+
+def test_covariances_of_few_texts_shrink_more():
+    rng = np.random.default_rng(15)
+    rows = rng.normal(size=(4000, 4)) @ np.array([[1, 0.9, 0, 0], [0, 0.4, 0, 0], [0, 0, 1, 0], [0, 0, 0, 1]])
+
+    def apart(n: int) -> float:  # how far the whitened statistics still depend on each other
+        some = rows[:n]
+        model = quality._gaussian(n, some.sum(axis=0), some.T @ some, n, np.ones(4))
+        left = model.whiten @ np.cov(some.T) @ model.whiten.T
+        return float(np.abs(left - np.eye(4)).max())
+
+    assert apart(4000) < 0.1 < apart(6)
+
+
 @pytest.mark.parametrize(("html", "text"), [
     ("<p>a<p>b <i>c</i><ul><li>x<li>y</ul>z", "a\n\nb c\n\n- x\n- y\n\nz"),
     ("<table><tr><th>k<th>value<tr><td>long key<td>2</table>", "k         value\nlong key  2"),
