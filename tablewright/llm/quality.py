@@ -110,8 +110,24 @@ class QualityModel:
         return np.where(np.isnan(chances), self.share, chances)
 
 
-def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn from the texts of ``docs`` that ``labels`` marks with ``quality`` 0 or 1.
+def describer() -> Callable[[Column | str], Column]:
+    """A column function from whole texts to their statistics."""
+
+    @F.arrow_udf("array<double>")
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hasher = WordHasher()
+        for texts in batches:
+            yield pa.array([statistics(hasher, text.as_py()) for text in texts], pa.list_(pa.float64()))
+
+    return describe
+
+
+def _rows(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, STATISTICS)
+
+
+def train(described: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from rows of ``doc_id`` and ``statistics`` that ``labels`` marks with ``quality`` 0 or 1.
 
     An id labelled more than once takes the larger mark; NULL ids and marks are left out, and texts
     without words.  Every labelled text counts, also one that repeats its id.  With labels of one kind
@@ -121,18 +137,16 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     )
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
         sums = np.zeros((2, STATISTICS + 1, STATISTICS + 1))
         for batch in batches:
-            rows = np.array([[1, *statistics(hasher, text.as_py())] for text in batch["text"]])
-            rows = rows.reshape(-1, STATISTICS + 1)
-            good = batch["good"].to_numpy()
+            rows, good = _rows(batch["statistics"]), batch["good"].to_numpy()
+            rows = np.column_stack([np.ones(len(rows)), rows])
             for kind in (0, 1):
                 some = rows[(good == kind) & ~np.isnan(rows[:, 1])]
                 sums[kind] += some.T @ some
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["cell", "value"])
 
-    used = docs.select("doc_id", "text").join(marks, "doc_id").select("text", "good")
+    used = described.select("doc_id", "statistics").join(marks, "doc_id").select("statistics", "good")
     cells = used.mapInArrow(summed, "cell BIGINT, value DOUBLE").groupBy("cell").agg(F.sum("value").alias("value"))
     sums = np.zeros(2 * (STATISTICS + 1) ** 2)
     for row in cells.collect():
@@ -151,14 +165,12 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def predictor(spark: SparkSession, model: QualityModel) -> Callable[[Column | str], Column]:
-    """A column function from whole texts to the probability of being good."""
+    """A column function from the statistics of texts to their probability of being good."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hasher = WordHasher()
-        for texts in batches:
-            rows = np.array([statistics(hasher, text.as_py()) for text in texts]).reshape(-1, STATISTICS)
-            yield pa.array(shared.value.scores(rows))
+        for lists in batches:
+            yield pa.array(shared.value.scores(_rows(lists)))
 
     return predict
