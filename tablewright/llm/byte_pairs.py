@@ -18,12 +18,11 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import functions as F
 
-from tablewright.llm.tokens import CACHED_WORDS, SPLIT_PATTERN
+from tablewright.llm.tokens import SPLIT_PATTERN, WordTable, in_portions
 
 NONE = np.int64(1 << 40)  # a rank above all others
 LONG_PIECE = 512
 ROWS_AT_ONCE = 16_384
-TEXTS_AT_ONCE = 512
 
 
 class PairRanks:
@@ -80,7 +79,7 @@ class BytePairCodec:
         self.split = regex.compile(pattern)
         self.pairs = PairRanks(self.tokens)
         self.of_byte = np.array([self.tokens[bytes([b])] for b in range(256)], np.int64)
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = WordTable()
         top = max(self.tokens.values()) + 1
         lengths = np.zeros(top, np.int64)
         ordered = sorted(self.tokens.items(), key=lambda x: x[1])
@@ -90,11 +89,13 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
-        if len(self.pieces) > CACHED_WORDS:
-            self.pieces.clear()
-        cut = [self.split.findall(text) for text in texts]
-        self._learn(list(set().union(*cut).difference(self.pieces)))
-        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
+        out = []
+        for some in in_portions(texts):
+            self.pieces.tidy()
+            cut = [self.split.findall(text) for text in some]
+            self._learn(list(set().union(*cut).difference(self.pieces)))
+            out += [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
+        return out
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
@@ -187,11 +188,7 @@ def encoder(rank_file: Broadcast, pattern: str = SPLIT_PATTERN) -> Callable:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(rank_file.value, pattern)
         for texts in batches:
-            found = []
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                some = texts.slice(at, TEXTS_AT_ONCE)
-                found += codec.encode(some.fill_null("").to_pylist())
-            yield _lists(found, texts)
+            yield _lists(codec.encode(texts.fill_null("").to_pylist()), texts)
 
     return encode
 
@@ -218,3 +215,20 @@ def decoder(rank_file: Broadcast, pattern: str = SPLIT_PATTERN) -> Callable:
             yield pa.array(found, pa.binary())
 
     return decode
+
+
+def round_trip(rank_file: Broadcast, pattern: str = SPLIT_PATTERN) -> Callable:
+    """A column function from text to its token ``ids`` and the ``bytes`` they stand for, in one go.
+
+    Both are NULL for a NULL text.  One Python worker does both, so a task holds one codec."""
+
+    @F.arrow_udf("struct<ids: array<int>, bytes: binary>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(rank_file.value, pattern)
+        for texts in batches:
+            ids = codec.encode(texts.fill_null("").to_pylist())
+            back = [codec.decode(np.frombuffer(x, "<u4")) for x in ids]
+            decoded = pa.array(back, pa.binary(), mask=texts.is_null().to_numpy(zero_copy_only=False))
+            yield pa.StructArray.from_arrays([_lists(ids, texts), decoded], ["ids", "bytes"])
+
+    return there_and_back

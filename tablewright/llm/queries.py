@@ -112,14 +112,13 @@ def document_token_round_trip(
 ) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     ranks = broadcast_file(spark, tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    encoded = _table(spark, base_dir, "documents").select(
-        "doc_id", byte_pairs.encoder(ranks)(F.coalesce("text", F.lit(""))).alias("ids")
+    coded = _table(spark, base_dir, "documents").select(
+        "doc_id", byte_pairs.round_trip(ranks)(F.coalesce("text", F.lit(""))).alias("coded")
     )
-    decoded = encoded.withColumn("bytes", byte_pairs.decoder(ranks)("ids"))
-    return decoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.bytes", 256).alias("decoded_sha256"),
     )
 
 
@@ -138,7 +137,11 @@ def near_copy_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of every document to be of good quality; a quarter of them teach the model nothing."""
-    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    folder = new_run_dir(spark, "text-statistics")
+    docs = _table(spark, base_dir, "documents").select("doc_id", quality.describer()("text").alias("statistics"))
+    docs.write.parquet(folder)
+    docs = spark.read.parquet(folder)
     model = quality.train(docs.where(~_held_out()), _table(spark, base_dir, "labels"))
-    found = docs.select("doc_id", _held_out().alias("held_out"), quality.predictor(spark, model)("text").alias("score"))
+    score = quality.predictor(spark, model)("statistics")
+    found = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return found.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))

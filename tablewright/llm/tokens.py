@@ -12,6 +12,7 @@ import json
 import os
 import sys
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -19,8 +20,11 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# Distinct words and pieces kept per Python worker; both tables start afresh beyond this.
-CACHED_WORDS = 1_000_000
+# Memory that a Python worker keeps for words it has encoded, and what an entry takes besides its text.
+CACHED_BYTES = 48 << 20
+ENTRY_BYTES = 200
+# So many characters are encoded at once, so that the words of one batch stay few.
+CHARACTERS_AT_ONCE = 2 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,6 +57,35 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class WordTable(dict[str, bytes]):
+    """Ids by word, forgotten altogether once they take more than CACHED_BYTES."""
+
+    held = 0
+
+    def __setitem__(self, word: str, ids: bytes) -> None:
+        self.held += len(word) + len(ids) + ENTRY_BYTES
+        super().__setitem__(word, ids)
+
+    def tidy(self) -> None:
+        """To be called between texts, when no word is awaited."""
+        if self.held > CACHED_BYTES:
+            self.clear()
+            self.held = 0
+
+
+def in_portions(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in lists of about CHARACTERS_AT_ONCE; a longer text is alone."""
+    some, size = [], 0
+    for text in texts:
+        if some and size + len(text) > CHARACTERS_AT_ONCE:
+            yield some
+            some, size = [], 0
+        some.append(text)
+        size += len(text)
+    if some:
+        yield some
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
@@ -72,17 +105,18 @@ class TextEncoder:
         )
         self.letters = _byte_letters()
         self.spanned = self._spanned(spec["model"]["vocab"]) if self.by_word else []
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words, self.pieces = WordTable(), WordTable()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as bytes."""
+        return [ids for some in in_portions(texts) for ids in self._encode(some)]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
             return [_ids(e.ids) for e in found]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.pieces.clear()
+        self.words.tidy()
+        self.pieces.tidy()
         cut = [self._words(text) for text in texts]
         new = set().union(*cut).difference(self.words)
         joined = [w for w in new if len(w) > 1 and w[0] == " " and not w[1].isspace()]
