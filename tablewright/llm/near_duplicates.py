@@ -8,10 +8,11 @@ both sets and then says nothing; n leaves room for the usual number of those, an
 is signed again under another cut of the domain.
 
 Candidates are compared by their whole shingle sets.  Equal sets count as one from the start.
-First all candidates of a signature meet one pivot, which joins groups of near copies without
-pairing their members.  Then sets are compared that share a signature but no component yet: pair by
-pair where few share it, else in blocks of sets, where only the links found leave the task.  So
-no link between components is lost.
+First all candidates of a signature meet one pivot, and those still apart another one, for as long as
+that joins many.  This gathers near copies without pairing them.  Then sets are compared that share a
+signature but no component yet: pair by pair where few share it, else in blocks of sets.  Two blocks
+give no more links than it takes to join their components, so links grow with the sets, and none
+between components is lost.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.joins import BROADCAST_ROWS, broadcast_if_small
+from tablewright.joins import broadcast_if_small
 from tablewright.llm.word_hashes import WordHasher, mixed
 from tablewright.operators import connected_components
 from tablewright.session import ensure_checkpoint_dir, new_run_dir
@@ -38,6 +39,9 @@ SIMILARITY_PERCENT = 80
 # Up to so many sets with one signature are paired one by one; more are compared in blocks.
 PAIRED_SETS = 8
 BLOCK_SETS = 256
+BLOCK_BYTES = 2 << 20
+# Pivots go on while they join at least this share of the sets.
+PIVOTS_JOIN = 0.02
 CUTS = 6
 SIGNATURES_AT_ONCE = 500_000
 SHINGLE_BYTES = 6
@@ -236,7 +240,8 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _linked(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs ``a``, ``b`` those whose sets are similar enough."""
+    """Of the pairs ``a``, ``b``, each with its component, those whose sets are similar enough."""
+    columns = ["a", "b", "component_a", "component_b"]
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -244,19 +249,27 @@ def _linked(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
                 _similar(_unpacked(a), _unpacked(b), percent)
                 for a, b in zip(batch["of_a"], batch["of_b"], strict=True)
             ]
-            yield batch.loc[similar, ["a", "b"]]
+            yield batch.loc[similar, columns]
 
     of = lambda side: whole.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
-    return pairs.join(of("b"), "b").join(of("a"), "a").mapInPandas(compared, "a BIGINT, b BIGINT")
+    met = pairs.select(*columns).join(of("b"), "b").join(of("a"), "a")
+    return met.mapInPandas(compared, "a BIGINT, b BIGINT, component_a BIGINT, component_b BIGINT")
 
 
-def _as_edges(pairs: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` as edges to a value named like ``a``, which ``a`` carries too."""
-    return pairs.select(F.col("b").alias("node"), F.col("a").alias("value")).unionByName(
-        pairs.select(F.col("a").alias("node"), F.col("a").alias("value"))
+def _as_edges(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Pairs as edges to a value named like ``a``, which ``a`` carries too."""
+    return pairs.select(F.col(b).alias("node"), F.col(a).alias("value")).unionByName(
+        pairs.select(F.col(a).alias("node"), F.col(a).alias("value"))
     )
 
 
+def _joined(links: DataFrame) -> DataFrame:
+    """What the components of ``links`` become: ``component`` and ``whole``, the smallest it is linked with."""
+    edges = _as_edges(links, "component_a", "component_b")
+    found = connected_components(edges.select("node").distinct(), edges)
+    return found.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+
+
 def _linked_in_blocks(rest: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """Links between different components of sets that share signatures with many others.
 
@@ -273,11 +286,14 @@ def _linked_in_blocks(rest: DataFrame, whole: DataFrame, percent: int) -> DataFr
     joined = connected_components(tops.select(F.col("top").alias("node")).distinct(), _as_edges(across))
     regions = tops.join(joined.withColumnRenamed("node", "top"), "top").select("node", "component")
     spots = spots.join(regions.withColumnRenamed("component", "region"), "node")
-    # 0 stands for all components that share blocks.
-    large = F.when(F.col("count") > BLOCK_SETS, F.col("component")).otherwise(F.lit(0))
-    sizes = spots.groupBy("region", "component").count().withColumn("large", large)
-    totals = sizes.groupBy("region", "large").agg(F.ceil(F.sum("count") / BLOCK_SETS).alias("blocks"))
-    dealt = sizes.join(totals, ["region", "large"]).drop("count")
+    # A set fills part of a block by its number and by its bytes.  0 stands for all components that
+    # share blocks.
+    spots = spots.join(whole.select("node", F.length("shingles").alias("bytes")), "node")
+    filled = F.sum(F.greatest(F.lit(1 / BLOCK_SETS), F.col("bytes") / BLOCK_BYTES))
+    large = F.when(F.col("filled") > 1, F.col("component")).otherwise(F.lit(0))
+    sizes = spots.groupBy("region", "component").agg(filled.alias("filled")).withColumn("large", large)
+    totals = sizes.groupBy("region", "large").agg(F.ceil(F.sum("filled")).alias("blocks"))
+    dealt = sizes.join(totals, ["region", "large"]).drop("filled")
     number = F.pmod(F.xxhash64(F.when(F.col("large") == 0, F.col("component")).otherwise(F.col("node"))), "blocks")
     blocks = (
         spots.join(dealt, ["region", "component"])
@@ -295,11 +311,13 @@ def _linked_in_blocks(rest: DataFrame, whole: DataFrame, percent: int) -> DataFr
         for batch in batches:
             for row in batch.itertuples():
                 a, b = [_unpacked(s) for s in row.sets_a], [_unpacked(s) for s in row.sets_b]
-                apart = np.asarray(row.components_a)[:, None] != np.asarray(row.components_b)
-                found = [
-                    (row.nodes_a[i], row.nodes_b[j]) for i, j in np.argwhere(apart & _may_link(a, b, percent))
-                    if _similar(a[i], b[j], percent)
-                ]
+                of_a, of_b = np.array(row.components_a), np.array(row.components_b)
+                found = []
+                for i, j in np.argwhere((of_a[:, None] != of_b) & _may_link(a, b, percent)):
+                    if of_a[i] != of_b[j] and _similar(a[i], b[j], percent):
+                        found.append((row.nodes_a[i], row.nodes_b[j]))
+                        old, new = of_b[j], of_a[i]  # one component from now on
+                        of_a[of_a == old] = of_b[of_b == old] = new
                 yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
     return met.select("nodes_a", "components_a", "sets_a", "nodes_b", "components_b", "sets_b").mapInPandas(
@@ -340,30 +358,42 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, Data
     one_each = sets.join(broadcast_if_small(nodes), "node").groupBy("node").agg(*_first_row())
     whole = stored(_whole_sets(docs, broadcast_if_small(stored(one_each, "chosen")), words), "whole")
 
-    pivots = members.groupBy("signature").agg(F.min("node").alias("a"))
-    met = members.join(pivots, "signature").where("node != a").groupBy("a", F.col("node").alias("b")).count()
-    # Of several pivots a set is compared with the one it shares most signatures with.
-    pairs = met.groupBy("b").agg(F.max(F.struct("count", "a")).alias("best")).select("best.a", "b")
-    first = stored(_linked(pairs, whole, percent), "pivot-links")
-    # What a pivot gathers is one component so far; pivots may belong to pivots of their own.
-    own = F.broadcast if nodes.count() <= BROADCAST_ROWS else lambda df: df
-    gathered = first.select(F.col("b").alias("node"), "a")
-    onward = first.select(F.col("b").alias("a"), F.col("a").alias("next"))
-    labels = gathered.join(own(onward), "a", "left").select("node", F.coalesce("next", "a").alias("of"))
-    placed = members.join(own(labels), "node", "left").select(
-        "signature", "node", F.coalesce("of", "node").alias("component")
-    )
-    sizes = placed.groupBy("signature").agg(
-        F.count(F.lit(1)).alias("size"), F.min("component").alias("least"), F.max("component").alias("most")
-    )
-    rest = stored(placed.join(sizes.where("least < most").select("signature", "size"), "signature"), "rest")
+    rest, links, joins = members.withColumn("component", F.col("node")), [], True
+    least_joined = PIVOTS_JOIN * nodes.count()
+    while joins:
+        turn = len(links)
+        # Sets of a signature are compared with one of them, another one each time.
+        drawn = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn)))
+        pivots = rest.groupBy("signature").agg(drawn.alias("pivot"))
+        met = rest.join(pivots, "signature").where("component != pivot.component").groupBy(
+            "pivot", F.col("node").alias("b"), F.col("component").alias("component_b")
+        ).count()
+        # Of several pivots a set takes the one it shares most signatures with.
+        best = met.groupBy("b", "component_b").agg(F.max(F.struct("count", "pivot")).alias("best"))
+        pairs = best.select(
+            F.col("best.pivot.node").alias("a"), F.col("best.pivot.component").alias("component_a"), "b", "component_b"
+        )
+        links.append(stored(_linked(pairs, whole, percent), f"links-{turn}"))
+        joins = links[-1].count() > least_joined
+        placed = rest.join(_joined(links[-1]), "component", "left").select(
+            "signature", "node", F.coalesce("whole", "component").alias("component")
+        )
+        sizes = placed.groupBy("signature").agg(
+            F.count(F.lit(1)).alias("size"), F.min("component").alias("least"), F.max("component").alias("most")
+        )
+        apart = sizes.where("least < most").select("signature", "size")
+        rest = stored(placed.join(apart, "signature"), f"rest-{turn}")
     few = rest.where(F.col("size") <= PAIRED_SETS)
-    one = few.select("signature", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    other = few.select("signature", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    pairs = one.join(other, "signature").where("a < b AND of_a != of_b").select("a", "b").distinct()
-    second = stored(_linked(pairs, whole, percent), "pair-links")
-    third = stored(_linked_in_blocks(rest.where(F.col("size") > PAIRED_SETS), whole, percent), "block-links")
-    labels = connected_components(nodes, _as_edges(first.unionByName(second).unionByName(third)))
+    one = few.select("signature", F.col("node").alias("a"), F.col("component").alias("component_a"))
+    other = few.select("signature", F.col("node").alias("b"), F.col("component").alias("component_b"))
+    pairs = one.join(other, "signature").where("a < b AND component_a != component_b").drop("signature").distinct()
+    links.append(stored(_linked(pairs, whole, percent), "pair-links"))
+    in_blocks = _linked_in_blocks(rest.where(F.col("size") > PAIRED_SETS), whole, percent)
+    links.append(stored(in_blocks, "block-links"))
+    found = links[0].select("a", "b")
+    for more in links[1:]:
+        found = found.unionByName(more.select("a", "b"))
+    labels = connected_components(nodes, _as_edges(found))
 
     grouped = sets.join(labels, "node", "left").select(
         "doc_id", "_text_key", "n_shingles", F.coalesce("component", "node").alias("component")
@@ -399,11 +429,12 @@ def drop_near_copies(
     marks = docs.sparkSession.read.parquet(folder).select(
         F.col("doc_id").alias("_first_id"), F.col("_text_key").alias("_first_key"), "kept"
     )
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    single = keyed.join(broadcast_if_small(marks), _is_first(), "left_anti").select(*docs.columns)
+    # The row travels as one column, so its names cannot clash with those of the join.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("_text_key"))
+    single = rows.join(broadcast_if_small(marks), _is_first(), "left_anti")
     repeated = marks.where("kept")
     if repeated.isEmpty():
-        return single
+        return single.select("row.*")
     # Of rows that repeat both id and text, one stays.
-    again = keyed.join(broadcast_if_small(repeated), _is_first(), "left_semi")
-    return single.unionByName(again.dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns))
+    again = rows.join(broadcast_if_small(repeated), _is_first(), "left_semi")
+    return single.unionByName(again.dropDuplicates(["doc_id", "_text_key"])).select("row.*")
