@@ -101,11 +101,12 @@ def drop_copies(docs: DataFrame) -> DataFrame:
         F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows")
     ).where("NOT kept OR rows > 1").write.parquet(folder)
     marks = docs.sparkSession.read.parquet(folder).select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), "kept"
+        F.col("doc_id").alias("marked_id"), F.col("text_sha256").alias("marked_sha256"), "kept"
     )
-    keyed = docs.withColumn("_text_sha256", F.sha2(folded(F.col("text")), 256))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_sha256") == F.col("_sha"))
-    single = keyed.join(broadcast_if_small(marks), same, "left_anti")
+    # The row travels as one column, so its names cannot clash with those of the join.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.sha2(folded(F.col("text")), 256).alias("text_sha256"))
+    same = F.col("doc_id").eqNullSafe(F.col("marked_id")) & (F.col("text_sha256") == F.col("marked_sha256"))
+    single = rows.join(broadcast_if_small(marks), same, "left_anti")
     # Of rows that repeat both id and text, one stays.
-    repeated = keyed.join(broadcast_if_small(marks.where("kept")), same, "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id", "_text_sha256"])).drop("_text_sha256")
+    repeated = rows.join(broadcast_if_small(marks.where("kept")), same, "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text_sha256"])).select("row.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from zlib import crc32
 
 import numpy as np
@@ -19,6 +20,7 @@ from tablewright.llm import (
     quality,
     sharding,
     token_files,
+    tokens,
     toxicity,
     vector_search,
 )
@@ -61,6 +63,19 @@ def test_text_encoder_equals_the_tokenizer():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
 
 
+def test_encoders_forget_words_beyond_their_memory(monkeypatch):
+    with open(tokenizer_file("byte_bpe_50k.json"), "rb") as f:
+        encoder = TextEncoder(f.read())
+    rng = random.Random(16)
+    texts = [" ".join(_words(rng, 300)) for _ in range(20)]
+    want = encoder.encode(texts)
+    monkeypatch.setattr(tokens, "CACHED_BYTES", 20_000)
+    monkeypatch.setattr(tokens, "CHARACTERS_AT_ONCE", 1_000)
+    encoder.words.tidy()
+    assert encoder.encode(texts) == want
+    assert encoder.words.held < 20_000 + 600 * (10 + tokens.ENTRY_BYTES + 20)
+
+
 def test_byte_pairs_equal_the_public_encoder(spark, odd):
     import tiktoken
 
@@ -75,6 +90,8 @@ def test_byte_pairs_equal_the_public_encoder(spark, odd):
     ranks = broadcast_file(spark, path)
     rows = odd.withColumn("ids", byte_pairs.encoder(ranks)("text")).withColumn("back", byte_pairs.decoder(ranks)("ids"))
     assert all((r["back"] and bytes(r["back"]).decode()) == (r["text"] or r["back"]) for r in rows.collect())
+    both = rows.withColumn("both", byte_pairs.round_trip(ranks)("text")).collect()
+    assert all((r["both"]["ids"], r["both"]["bytes"]) == (r["ids"], r["back"]) for r in both)
 
 
 def test_elias_fano_selects_every_value():
@@ -168,6 +185,29 @@ def test_near_copies_equal_brute_force(spark, empty):
     assert near_duplicates.drop_near_copies(empty).count() == 0
 
 
+def test_links_grow_with_the_copies(spark, monkeypatch):
+    """Near copies of one text that each replace other words, so that many pairs are not similar."""
+    counts = []
+    linked = near_duplicates.connected_components
+    monkeypatch.setattr(
+        near_duplicates, "connected_components",
+        lambda nodes, edges: counts.append(edges.count()) or linked(nodes, edges),
+    )
+    rng = random.Random(17)
+    base = _words(rng, 200)
+    for copies in (100, 400):
+        rows = []
+        for i in range(copies):
+            words = list(base)
+            for at in rng.sample(range(200), rng.randint(0, 4)):
+                words[at] = f"zz{rng.random()}"
+            rows.append((i, " ".join(words), None, None))
+        near_duplicates.components(spark.createDataFrame(rows, DOCS), words=4, percent=85).count()
+        counts.append(None)
+    few, many = counts[: counts.index(None)], counts[counts.index(None) + 1 : -1]
+    assert few[-1] < 2 * 3 * 100 and many[-1] < 2 * 3 * 400
+
+
 def test_near_copies_with_repeated_or_missing_ids(spark):
     rng = random.Random(12)
     a, b, c, d = (" ".join(_words(rng, 60)) for _ in range(4))
@@ -240,14 +280,15 @@ def test_toxicity_of_held_out_texts(spark, odd, empty):
 def test_quality_of_held_out_texts(spark, odd, empty):
     rng = random.Random(14)
     rows = [(i, " ".join(_words(rng, 40)) if i % 4 else "ab | " * 30, None, None) for i in range(400)]
-    docs = spark.createDataFrame(rows, DOCS)
+    described = lambda df: df.select("doc_id", quality.describer()("text").alias("statistics"))
+    docs = described(spark.createDataFrame(rows, DOCS))
     marks = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(400)] + [(None, 1), (2, None)], "doc_id BIGINT, quality INT")
     predict = quality.predictor(spark, quality.train(docs.where("doc_id < 300"), marks))
-    found = docs.where("doc_id >= 300").select("doc_id", predict("text").alias("p")).collect()
+    found = docs.where("doc_id >= 300").select("doc_id", predict("statistics").alias("p")).collect()
     assert all((r["p"] >= 0.7) == (r["doc_id"] % 4 > 0) for r in found)
-    scores = {r["doc_id"]: r["p"] for r in odd.select("doc_id", predict("text").alias("p")).collect()}
+    scores = {r["doc_id"]: r["p"] for r in described(odd).select("doc_id", predict("statistics").alias("p")).collect()}
     assert scores[1] == scores[2] == scores[3] == pytest.approx(0.75) and all(0 <= p <= 1 for p in scores.values())
-    assert quality.train(empty, marks).scores(np.zeros((1, quality.STATISTICS))).tolist() == [0.5]
+    assert quality.train(described(empty), marks).scores(np.zeros((1, quality.STATISTICS))).tolist() == [0.5]
     only = quality.train(docs, marks.where("quality = 1"))
     assert only.scores(np.zeros((1, quality.STATISTICS))).tolist() == [1.0]
 
@@ -279,10 +320,27 @@ def test_covariances_of_few_texts_shrink_more():
     ("<head><noscript><img src=x>no</noscript><style>s</style></head><body>Text", "Text"),
     ("<ol><li>a<li>b</ol><pre>x\n  y</pre>", "1. a\n2. b\n\nx\n  y"),
     ("", ""), ("<", "<"), ("<!-- open", ""), ("<div>" * 5000 + "deep", "deep"),
+    ("<div>" * 300 + "a<div hidden>b<div>c</div>d</div>e" + "</div>" * 300 + "f", "ae\nf"),
+    ("<div hidden>" + "<div>" * 400 + "</div>" * 400 + "b</div>c", "c"),
+    ("<table><tr><td colspan=2>wide<td>x<tr><td>a<td>b<td>c</table>", "wide  x\na  b  c"),
+    ("<table><tr><td colspan='2'>very wide<td>x<tr><td>a<td>b<td>c</table>", "very wide  x\na  b       c"),
+    ("a<b style='visibility:hidden'>b<i style='visibility:visible'>c</i>d</b>", "ac"),
+    ("a<b style='display:none'>b<i style='visibility:visible'>c</i></b>", "a"),
+    ("<svg><title>t</title><text>Label</text></svg><textarea>x &amp; y</textarea>", "Label\n\nx & y"),
+    ("<p title=a>b>c</p>", "b>c"), ("<p title='a>b'>c</p>", "c"), ("<p class=\"a\"\">b</p>c", "b\n\nc"), ("a<p title", "a"),
 ])
 def test_pages_read_as_shown(html, text):
     assert html_text.visible_text(html) == text
 
 
+@pytest.mark.parametrize("part", [
+    "<a ", "<a '", "<a b='", "<a b='>", "<div>", "</div>", "<p><button>", "<b><table>", "<td><p>", "<div hidden>", "<!", "&", "<textarea>",
+])
+def test_long_pages_take_little_time(part):
+    started = time.monotonic()
+    html_text.visible_text(part * (1_000_000 // len(part)))
+    assert time.monotonic() - started < 20
+
+
 def test_tokenizer_folder_is_given():
     assert os.environ["TOKENIZER_DIR"]
