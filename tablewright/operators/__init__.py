@@ -5,6 +5,7 @@ They take column names as arguments and know nothing about books or products; th
 """
 
 from tablewright.operators.components import connected_components
+from tablewright.operators.near_text import near_pairs
 from tablewright.operators.ordering import (
     lower_median,
     max_of_preceding,
@@ -27,6 +28,7 @@ __all__ = [
     "lower_median",
     "max_of_preceding",
     "missing_references",
+    "near_pairs",
     "number_rows",
     "overlong_text",
     "previous_row",

@@ -138,7 +138,8 @@ def apply_effects(state: DataFrame, effects: DataFrame) -> DataFrame:
     """New product state: each product plus its effects; untouched products stay as they are.
 
     NULL price or quantity stays NULL.  Price and quantity are cast back to their declared
-    types so later products of the two keep all 15 decimals."""
+    types so later products of the two keep all 15 decimals.  A quantity beyond the INT range stops
+    the job with an error that names the product."""
     e = effects.withColumnRenamed("product_id", "id")
     joined = state.join(e, "id", "left")
     touched = F.col("changes").isNotNull()
@@ -148,7 +149,7 @@ def apply_effects(state: DataFrame, effects: DataFrame) -> DataFrame:
         F.when(touched, (F.col("price") + F.col("price_delta").cast(ADD_TYPE)).cast(PRICE_TYPE))
         .otherwise(F.col("price"))
         .alias("price"),
-        F.when(touched, (F.col("quantity") + F.col("quantity_delta")).cast("int"))
+        F.when(touched, _as_int(F.col("quantity") + F.col("quantity_delta"), F.col("id")))
         .otherwise(F.col("quantity"))
         .alias("quantity"),
         "from_city",
@@ -157,6 +158,13 @@ def apply_effects(state: DataFrame, effects: DataFrame) -> DataFrame:
     )
 
 
+def _as_int(quantity: Column, product_id: Column) -> Column:
+    """A BIGINT quantity as INT; one out of range is an error that tells whose it is."""
+    fits = quantity.isNull() | quantity.between(-(1 << 31), (1 << 31) - 1)
+    text = F.concat(F.lit("quantity of product "), product_id, F.lit(" exceeds the INT range: "), quantity)
+    return F.when(fits, quantity.try_cast("int")).otherwise(F.raise_error(text).cast("int"))
+
+
 def audit_log(classified: DataFrame, start: int | Column = 1) -> DataFrame:
     """The audit log: every matched change that is not bad, numbered by seq from ``start``."""
     logged = classified.where(F.col("outcome").isin(APPLIED, NO_EFFECT)).select(

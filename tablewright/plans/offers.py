@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import exact_mean, parse_day_month_year
-from tablewright.operators import max_of_preceding, number_rows, previous_row
+from tablewright.operators import max_of_preceding, near_pairs, number_rows, previous_row
 from tablewright.plans.books import books
 from tablewright.session import new_run_dir
 from tablewright.sources import REPLACE, SnapshotStore, export_csv
@@ -167,6 +167,22 @@ def unmatched_titles(books_df: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
+def title_repair(books_df: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each offered title that no book has exactly, its offers, and the book title it may mean.
+
+    That is the one fewest edits away, at most two, after lower-casing both and removing outer
+    spaces; of equals the first by code point.  Without one, ``book_title`` and ``edits`` are NULL."""
+    same = F.trim(F.lower("title"))
+    listed = books_df.where(F.col("title").isNotNull()).groupBy("title").agg(same.alias("book_text"))
+    wanted = offers.where(F.col("title").isNotNull()).groupBy("title").agg(
+        F.count(F.lit(1)).alias("offers"), same.alias("text")
+    ).join(listed, "title", "left_anti")
+    spelled = listed.groupBy("book_text").agg(F.min("title").alias("book_title"))
+    near = near_pairs(wanted.select("text").distinct(), spelled.select("book_text"))
+    best = near.join(spelled, "book_text").groupBy("text").agg(F.min(F.struct("edits", "book_title")).alias("best"))
+    return wanted.join(best, "text", "left").select("title", "offers", "best.book_title", "best.edits")
+
+
 def distinct_titles_approx(raw: DataFrame) -> DataFrame:
     """Per place: exact offer count and a HyperLogLog++ estimate (1% rsd) of distinct titles."""
     return raw.groupBy("place").agg(
@@ -266,6 +282,10 @@ def titles_without_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return unmatched_titles(books(spark, base_dir), stored_offers(spark, base_dir))
 
 
+def offers_title_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    return title_repair(books(spark, base_dir), stored_offers(spark, base_dir))
+
+
 def offers_place_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return place_monthly(stored_offers(spark, base_dir))
 
@@ -344,3 +364,10 @@ SELECT place, CAST(date_trunc('month', date) AS DATE) AS month, COUNT(*) AS offe
        MIN(price) AS min_price, MAX(price) AS max_price
 FROM ({STORED_OFFERS_SQL}) GROUP BY ALL
 """
+OFFERS_NEW_LOWS_SQL = f"""
+SELECT id, title, price, previous_low
+FROM (SELECT id, title, price, MIN(price) OVER (
+          PARTITION BY title ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_low
+      FROM ({STORED_OFFERS_SQL}) WHERE title IS NOT NULL AND price IS NOT NULL)
+WHERE price < previous_low
+"""

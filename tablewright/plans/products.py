@@ -219,7 +219,8 @@ def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, roo
     """Apply a whole feed; commit the new state and the audit log together under ``root``.
 
     A later run applies only changes after the last one applied, to the stored state, and goes on
-    numbering the log; names always resolve against ``products`` as loaded.
+    numbering the log; names always resolve against ``products`` as loaded.  Runs of this job and of
+    ``apply_feed_in_batches`` under one root continue each other in any order.
     Returns the committed ``products`` state and ``updates`` log, plus ``unmatched`` and ``bad``
     change reports and the four standard reports (also exported as JSON lines)."""
     ensure_checkpoint_dir(spark)
@@ -228,18 +229,21 @@ def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, roo
     through, logged = done.get("applied_through_seq"), int(done.get("logged", 0))
     new = changes if through is None else changes.where(F.col("seq") > through)
     kinds = classified_changes(new, products).checkpoint(eager=True)
-    current = store.read("products", PRODUCTS_SCHEMA) if store.paths("products") else products
-    state = apply_effects(current, net_effects(kinds))
+    state = apply_effects(stored_state(store, products), net_effects(kinds))
     log = audit_log(kinds, start=logged + 1)
-    staged = store.stage_all(
-        {"products": state, "updates": log, "unmatched_changes": unmatched(kinds), "bad_changes": bad(kinds)}
-    )
-    modes = {"products": REPLACE, "updates": APPEND, "unmatched_changes": APPEND, "bad_changes": APPEND}
+    # The new state holds what batches changed before, so their rows are emptied with it.
+    no_updates = spark.createDataFrame([], UPDATED_ROWS_SCHEMA)
+    staged = store.stage_all({
+        "products": state, "product_updates": no_updates, "updates": log, "unmatched_changes": unmatched(kinds),
+        "bad_changes": bad(kinds),
+    })
+    modes = dict.fromkeys(staged, APPEND) | {"products": REPLACE, "product_updates": REPLACE}
     store.commit(
         {table: (modes[table], path) for table, path in staged.items()},
         {
             "applied_through_seq": max(_max_seq(kinds), through or 0),
             "logged": logged + spark.read.parquet(staged["updates"]).count(),
+            "batches": int(done.get("batches", 0)),
         },
     )
     stored = store.read("products")

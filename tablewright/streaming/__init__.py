@@ -9,6 +9,7 @@ from tablewright.streaming.jobs import (
     apply_feed_stream,
     daily_offer_figures_stream,
     ingest_tracks_stream,
+    new_lows_stream,
 )
 
-__all__ = ["apply_feed_stream", "daily_offer_figures_stream", "ingest_tracks_stream"]
+__all__ = ["apply_feed_stream", "daily_offer_figures_stream", "ingest_tracks_stream", "new_lows_stream"]

@@ -10,17 +10,19 @@
 * ``daily_offer_figures_stream`` aggregates offers per (date, place) without a watermark, so an
   offer arriving long after its date still counts in its own day; the state holds one row per
   (date, place), which grows with the calendar, not with the data.
+* ``new_lows_stream`` reports offers cheaper than all before them of their title.  It keeps the lowest
+  price per title and commits it together with the offers a batch reports.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import name_key, parse_day_month_year
-from tablewright.operators import number_rows
+from tablewright.operators import number_rows, running_totals
 from tablewright.operators.feed import (
     APPLIED,
     BAD,
@@ -30,6 +32,7 @@ from tablewright.operators.feed import (
     name_index,
 )
 from tablewright.plans.music import split_tracks
+from tablewright.plans.offers import split_offers
 from tablewright.session import ensure_checkpoint_dir
 from tablewright.sources import APPEND, REPLACE, SnapshotStore
 from tablewright.tables import MUSIC_COLUMNS
@@ -43,6 +46,9 @@ DAILY_SCHEMA = (
     "min_price DECIMAL(18,2), max_price DECIMAL(18,2), _batch BIGINT"
 )
 
+LOWS_SCHEMA = "title STRING, low DECIMAL(18,2)"
+NEW_LOWS_SCHEMA = "id BIGINT, title STRING, price DECIMAL(18,2), previous_low DECIMAL(18,2)"
+
 
 def _stream(spark: SparkSession, source: str, schema: str, files_per_batch: int) -> DataFrame:
     return (
@@ -221,3 +227,52 @@ def daily_offer_figures_stream(
         F.try_divide(F.col("_sum").cast("double"), F.col("priced")).alias("avg_price"),
         "min_price", "max_price",
     )
+
+
+def new_lows(offers: DataFrame, lows: DataFrame) -> DataFrame:
+    """The ``offers`` cheaper than every earlier one of their title and than its price in ``lows``.
+
+    Only offers below the known low can count.  A running lowest price over them, computed in slices
+    of (title, id), marks the offers that set it; those are few even for a title with many offers, and
+    each one's predecessor gives ``previous_low``.  A title's very first offer is among them, with a
+    NULL there: it starts the lows but undercuts nothing."""
+    known = offers.join(lows, "title", "left").where("low IS NULL OR price < low")
+    running = running_totals(
+        known.withColumn("_fall", -F.col("price")), "title", ["id"], {"_fallen": ("max", "_fall")}
+    )
+    marks = running.groupBy("title", "_fallen").agg(F.min("id").alias("id"), F.max("low").alias("low"))
+    before = Window.partitionBy("title").orderBy("id")
+    return marks.withColumn("price", (-F.col("_fallen")).cast("decimal(18,2)")).select(
+        "id", "title", "price", F.coalesce(F.lag("price").over(before), "low").alias("previous_low")
+    )
+
+
+def new_lows_stream(
+    spark: SparkSession, source: str, schema: str, root: str, files_per_batch: int = 1, compact_every: int = 20
+) -> DataFrame:
+    """Offers that undercut all earlier ones of their title, from offer files arriving in id order.
+
+    Offers without a valid date, a title or a price take no part.  A batch's reports and the lows it
+    leaves are committed together, so the result is the same however the offers are cut into batches
+    and wherever the job is stopped and started again."""
+    ensure_checkpoint_dir(spark)
+    store = SnapshotStore(spark, root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if store.progress("batch_id").get("batch_id", -1) >= batch_id:
+            return
+        offers = split_offers(batch)[0].where("title IS NOT NULL AND price IS NOT NULL")
+        lows = store.read("title_lows", LOWS_SCHEMA)
+        lowest = lambda df: df.groupBy("title").agg(F.min("low").alias("low"))
+        path = store.stage("low_marks", new_lows(offers.select("id", "title", "price"), lowest(lows)))
+        marks = spark.read.schema(NEW_LOWS_SCHEMA).parquet(path)
+        reached = lowest(marks.select("title", F.col("price").alias("low")))
+        compact = compact_every and batch_id and batch_id % compact_every == 0
+        rows, mode = (lowest(lows.unionByName(reached)), REPLACE) if compact else (reached, APPEND)
+        store.commit(
+            {"low_marks": (APPEND, path), "title_lows": (mode, store.stage("title_lows", rows))},
+            {"batch_id": batch_id},
+        )
+
+    _run(_stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(handle), f"{root}/_checkpoint")
+    return store.read("low_marks", NEW_LOWS_SCHEMA).where("previous_low IS NOT NULL")
