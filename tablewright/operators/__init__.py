@@ -6,6 +6,7 @@ They take column names as arguments and know nothing about books or products; th
 
 from tablewright.operators.components import connected_components
 from tablewright.operators.near_text import near_pairs
+from tablewright.operators.nearest import nearest_rows
 from tablewright.operators.ordering import (
     lower_median,
     max_of_preceding,
@@ -29,6 +30,7 @@ __all__ = [
     "max_of_preceding",
     "missing_references",
     "near_pairs",
+    "nearest_rows",
     "number_rows",
     "overlong_text",
     "previous_row",

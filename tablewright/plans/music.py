@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions import exact_mean
-from tablewright.operators import number_rows, top_n_per_group
+from tablewright.operators import nearest_rows, number_rows, top_n_per_group
 from tablewright.session import new_run_dir
 from tablewright.sources import (
     REPLACE,
@@ -34,6 +34,8 @@ SHORTEST_K = 8
 SLOWEST_K = 23
 SLOWEST_AFTER_YEAR = 2000
 TOP_ARTISTS = 3
+SIMILAR_K = 5
+SOUND = ["tempo", "energy", "loudness"]
 
 STORED_TABLES = {
     "music_data": f"{MUSIC_SCHEMA}, source STRING, record_id BIGINT",
@@ -194,6 +196,11 @@ def cross_source_duplicates(accepted: DataFrame) -> DataFrame:
     )
 
 
+def similar_tracks(accepted: DataFrame, k: int = SIMILAR_K) -> DataFrame:
+    """For each track of known tempo, energy and loudness the ``k`` others that sound most like it."""
+    return nearest_rows(with_music_ids(accepted), "id", SOUND, k)
+
+
 def merged_tracks(accepted: DataFrame) -> DataFrame:
     """One row per track: records that agree on all six identity fields, none NULL, become one.
 
@@ -284,6 +291,10 @@ def tracks_cross_source_duplicates(spark: SparkSession, base_dir: str) -> DataFr
     return cross_source_duplicates(_accepted(spark, base_dir))
 
 
+def music_similar_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similar_tracks(_accepted(spark, base_dir))
+
+
 def music_merged_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     return merged_tracks(_accepted(spark, base_dir))
 
