@@ -17,7 +17,7 @@ from tablewright.sources import (
     json_object_lines,
     read_lines,
 )
-from tablewright.tables import BOOK_COLUMNS, read_table
+from tablewright.tables import BOOK_COLUMNS, DECLARED, read_table
 
 # Ties on pages are broken by every other column, so the report is one definite multiset.
 SHORTEST_ORDER = ["pages", "isbn", "title", "author", "genre", "published_year", "rating", "views"]
@@ -77,7 +77,7 @@ def load_and_report(spark: SparkSession, rows: DataFrame, root: str) -> DataFram
 
     The table is committed in replace mode, so running the job again stores the rows once,
     not twice.  Returns the stored table as read back."""
-    store = SnapshotStore(spark, root)
+    store = SnapshotStore(spark, root, DECLARED)
     store.commit({"books": (REPLACE, store.stage("books", rows.select(*BOOK_COLUMNS)))})
     stored = store.read("books")
     export_all(

@@ -25,7 +25,7 @@ from tablewright.sources import (
     read_csv_records,
     read_msgpack_records,
 )
-from tablewright.tables import MUSIC_COLUMNS, MUSIC_SCHEMA, read_table
+from tablewright.tables import DECLARED, MUSIC_COLUMNS, MUSIC_SCHEMA, read_table
 
 REQUIRED_FIELDS = ["artist", "song", "duration_ms", "year", "tempo", "genre"]
 OPTIONAL_FIELDS = ["energy", "key", "loudness"]
@@ -37,10 +37,7 @@ TOP_ARTISTS = 3
 SIMILAR_K = 5
 SOUND = ["tempo", "energy", "loudness"]
 
-STORED_TABLES = {
-    "music_data": f"{MUSIC_SCHEMA}, source STRING, record_id BIGINT",
-    "music_rejects": "record_id BIGINT, source STRING, missing ARRAY<STRING>",
-}
+STORED_TABLES = DECLARED | {"music_rejects": "record_id BIGINT, source STRING, missing ARRAY<STRING>"}
 
 
 def raw_tracks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Offers arriving as files or slices: MessagePack ingest and idempotent slice loads."""
+"""Offers arriving as files or slices: MessagePack ingest, idempotent slice loads and compaction."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from tablewright.functions import parse_day_month_year
 from tablewright.operators import number_rows
 from tablewright.plans.offers import split_offers
 from tablewright.sources import APPEND, SnapshotStore, read_msgpack_records
-from tablewright.tables import OFFERS_SCHEMA
+from tablewright.tables import DECLARED, OFFERS_SCHEMA
 
 OFFER_KEYS = ["title", "price", "place", "date"]
 QUARANTINE_SCHEMA = (
@@ -60,7 +60,7 @@ def load_offer_slice(spark: SparkSession, root: str, raw_slice: DataFrame) -> No
     slice alone), invalid dates go to the quarantine, and both appends commit together.  A
     slice loaded again adds nothing; a load that stopped before its commit left nothing
     visible, so loading the slice again completes it."""
-    store = SnapshotStore(spark, root)
+    store = SnapshotStore(spark, root, DECLARED)
     stored, quarantined = split_offers(raw_slice)
     bounds = raw_slice.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
     if bounds["lo"] is None:
@@ -78,3 +78,13 @@ def load_offer_slice(spark: SparkSession, root: str, raw_slice: DataFrame) -> No
         },
         {"last_slice_max_id": int(bounds["hi"])},
     )
+
+
+def compact_offer_tables(spark: SparkSession, root: str) -> None:
+    """Rewrite the price table and the quarantine under ``root`` into few files and free the old ones.
+
+    To be run when no job reads them.  Rows, and what later slices find stored, stay the same."""
+    store = SnapshotStore(spark, root, DECLARED)
+    for table in ("books_prices", "offers_quarantine"):
+        if store.compact(table):
+            store.remove_replaced(table)

@@ -16,7 +16,7 @@ from tablewright.operators import max_of_preceding, near_pairs, number_rows, pre
 from tablewright.plans.books import books
 from tablewright.session import new_run_dir
 from tablewright.sources import REPLACE, SnapshotStore, export_csv
-from tablewright.tables import read_table
+from tablewright.tables import DECLARED, read_table
 
 LATE_WINDOW = 100
 OLDEST_K = 10
@@ -223,7 +223,7 @@ def place_monthly(offers: DataFrame) -> DataFrame:
 
 def load_and_report(spark: SparkSession, raw: DataFrame, books_df: DataFrame, root: str) -> DataFrame:
     """Store valid offers and the quarantine under ``root``; publish the three join reports."""
-    store = SnapshotStore(spark, root)
+    store = SnapshotStore(spark, root, DECLARED)
     stored, quarantined = split_offers(raw)
     store.commit(
         {

@@ -20,7 +20,7 @@ from tablewright.operators import (
 )
 from tablewright.session import new_run_dir
 from tablewright.sources import REPLACE, SnapshotStore, export_all, json_array_lines
-from tablewright.tables import PASSENGER_COLUMNS, TEST_PASSENGER_COLUMNS, read_table
+from tablewright.tables import DECLARED, PASSENGER_COLUMNS, TEST_PASSENGER_COLUMNS, read_table
 
 # Declared text lengths in characters.
 TEXT_LIMITS = {"name": 255, "sex": 10, "ticket": 20, "cabin": 20, "embarked": 1}
@@ -194,7 +194,7 @@ def load_and_report(
 
     Quarantined rows, baseline rows without a test passenger and over-long text are stored
     as reports next to the tables; the seven passenger reports are exported as JSON lines."""
-    store = SnapshotStore(spark, root)
+    store = SnapshotStore(spark, root, DECLARED)
     kept, quarantined = keyed_training(train_raw)
     staged = {
         "train": kept,

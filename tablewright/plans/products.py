@@ -38,7 +38,7 @@ from tablewright.sources import (
     read_csv_in_order,
     read_json_array_table,
 )
-from tablewright.tables import PRODUCT_COLUMNS, PRODUCTS_SCHEMA, read_table
+from tablewright.tables import DECLARED, PRODUCT_COLUMNS, PRODUCTS_SCHEMA, read_table
 
 MOST_VIEWED_K = 10
 MOST_CHANGED_K = 10
@@ -224,7 +224,7 @@ def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, roo
     Returns the committed ``products`` state and ``updates`` log, plus ``unmatched`` and ``bad``
     change reports and the four standard reports (also exported as JSON lines)."""
     ensure_checkpoint_dir(spark)
-    store = SnapshotStore(spark, root)
+    store = SnapshotStore(spark, root, DECLARED)
     done = store.progress("applied_through_seq")
     through, logged = done.get("applied_through_seq"), int(done.get("logged", 0))
     new = changes if through is None else changes.where(F.col("seq") > through)
@@ -309,7 +309,7 @@ def apply_feed_in_batches(
     mid-write) resumes after the last committed slice and applies every change exactly once.
     Names always resolve against ``products`` as loaded."""
     ensure_checkpoint_dir(spark)
-    store = SnapshotStore(spark, root)
+    store = SnapshotStore(spark, root, DECLARED)
     meta = store.progress("applied_through_seq")
     lower = meta.get("applied_through_seq")
     logged = int(meta.get("logged", 0))

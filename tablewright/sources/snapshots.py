@@ -2,18 +2,20 @@
 
 Plain Parquet folders cannot be updated in place, and overwriting the folder a job is reading
 loses data when the job dies halfway.  A ``SnapshotStore`` therefore never rewrites or removes
-anything: every write goes to a new folder, and a version becomes visible only when its small
-commit record is written.  One commit can name several tables (say a new product state and the
+anything that a reader may use: every write goes to a new folder, and a version becomes visible only
+when its small commit record is written.  One commit can name several tables (say a new product state and the
 audit-log rows that produced it), so they become visible together, and it can carry metadata
 such as the last change applied, which a restarted job reads to skip work already done.
 
 Tables are either ``replace`` (the latest committed folder is the table) or ``append`` (the
-table is the union of every committed folder).
+table is the union of every committed folder).  ``compact`` turns the many small files of an appended
+table into few, and ``remove_replaced`` then frees their space.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -23,6 +25,10 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 REPLACE, APPEND = "replace", "append"
+# The usual size of a compacted file.
+FILE_BYTES = 256 << 20
+# Folders that this process has written; only these may be removed.
+_written: set[str] = set()
 _COMMIT_SCHEMA = "version BIGINT, table STRING, mode STRING, path STRING, meta STRING"
 
 
@@ -85,6 +91,7 @@ class SnapshotStore:
                 raise ValueError(f"{table} is declared with the columns {want}, not {got}")
         path = f"{self.root}/{table}/{uuid.uuid4().hex}"
         df.write.parquet(path)
+        _written.add(path)
         return path
 
     def stage_all(self, tables: dict[str, DataFrame]) -> dict[str, str]:
@@ -109,6 +116,39 @@ class SnapshotStore:
         self._records = sorted([*self.records(), *rows])
         return version
 
+    # -- compacting -------------------------------------------------------------------
+    def _folder(self, path: str) -> tuple[Any, Any]:
+        """The file system that holds a folder, and its path there."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration()), hadoop
+
+    def compact(self, table: str, file_bytes: int = FILE_BYTES) -> bool:
+        """Rewrite ``table`` into as few files as its size calls for; tells whether it had to.
+
+        The rows stay the same.  They are read from the old files until the new ones are committed, so a
+        compaction that stops midway changes nothing, and later appends go on as before.  A table that
+        already is one folder stays as it is."""
+        paths = self.paths(table)
+        if len(paths) < 2:
+            return False
+        size = sum(system.getContentSummary(path).getLength() for system, path in map(self._folder, paths))
+        files = max(1, math.ceil(size / file_bytes))
+        self.commit({table: (REPLACE, self.stage(table, self.read(table).coalesce(files)))})
+        return True
+
+    def remove_replaced(self, table: str) -> int:
+        """Remove the folders that ``table`` no longer consists of and this process has written.
+
+        To be called when no job reads an earlier version any more; those cannot be read afterwards.
+        Returns how many folders went."""
+        named = {path for _, name, _, path, _ in self.records() if name == table}
+        old = (named - set(self.paths(table))) & _written
+        for path in old:
+            system, folder = self._folder(path)
+            system.delete(folder, True)
+            _written.discard(path)
+        return len(old)
+
     # -- reading ----------------------------------------------------------------------
     def paths(self, table: str, version: int | None = None) -> list[str]:
         """Folders that make up ``table`` as of ``version`` (the latest by default)."""

@@ -29,6 +29,20 @@ PASSENGERS_TEST_SCHEMA = (
     "passenger_id BIGINT, pclass INT, name STRING, sex STRING, age DECIMAL(6,2), "
     "sib_sp INT, parch INT, ticket STRING, fare DECIMAL(12,4), cabin STRING, embarked STRING"
 )
+PREDICTIONS_SCHEMA = "passenger_id BIGINT, survived INT"
+UPDATES_SCHEMA = "id BIGINT, product_id BIGINT, update_method STRING, update_param STRING, seq BIGINT"
+
+# Columns of the stored tables; a load that would write others is refused.
+DECLARED = {
+    "books": BOOKS_SCHEMA,
+    "books_prices": OFFERS_SCHEMA,
+    "music_data": f"{MUSIC_SCHEMA}, source STRING, record_id BIGINT",
+    "products": PRODUCTS_SCHEMA,
+    "updates": UPDATES_SCHEMA,
+    "train": PASSENGERS_SCHEMA,
+    "test": PASSENGERS_TEST_SCHEMA,
+    "gender_submission": PREDICTIONS_SCHEMA,
+}
 
 BOOK_COLUMNS = ["title", "author", "genre", "pages", "published_year", "isbn", "rating", "views"]
 MUSIC_COLUMNS = [
