@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from base64 import b64decode
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import functions as F
 
+from tablewright.llm.kept import keep
 from tablewright.llm.tokens import SPLIT_PATTERN, WordTable, in_portions
 
 NONE = np.int64(1 << 40)  # a rank above all others
@@ -176,9 +176,8 @@ class BytePairCodec:
         return ids
 
 
-@lru_cache(maxsize=2)
 def _codec(rank_file: bytes, pattern: str) -> BytePairCodec:
-    return BytePairCodec(rank_file, pattern)
+    return keep(("codec", rank_file, pattern), lambda: BytePairCodec(rank_file, pattern))
 
 
 def encoder(rank_file: Broadcast, pattern: str = SPLIT_PATTERN) -> Callable:

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.llm.kept import forget
+
 ORDERS = (1, 2, 3)
 FEATURES = 1 << 15
 SAMPLE_PER_LANGUAGE = 2_000
@@ -185,6 +187,7 @@ def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[Column | s
 
     @F.arrow_udf(PREDICTION)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget()
         for texts in batches:
             found = [shared.value.predict(text.as_py()) for text in texts]
             yield pa.StructArray.from_arrays(

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.joins import broadcast_if_small
+from tablewright.llm.kept import forget
 from tablewright.llm.word_hashes import WordHasher, mixed
 from tablewright.operators import connected_components
 from tablewright.session import ensure_checkpoint_dir, new_run_dir
@@ -40,6 +41,8 @@ SIMILARITY_PERCENT = 80
 PAIRED_SETS = 8
 BLOCK_SETS = 256
 BLOCK_BYTES = 2 << 20
+# So many cells count the shingles of a block at most; each takes eight bytes for a moment.
+COUNTED_CELLS = 1 << 20
 # Pivots go on while they join at least this share of the sets.
 PIVOTS_JOIN = 0.02
 CUTS = 6
@@ -137,6 +140,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``_text_key``, set size and node (NULL for an empty set) of each document."""
 
     def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         hasher = WordHasher()
         for batch in batches:
             sizes, nodes = [], []
@@ -156,6 +160,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """A row per signature and set; a task signs equal sets once."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         hasher, signer = WordHasher(), _signer(percent)
         seen, held, nodes, size = set(), [], [], 0
 
@@ -227,8 +232,8 @@ def _whole_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     return texts.mapInPandas(listed, "node BIGINT, shingles BINARY")
 
 
-def _unpacked(shingles: bytes) -> np.ndarray:
-    wide = np.zeros((len(shingles) // SHINGLE_BYTES, 8), np.uint8)
+def _unpacked(shingles: bytes | pa.Buffer) -> np.ndarray:
+    wide = np.zeros((memoryview(shingles).nbytes // SHINGLE_BYTES, 8), np.uint8)
     wide[:, :SHINGLE_BYTES] = np.frombuffer(shingles, np.uint8).reshape(-1, SHINGLE_BYTES)
     return wide.view("<u8").ravel()
 
@@ -243,17 +248,20 @@ def _linked(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """Of the pairs ``a``, ``b``, each with its component, those whose sets are similar enough."""
     columns = ["a", "b", "component_a", "component_b"]
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             similar = [
-                _similar(_unpacked(a), _unpacked(b), percent)
+                _similar(_unpacked(a.as_buffer()), _unpacked(b.as_buffer()), percent)
                 for a, b in zip(batch["of_a"], batch["of_b"], strict=True)
             ]
-            yield batch.loc[similar, columns]
+            yield batch.select(columns).filter(pa.array(similar, pa.bool_()))
 
     of = lambda side: whole.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
     met = pairs.select(*columns).join(of("b"), "b").join(of("a"), "a")
-    return met.mapInPandas(compared, "a BIGINT, b BIGINT, component_a BIGINT, component_b BIGINT")
+    return met.select(*columns, "of_a", "of_b").mapInArrow(
+        compared, "a BIGINT, b BIGINT, component_a BIGINT, component_b BIGINT"
+    )
 
 
 def _as_edges(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -307,20 +315,25 @@ def _linked_in_blocks(rest: DataFrame, whole: DataFrame, percent: int) -> DataFr
     other = blocks.select("region", *[F.col(c).alias(f"{c}_b") for c in ("block", "large", "nodes", "components", "sets")])
     met = one.join(other, "region").where("block_a <= block_b AND (large_a = 0 OR large_a != large_b)")
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
-            for row in batch.itertuples():
-                a, b = [_unpacked(s) for s in row.sets_a], [_unpacked(s) for s in row.sets_b]
-                of_a, of_b = np.array(row.components_a), np.array(row.components_b)
+            column = dict(zip(batch.schema.names, batch.columns, strict=True))
+            for row in range(len(batch)):  # one pair of blocks is unpacked at a time
+                a, b = ([_unpacked(s.as_buffer()) for s in column[c][row].values] for c in ("sets_a", "sets_b"))
+                of_a, of_b, nodes_a, nodes_b = (
+                    np.array(column[c][row].values) for c in ("components_a", "components_b", "nodes_a", "nodes_b")
+                )
                 found = []
                 for i, j in np.argwhere((of_a[:, None] != of_b) & _may_link(a, b, percent)):
                     if of_a[i] != of_b[j] and _similar(a[i], b[j], percent):
-                        found.append((row.nodes_a[i], row.nodes_b[j]))
+                        found.append((nodes_a[i], nodes_b[j]))
                         old, new = of_b[j], of_a[i]  # one component from now on
                         of_a[of_a == old] = of_b[of_b == old] = new
-                yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+                links = np.array(found, np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
-    return met.select("nodes_a", "components_a", "sets_a", "nodes_b", "components_b", "sets_b").mapInPandas(
+    return met.select("nodes_a", "components_a", "sets_a", "nodes_b", "components_b", "sets_b").mapInArrow(
         compared, "a BIGINT, b BIGINT"
     )
 
@@ -331,7 +344,8 @@ def _may_link(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndar
     Shingles are counted in a few thousand cells; the product of two sets' counts is at least the
     number of shingles they share."""
     size_a, size_b = np.array([len(s) for s in a]), np.array([len(s) for s in b])
-    cells = 1 << min(15, max(12, (8 * int(np.median(size_a))).bit_length()))
+    most = (COUNTED_CELLS // max(len(a), len(b))).bit_length() - 1
+    cells = 1 << min(15, max(12, (8 * int(np.median(size_a))).bit_length()), max(10, most))
 
     def counts(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
         rows = np.repeat(np.arange(len(sets)), sizes) * cells

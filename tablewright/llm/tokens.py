@@ -13,13 +13,14 @@ import os
 import sys
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from tablewright.llm.kept import keep
+
 # Memory that a Python worker keeps for words it has encoded, and what an entry takes besides its text.
 CACHED_BYTES = 48 << 20
 ENTRY_BYTES = 200
@@ -160,11 +161,6 @@ class TextEncoder:
             self.words[word] = b"".join(ids)
 
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_json: bytes) -> TextEncoder:
-    return TextEncoder(tokenizer_json)
-
-
 def text_encoder(tokenizer_json: Broadcast) -> TextEncoder:
     """This worker's encoder for a broadcast tokenizer file; its words stay between tasks."""
-    return _encoder(tokenizer_json.value)
+    return keep(("encoder", tokenizer_json.value), lambda: TextEncoder(tokenizer_json.value))
