@@ -93,8 +93,8 @@ class BytePairCodec:
         for some in in_portions(texts):
             self.pieces.tidy()
             cut = [self.split.findall(text) for text in some]
-            self._learn(list(set().union(*cut).difference(self.pieces)))
-            out += [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
+            self._learn(list(set().union(*cut).difference(self.pieces.ids)))
+            out += [b"".join(map(self.pieces.ids.__getitem__, pieces)) for pieces in cut]
         return out
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -118,11 +118,11 @@ class BytePairCodec:
             sizes = np.array([len(raw[i]) for i in rows])
             ids[np.arange(width) >= sizes[:, None]] = -1
             for i, found in zip(rows, self._merge_rows(ids), strict=True):
-                self.pieces[pieces[i]] = found
+                self.pieces.add(pieces[i], found)
             at = stop
         for i in order[at:]:
             ids = self._merge_long(self.of_byte[np.frombuffer(raw[i], np.uint8)])
-            self.pieces[pieces[i]] = ids.astype("<u4").tobytes()
+            self.pieces.add(pieces[i], ids.astype("<u4").tobytes())
 
     def _merge_rows(self, ids: np.ndarray) -> list[bytes]:
         out: list[bytes] = [b""] * len(ids)

@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 from tablewright.llm.kept import keep
 
 # Memory that a Python worker keeps for words it has encoded, and what an entry takes besides its text.
-CACHED_BYTES = 48 << 20
+CACHED_BYTES = 96 << 20
 ENTRY_BYTES = 200
 # So many characters are encoded at once, so that the words of one batch stay few.
 CHARACTERS_AT_ONCE = 2 << 20
@@ -58,19 +58,21 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class WordTable(dict[str, bytes]):
+class WordTable:
     """Ids by word, forgotten altogether once they take more than CACHED_BYTES."""
 
-    held = 0
+    def __init__(self) -> None:
+        self.ids: dict[str, bytes] = {}  # a plain dict, which sets compare with at once
+        self.held = 0
 
-    def __setitem__(self, word: str, ids: bytes) -> None:
+    def add(self, word: str, ids: bytes) -> None:
         self.held += len(word) + len(ids) + ENTRY_BYTES
-        super().__setitem__(word, ids)
+        self.ids[word] = ids
 
     def tidy(self) -> None:
         """To be called between texts, when no word is awaited."""
         if self.held > CACHED_BYTES:
-            self.clear()
+            self.ids.clear()
             self.held = 0
 
 
@@ -119,12 +121,12 @@ class TextEncoder:
         self.words.tidy()
         self.pieces.tidy()
         cut = [self._words(text) for text in texts]
-        new = set().union(*cut).difference(self.words)
+        new = set().union(*cut).difference(self.words.ids)
         joined = [w for w in new if len(w) > 1 and w[0] == " " and not w[1].isspace()]
         for word in new.difference(joined):
-            self.words[word] = b"".join(map(self._piece, SPLIT.findall(word)))
+            self.words.add(word, b"".join(map(self._piece, SPLIT.findall(word))))
         self._learn(joined)
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        return [b"".join(map(self.words.ids.__getitem__, words)) for words in cut]
 
     def _spanned(self, vocabulary: dict[str, int]) -> list[str]:
         """White space and a space after it, for each white space that may end before a space
@@ -141,11 +143,12 @@ class TextEncoder:
         return text.replace(" ", "\0 ").split("\0")
 
     def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
+        ids = self.pieces.ids.get(piece)
         if ids is None:
             mapped = piece.encode("utf-8").decode("latin-1").translate(self.letters)
             found = self.tokenizer.model.tokenize(mapped)
-            ids = self.pieces[piece] = array("I", [t.id for t in found]).tobytes()
+            ids = array("I", [t.id for t in found]).tobytes()
+            self.pieces.add(piece, ids)
         return ids
 
     def _learn(self, words: list[str]) -> None:
@@ -158,7 +161,7 @@ class TextEncoder:
                 piece = next(pieces)
                 left -= len(piece)
                 ids.append(self._piece(piece))
-            self.words[word] = b"".join(ids)
+            self.words.add(word, b"".join(ids))
 
 
 def text_encoder(tokenizer_json: Broadcast) -> TextEncoder:
