@@ -2,10 +2,10 @@
 
 The index holds one entry per distinct text.  Its directory starts with one bucket for all hash
 values; while a bucket holds too many entries, the directory doubles and the bucket splits by the
-next leading bit of the hash.  Buckets are written in hash order, so each file owns one range of
-keys and a reader of a range opens only its files.  Texts whose hashes collide are chained as
-separate entries: grouping compares their bytes.  A group of copies is counted before any shuffle,
-so its size does not matter.
+next leading bit of the hash.  Each bucket belongs to one task, which owns its range of hash values:
+it merges the copies of a text into one entry and chains texts whose hashes collide, told apart by
+the bytes of their SHA-256.  Every document then looks up its entry in its bucket.  Texts are read
+once and never shuffled, and copies are counted before they are, so the size of a group does not matter.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from tablewright.session import new_run_dir
 
 BUCKET_ENTRIES = 1_000_000
 MAX_DEPTH = 12
+# So many rows at most stand for the copies of one text when its bucket's owner merges them.
+COMBINED_ROWS = 64
 
 
 def folded(text: Column) -> Column:
@@ -51,29 +53,41 @@ def _leading_bits(key: Column, depth: Column) -> Column:
     return F.call_function("shiftrightunsigned", key, (F.lit(64) - depth).cast("int"))
 
 
-def build_index(docs: DataFrame, folder: str, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
-    """Write the index of the texts of ``docs`` to ``folder`` and return it: ``depth``, ``bucket``,
-    ``key``, ``text_sha256``, ``keep_id`` (the largest ``doc_id`` of the copies) and ``group_size``."""
-    spark = docs.sparkSession
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``key`` (which places a text in the index) and ``text_sha256`` of every row."""
     texts = docs.select("doc_id", folded(F.col("text")).alias("text"))
-    entries = (
-        texts.groupBy(F.xxhash64("text").alias("key"), "text")
+    return texts.select("doc_id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def in_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Rows with a ``key``, and the ``depth`` and ``bucket`` that the directory assigns to it."""
+    prefixed = rows.withColumn("prefix", _leading_bits(F.col("key"), F.lit(MAX_DEPTH)))
+    return prefixed.join(F.broadcast(buckets), "prefix").drop("prefix")
+
+
+def build_index(rows: DataFrame, folder: str, bucket_entries: int = BUCKET_ENTRIES) -> tuple[DataFrame, DataFrame]:
+    """Write the index of stored ``fingerprints`` to ``folder``; returns its directory and its entries:
+    ``depth``, ``bucket``, ``key``, ``text_sha256``, ``keep_id`` (the largest ``doc_id``), ``group_size``.
+
+    The copies of a text are first combined into at most COMBINED_ROWS rows, then each bucket goes to the
+    one task that owns it, which chains different texts of the same key."""
+    spark = rows.sparkSession
+    directory(rows.select("key").distinct(), bucket_entries).write.parquet(f"{folder}/directory")
+    buckets = spark.read.parquet(f"{folder}/directory")
+    entry = ["depth", "bucket", "key", "text_sha256"]
+    combined = (
+        in_buckets(rows, buckets)
+        .groupBy(*entry, F.pmod(F.xxhash64("doc_id"), F.lit(COMBINED_ROWS)).alias("part"))
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    entries.write.parquet(f"{folder}/entries")
-    entries = spark.read.parquet(f"{folder}/entries")
-    buckets = F.broadcast(directory(entries, bucket_entries))
     (
-        entries.withColumn("prefix", _leading_bits(F.col("key"), F.lit(MAX_DEPTH)))
-        .join(buckets, "prefix")
-        .select("depth", "bucket", "key", "text_sha256", "keep_id", "group_size", "prefix")
-        .repartitionByRange("prefix", "key")
-        .sortWithinPartitions("prefix", "key")
-        .drop("prefix")
+        combined.repartition("depth", "bucket")
+        .groupBy(*entry)
+        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+        .sortWithinPartitions(*entry)
         .write.parquet(f"{folder}/index")
     )
-    return spark.read.parquet(f"{folder}/index")
+    return buckets, spark.read.parquet(f"{folder}/index")
 
 
 def mark_copies(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
@@ -81,12 +95,13 @@ def mark_copies(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFr
 
     Of equal texts the largest ``doc_id`` stays.  Rows that repeat that id are one document: all of
     them say ``kept``.  Texts whose every ``doc_id`` is NULL have no ``keep_id`` and are kept."""
-    index = build_index(docs, new_run_dir(docs.sparkSession, "exact-dedup"), bucket_entries)
-    keys = docs.select("doc_id", folded(F.col("text")).alias("text")).select(
-        "doc_id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256")
-    )
-    # Both sides are read and shuffled for this join alone, so a hot text's rows can be split.
-    return keys.join(index.select("key", "text_sha256", "keep_id", "group_size"), ["key", "text_sha256"]).select(
+    folder = new_run_dir(docs.sparkSession, "exact-dedup")
+    fingerprints(docs).write.parquet(f"{folder}/fingerprints")
+    rows = docs.sparkSession.read.parquet(f"{folder}/fingerprints")
+    buckets, index = build_index(rows, folder, bucket_entries)
+    # Each row looks its text up in its own bucket.  Both sides are shuffled for this join alone, so a
+    # hot text's rows can be split.
+    return in_buckets(rows, buckets).join(index, ["depth", "bucket", "key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",
     )

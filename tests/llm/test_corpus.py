@@ -156,6 +156,29 @@ def test_directory_splits_overfull_buckets(spark):
     assert {r["bucket"] for r in rows} == set(range(8))
 
 
+def test_copies_are_found_in_split_buckets(spark):
+    rows = [(i, f"text {i % 700}") for i in range(2000)] + [(i, "one hot text") for i in range(2000, 3000)]
+    got = exact_dedup.mark_copies(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), bucket_entries=50).collect()
+    ids = {}
+    for i, text in rows:
+        ids.setdefault(text, []).append(i)
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in got} == {
+        i: (max(ids[text]), len(ids[text]), i == max(ids[text])) for i, text in rows
+    }
+    assert len(got) == len(rows)
+
+
+def test_colliding_texts_are_chained(spark, tmp_path):
+    # Three texts share a hash value; one of them has two copies.
+    rows = spark.createDataFrame(
+        [(1, 7, "a"), (2, 7, "b"), (3, 7, "a"), (4, 7, "c"), (5, -7, "d")], "doc_id BIGINT, key BIGINT, text_sha256 STRING"
+    )
+    buckets, index = exact_dedup.build_index(rows, str(tmp_path), bucket_entries=2)
+    found = {r["text_sha256"]: (r["keep_id"], r["group_size"]) for r in index.collect()}
+    assert found == {"a": (3, 2), "b": (2, 1), "c": (4, 1), "d": (5, 1)}
+    assert exact_dedup.in_buckets(rows, buckets).count() == 5
+
+
 def test_near_copies_equal_brute_force(spark, empty):
     rng = random.Random(11)
     texts = [" ".join(_words(rng, rng.randint(0, 90))) for _ in range(60)]
