@@ -3,8 +3,8 @@
 A raw record lists the fields it carried in ``present_keys``.  It is accepted when all six
 required fields are present (a present field may still be NULL); accepted records are numbered
 1, 2, ... in ``record_id`` order.  Reports that do not show the id run straight on the accepted
-records; reports that show it number only the ``record_id`` column and join the few rows they
-return, so the full-width table is never re-sorted for a top-k.
+records; top-k reports that show it count the records before each of the few rows they return, so
+the table is never sorted for them.
 """
 
 from __future__ import annotations
@@ -113,15 +113,25 @@ def music_ids(accepted: DataFrame) -> DataFrame:
     return number_rows(accepted.select("record_id"), ["record_id"], id_col="id")
 
 
-def _top_with_ids(accepted: DataFrame, rows: DataFrame) -> DataFrame:
-    """Attach music ids to a handful of accepted rows (a top-k result; broadcast by size)."""
-    return music_ids(accepted).join(F.broadcast(rows), "record_id").select(*MUSIC_COLUMNS)
+def _with_ids(accepted: DataFrame, top: DataFrame) -> DataFrame:
+    """Attach music ids to the few rows of a top-k result.
+
+    A track's id is the number of accepted records up to its own, so one pass over ``record_id``
+    counts them for all k rows at once and nothing is sorted."""
+    rows = top.collect()  # k rows
+    if not rows:
+        return top.select(F.col("record_id").alias("id"), *MUSIC_COLUMNS[1:])
+    counts = accepted.agg(*[F.count_if(F.col("record_id") <= row["record_id"]) for row in rows]).first()
+    columns = top.select(*MUSIC_COLUMNS[1:]).schema.fields
+    numbered = [(n, *[row[f.name] for f in columns]) for n, row in zip(counts, rows, strict=True)]
+    schema = T.StructType([T.StructField("id", T.LongType()), *columns])
+    return top.sparkSession.createDataFrame(numbered, schema)
 
 
 def shortest(accepted: DataFrame, k: int = SHORTEST_K) -> DataFrame:
     """The k shortest tracks (NULL duration last, then id)."""
     top = accepted.orderBy(F.col("duration_ms").asc_nulls_last(), "record_id").limit(k)
-    return _top_with_ids(accepted, top).orderBy(F.col("duration_ms").asc_nulls_last(), "id")
+    return _with_ids(accepted, top).orderBy(F.col("duration_ms").asc_nulls_last(), "id")
 
 
 def recent_slowest(accepted: DataFrame, k: int = SLOWEST_K, after: int = SLOWEST_AFTER_YEAR) -> DataFrame:
@@ -131,7 +141,7 @@ def recent_slowest(accepted: DataFrame, k: int = SLOWEST_K, after: int = SLOWEST
         .orderBy(F.col("tempo").asc_nulls_last(), "record_id")
         .limit(k)
     )
-    return _top_with_ids(accepted, top).orderBy(F.col("tempo").asc_nulls_last(), "id")
+    return _with_ids(accepted, top).orderBy(F.col("tempo").asc_nulls_last(), "id")
 
 
 def duration_summary(accepted: DataFrame) -> DataFrame:

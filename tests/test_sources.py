@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import struct
@@ -84,6 +85,15 @@ def test_csv_records_note_the_columns_of_their_file(spark):
     ]
 
 
+def test_csv_headers_of_compressed_marked_and_empty_files(spark, tmp_path):
+    (tmp_path / "a b%20.csv.gz").write_bytes(gzip.compress(b"n;t\n1;one\n"))
+    (tmp_path / "b.csv").write_bytes("\ufefft;n\r\ntwo;2\r\n".encode())  # begins with a byte order mark
+    (tmp_path / "c.csv").write_bytes(b"")
+    (tmp_path / "d[1].csv").write_bytes(b"n;t")
+    rows = read_csv_by_header(spark, str(tmp_path), "n INT, t STRING").collect()
+    assert sorted(map(tuple, rows)) == [(1, "one"), (2, "two")]
+
+
 def test_csv_by_header_fails_on_bad_number(spark):
     folder = _folder(spark, "test-csv-bad")
     _write(folder, "bad.csv", b"title;pages\nA;ten\n")
