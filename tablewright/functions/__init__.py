@@ -7,6 +7,7 @@ from tablewright.functions.parsing import (
     parse_day_month_year,
     parse_decimal_text,
     parse_int_text,
+    parse_year_month_day,
     strip_space,
 )
 from tablewright.functions.numeric import exact_mean, name_key
@@ -20,5 +21,6 @@ __all__ = [
     "parse_day_month_year",
     "parse_decimal_text",
     "parse_int_text",
+    "parse_year_month_day",
     "strip_space",
 ]

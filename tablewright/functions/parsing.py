@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Day.month.year with a 1 or 2 digit day and month and a 4 digit year, nothing else.
 DAY_MONTH_YEAR_PATTERN = r"^[0-9]{1,2}[.][0-9]{1,2}[.][0-9]{4}$"
+# Year-month-day with 4, 2 and 2 digits, nothing else.
+YEAR_MONTH_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # A plain decimal number with an optional sign; no exponent, no thousands separator.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 # An integer with an optional sign.
@@ -47,6 +49,12 @@ def parse_day_month_year(c: Column | str) -> Column:
     )
 
 
+def parse_year_month_day(c: Column | str) -> Column:
+    """Parse ``yyyy-mm-dd`` text to a DATE; NULL when the text is not a real calendar date."""
+    text = _col(c)
+    return F.when(text.rlike(YEAR_MONTH_DAY_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def parse_decimal_text(c: Column | str, precision: int = 38, scale: int = 15) -> Column:
     """Parse a signed decimal number (surrounding white space allowed) or return NULL."""
     text = strip_space(c)

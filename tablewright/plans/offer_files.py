@@ -1,14 +1,16 @@
-"""Offers arriving as files or slices: MessagePack ingest, idempotent slice loads and compaction."""
+"""Offers arriving as files or slices: MessagePack ingest, idempotent slice loads, compaction, and
+another try at quarantined offers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions import parse_day_month_year
+from tablewright.functions import parse_day_month_year, parse_year_month_day
 from tablewright.operators import number_rows
-from tablewright.plans.offers import split_offers
-from tablewright.sources import APPEND, SnapshotStore, read_msgpack_records
+from tablewright.plans.offers import STORED_OFFERS_SQL, raw_offers, split_offers
+from tablewright.session import new_run_dir
+from tablewright.sources import APPEND, REPLACE, SnapshotStore, read_msgpack_records
 from tablewright.tables import DECLARED, OFFERS_SCHEMA
 
 OFFER_KEYS = ["title", "price", "place", "date"]
@@ -66,20 +68,52 @@ def load_offer_slice(spark: SparkSession, root: str, raw_slice: DataFrame) -> No
     if bounds["lo"] is None:
         return
     in_range = (F.col("id") >= bounds["lo"]) & (F.col("id") <= bounds["hi"])
-    known = store.read("books_prices", OFFERS_SCHEMA).where(in_range).select("id")
-    known_q = store.read("offers_quarantine", QUARANTINE_SCHEMA).where(in_range).select("id")
+    known = store.read("books_prices", OFFERS_SCHEMA).where(in_range).select("id").unionByName(
+        store.read("offers_quarantine", QUARANTINE_SCHEMA).where(in_range).select("id")
+    )
     store.commit(
         {
             "books_prices": (APPEND, store.stage("books_prices", stored.join(known, "id", "left_anti"))),
             "offers_quarantine": (
                 APPEND,
-                store.stage("offers_quarantine", quarantined.join(known_q, "id", "left_anti")),
+                store.stage("offers_quarantine", quarantined.join(known, "id", "left_anti")),
             ),
         },
         {"last_slice_max_id": int(bounds["hi"])},
     )
 
 
+def replay_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Store the quarantined offers under ``root`` whose date is a year-month-day one, under their own ids.
+
+    They leave the quarantine in the commit that stores them, so every offer is always in exactly one of
+    the two tables, and a replay that is repeated or stopped midway changes nothing more.  Returns all
+    offers with their status: stored (by a load), replayed (by this or an earlier replay) or quarantined."""
+    store = SnapshotStore(spark, root, DECLARED)
+    waiting = store.read("offers_quarantine", QUARANTINE_SCHEMA).withColumn("date", parse_year_month_day("date_text"))
+    if not waiting.where(F.col("date").isNotNull()).isEmpty():
+        accepted = waiting.where(F.col("date").isNotNull()).select("id", "title", "price", "place", "date")
+        staged = store.stage_all({
+            "books_prices": accepted,
+            "offers_replayed": accepted.select("id"),
+            "offers_quarantine": waiting.where(F.col("date").isNull()).drop("date"),
+        })
+        modes = {"books_prices": APPEND, "offers_replayed": APPEND, "offers_quarantine": REPLACE}
+        store.commit({table: (modes[table], path) for table, path in staged.items()})
+    replayed = store.read("offers_replayed", "id BIGINT").withColumn("status", F.lit("replayed"))
+    stored = store.read("books_prices", OFFERS_SCHEMA).join(replayed, "id", "left").fillna("stored", "status")
+    left = store.read("offers_quarantine", QUARANTINE_SCHEMA).select(
+        "id", "title", "price", "place", F.lit(None).cast("date").alias("date"), F.lit("quarantined").alias("status")
+    )
+    return stored.unionByName(left)
+
+
+def offers_quarantine_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "offers-replay")
+    load_offer_slice(spark, root, raw_offers(spark, base_dir))
+    return replay_quarantine(spark, root)
+
+
 def compact_offer_tables(spark: SparkSession, root: str) -> None:
     """Rewrite the price table and the quarantine under ``root`` into few files and free the old ones.
 
@@ -88,3 +122,14 @@ def compact_offer_tables(spark: SparkSession, root: str) -> None:
     for table in ("books_prices", "offers_quarantine"):
         if store.compact(table):
             store.remove_replaced(table)
+
+
+# The state after the replay from the raw table alone (DuckDB dialect), for the tests.
+OFFERS_QUARANTINE_REPLAY_SQL = f"""
+SELECT o.id, o.title, o.price, o.place, COALESCE(s.date, o.second) AS date,
+       CASE WHEN s.id IS NOT NULL THEN 'stored' WHEN o.second IS NOT NULL THEN 'replayed'
+            ELSE 'quarantined' END AS status
+FROM (SELECT *, CASE WHEN regexp_full_match(date_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                     THEN TRY_CAST(date_text AS DATE) END AS second FROM book_offers) o
+LEFT JOIN ({STORED_OFFERS_SQL}) s ON s.id = o.id
+"""

@@ -8,7 +8,7 @@ share of the offers never multiplies into a huge intermediate result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import exact_mean, parse_day_month_year
@@ -183,6 +183,52 @@ def title_repair(books_df: DataFrame, offers: DataFrame) -> DataFrame:
     return wanted.join(best, "text", "left").select("title", "offers", "best.book_title", "best.edits")
 
 
+def cheapest_place(books_df: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per listed title: the place that sells it cheapest now, how many places sell it, and the highest price.
+
+    Only each place's latest offer of a title (by date, then id) holds; a NULL place is one place.  Equal
+    lowest prices go to the later date, then the higher id.  A title nobody offers has no places and NULLs."""
+    priced = offers.where(F.col("title").isNotNull() & F.col("price").isNotNull())
+    current = priced.groupBy("title", "place").agg(F.max(F.struct("date", "id", "price")).alias("now")).select(
+        "title", F.struct("now.id", "place", "now.price", "now.date").alias("offer")
+    )
+    cheapest_first = F.struct(-F.col("offer.price"), F.col("offer.date"), F.col("offer.id"))
+    per_title = current.groupBy("title").agg(
+        F.count(F.lit(1)).alias("places"),
+        F.max_by("offer", cheapest_first).alias("best"),
+        F.max("offer.price").alias("highest_price"),
+    )
+    listed = books_df.where(F.col("title").isNotNull()).select("title").distinct()
+    return listed.join(per_title, "title", "left").select(
+        "title", F.coalesce("places", F.lit(0).cast("bigint")).alias("places"), F.col("best.id").alias("offer_id"),
+        "best.place", "best.price", "best.date", "highest_price",
+    )
+
+
+def price_index(offers: DataFrame) -> DataFrame:
+    """Monthly price index (100 in the first month) that compares each title only with itself.
+
+    ``change`` is the geometric mean, over the titles offered both in a month and in the nearest earlier
+    month with offers, of the ratio of their mean prices.  A month without such a title keeps the index."""
+    priced = offers.where(F.col("title").isNotNull() & (F.col("price") > 0))
+    monthly = priced.groupBy("title", F.trunc("date", "month").alias("month")).agg(exact_mean("price").alias("mean"))
+    # Windows over all months see one row a month, however many offers there are.
+    in_time = Window.orderBy("month")
+    months = monthly.select("month").distinct().withColumn("earlier", F.lag("month").over(in_time))
+    of_title = Window.partitionBy("title").orderBy("month")
+    steps = monthly.select(
+        "month", F.lag("month").over(of_title).alias("earlier"), F.log(F.col("mean") / F.lag("mean").over(of_title)).alias("step")
+    ).where(F.col("earlier").isNotNull())
+    # Titles last seen in some other month are counted apart and fall out in the join.
+    compared = steps.groupBy("month", "earlier").agg(F.count(F.lit(1)).alias("titles"), F.avg("step").alias("step"))
+    return months.join(compared, ["month", "earlier"], "left").select(
+        "month",
+        F.coalesce("titles", F.lit(0).cast("bigint")).alias("titles"),
+        F.exp("step").alias("change"),
+        (100 * F.exp(F.coalesce(F.sum("step").over(in_time), F.lit(0.0)))).alias("price_index"),
+    )
+
+
 def distinct_titles_approx(raw: DataFrame) -> DataFrame:
     """Per place: exact offer count and a HyperLogLog++ estimate (1% rsd) of distinct titles."""
     return raw.groupBy("place").agg(
@@ -286,6 +332,14 @@ def offers_title_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     return title_repair(books(spark, base_dir), stored_offers(spark, base_dir))
 
 
+def books_cheapest_place(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cheapest_place(books(spark, base_dir), stored_offers(spark, base_dir))
+
+
+def offers_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return price_index(stored_offers(spark, base_dir))
+
+
 def offers_place_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return place_monthly(stored_offers(spark, base_dir))
 
@@ -371,3 +425,29 @@ FROM (SELECT id, title, price, MIN(price) OVER (
       FROM ({STORED_OFFERS_SQL}) WHERE title IS NOT NULL AND price IS NOT NULL)
 WHERE price < previous_low
 """
+BOOKS_CHEAPEST_PLACE_SQL = f"""
+WITH current_offers AS (
+    SELECT * FROM ({STORED_OFFERS_SQL}) WHERE title IS NOT NULL AND price IS NOT NULL
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY title, place ORDER BY date DESC, id DESC) = 1
+), best AS (
+    SELECT *, COUNT(*) OVER (PARTITION BY title) AS places, MAX(price) OVER (PARTITION BY title) AS highest_price
+    FROM current_offers
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY title ORDER BY price, date DESC, id DESC) = 1
+)
+SELECT b.title, COALESCE(places, 0) AS places, id AS offer_id, place, price, date, highest_price
+FROM (SELECT DISTINCT title FROM books WHERE title IS NOT NULL) b LEFT JOIN best ON best.title = b.title
+"""
+OFFERS_PRICE_INDEX_SQL = f"""
+WITH monthly AS (
+    SELECT title, CAST(date_trunc('month', date) AS DATE) AS month, CAST(SUM(price) AS DOUBLE) / COUNT(*) AS mean
+    FROM ({STORED_OFFERS_SQL}) WHERE title IS NOT NULL AND price > 0 GROUP BY ALL
+), months AS (
+    SELECT month, LAG(month) OVER (ORDER BY month) AS earlier FROM (SELECT DISTINCT month FROM monthly)
+), changes AS (
+    SELECT m.month, COUNT(old.title) AS titles, EXP(AVG(LN(new.mean / old.mean))) AS change
+    FROM months m JOIN monthly new ON new.month = m.month
+    LEFT JOIN monthly old ON old.month = m.earlier AND old.title = new.title
+    GROUP BY m.month
+)
+SELECT month, titles, change, 100 * PRODUCT(COALESCE(change, 1)) OVER (ORDER BY month) AS price_index FROM changes
+"""

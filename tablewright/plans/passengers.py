@@ -19,8 +19,8 @@ from tablewright.operators import (
     unique_by_key,
 )
 from tablewright.session import new_run_dir
-from tablewright.sources import REPLACE, SnapshotStore, export_all, json_array_lines
-from tablewright.tables import DECLARED, PASSENGER_COLUMNS, TEST_PASSENGER_COLUMNS, read_table
+from tablewright.sources import REPLACE, STORED, SnapshotStore, append_new_keys, export_all, json_array_lines
+from tablewright.tables import DECLARED, PASSENGER_COLUMNS, PASSENGERS_SCHEMA, TEST_PASSENGER_COLUMNS, read_table
 
 # Declared text lengths in characters.
 TEXT_LIMITS = {"name": 255, "sex": 10, "ticket": 20, "cabin": 20, "embarked": 1}
@@ -212,6 +212,18 @@ def load_and_report(
     return stored
 
 
+def load_delivery(store: SnapshotStore, rows: DataFrame, delivery: str) -> None:
+    """Add a delivered passenger list to the stored training table, refusing ids that it already holds."""
+    append_new_keys(store, "train", rows.select(*PASSENGER_COLUMNS), "passenger_id", delivery)
+
+
+def delivered(store: SnapshotStore) -> DataFrame:
+    """Every distinct passenger row delivered so far, with its outcome."""
+    return store.read("train", PASSENGERS_SCHEMA).withColumn("outcome", F.lit(STORED)).unionByName(
+        store.read("train_refused", f"{PASSENGERS_SCHEMA}, outcome STRING")
+    )
+
+
 # -- queries over a base folder -------------------------------------------------------------
 
 

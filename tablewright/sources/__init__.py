@@ -17,17 +17,21 @@ from tablewright.sources.exports import (
     read_lines,
 )
 from tablewright.sources.json_arrays import read_json_array_records, read_json_array_table
+from tablewright.sources.keyed_loads import STORED, append_new_keys, folders_with_keys
 from tablewright.sources.msgpack import read_msgpack_records, unpack
 from tablewright.sources.snapshots import APPEND, REPLACE, SnapshotStore
 
 __all__ = [
     "APPEND",
     "REPLACE",
+    "STORED",
     "SnapshotStore",
+    "append_new_keys",
     "checked_cast",
     "export_all",
     "export_csv",
     "export_lines",
+    "folders_with_keys",
     "json_array_lines",
     "json_object_lines",
     "read_csv_by_header",

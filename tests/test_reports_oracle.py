@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablewright.plans import books, music, offers, passengers, products
+from tablewright.plans import books, music, offer_files, offers, passengers, products
 from tests.conftest import assert_same, data_dir, duck
 
 # Queries that write and read back files are covered once, at one scale, to keep the run short.
@@ -16,7 +16,7 @@ SLOW = {
 
 
 def _cases():
-    for module in (books, offers, music, products, passengers):
+    for module in (books, offers, offer_files, music, products, passengers):
         for attr in dir(module):
             if not attr.endswith("_SQL") or attr.startswith("_"):
                 continue
