@@ -38,7 +38,7 @@ def connected_components(
     labels = entities.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     rows = max(edges.count(), labels.count())
     # What a join looks up: broadcast, or stored so that its shuffle serves this join alone.
-    looked_up: Callable[[DataFrame], DataFrame] = F.broadcast if rows <= broadcast_rows else DataFrame.checkpoint
+    looked_up: Callable[[DataFrame], DataFrame] = F.broadcast if rows <= broadcast_rows else lambda df: df.checkpoint()
     tasks = 4 + rows // ROWS_PER_TASK
     edges = edges.coalesce(tasks)
     while True:

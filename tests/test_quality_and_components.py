@@ -82,3 +82,14 @@ def test_long_chain_converges(spark):
         spark.createDataFrame(links, "node long, value string"),
     )
     assert {r["component"] for r in got.collect()} == {1}
+
+
+def test_graphs_too_large_to_broadcast_get_the_same_labels(spark):
+    nodes = list(range(1, 41))
+    links = [(n, f"v{n % 7}") for n in nodes if n % 3] + [(n, f"w{n // 9}") for n in nodes if n % 2]
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node long"),
+        spark.createDataFrame(links, "node long, value string"),
+        broadcast_rows=0,
+    )
+    assert {r["node"]: r["component"] for r in got.collect()} == _union_find(nodes, links)
