@@ -66,11 +66,16 @@ def _possible_segments(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(lengths, keys)))
 
 
+def _named(texts: DataFrame, col: str) -> DataFrame:
+    return texts.select(F.xxhash64(col).alias(f"_{col}"), col)
+
+
 def _keyed(texts: DataFrame, col: str, segments: Column) -> DataFrame:
     none = F.array().cast("array<bigint>")
     size = F.char_length(col)
     short = F.when(size <= LONG + MOST_EDITS, _remainders(F.col(col))).otherwise(none)
-    return texts.select(col, F.explode(F.concat(short, F.when(size >= LONG, segments).otherwise(none))).alias("key"))
+    keys = F.concat(short, F.when(size >= LONG, segments).otherwise(none))
+    return texts.select(F.xxhash64(col).alias(f"_{col}"), F.explode(keys).alias("key"))
 
 
 def near_pairs(texts: DataFrame, listed: DataFrame) -> DataFrame:
@@ -81,6 +86,8 @@ def near_pairs(texts: DataFrame, listed: DataFrame) -> DataFrame:
     (a,), (b,) = texts.columns, listed.columns
     one = _keyed(texts, a, _possible_segments(F.col(a)))
     other = _keyed(listed, b, _own_segments(F.col(b)))
-    met = one.join(other, "key").select(a, b).distinct()
-    edits = F.levenshtein(a, b, MOST_EDITS)
-    return met.withColumn("edits", edits).where("edits >= 0")
+    # A text has hundreds of keys, which size estimates do not foresee: such a table is never broadcast,
+    # and its rows carry hashes of the texts.
+    met = one.join(other.hint("merge"), "key").select(f"_{a}", f"_{b}").distinct()
+    pairs = met.join(_named(texts, a), f"_{a}").join(_named(listed, b), f"_{b}").select(a, b)
+    return pairs.withColumn("edits", F.levenshtein(a, b, MOST_EDITS)).where("edits >= 0")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import exact_mean, parse_day_month_year
 from tablewright.operators import max_of_preceding, near_pairs, number_rows, previous_row
 from tablewright.plans.books import books
-from tablewright.session import new_run_dir
+from tablewright.session import ensure_checkpoint_dir, new_run_dir
 from tablewright.sources import REPLACE, SnapshotStore, export_csv
 from tablewright.tables import DECLARED, read_table
 
@@ -178,9 +178,16 @@ def title_repair(books_df: DataFrame, offers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("offers"), same.alias("text")
     ).join(listed, "title", "left_anti")
     spelled = listed.groupBy("book_text").agg(F.min("title").alias("book_title"))
-    near = near_pairs(wanted.select("text").distinct(), spelled.select("book_text"))
+    ensure_checkpoint_dir(offers.sparkSession)
+    # No title is nearer than one that differs in case or outer spaces alone; only the others need a search.
+    same_text = spelled.select(F.col("book_text").alias("text"), F.col("book_title").alias("same_title"))
+    wanted = wanted.join(same_text, "text", "left").checkpoint()
+    near = near_pairs(wanted.where("same_title IS NULL").select("text").distinct(), spelled.select("book_text"))
     best = near.join(spelled, "book_text").groupBy("text").agg(F.min(F.struct("edits", "book_title")).alias("best"))
-    return wanted.join(best, "text", "left").select("title", "offers", "best.book_title", "best.edits")
+    return wanted.join(best, "text", "left").select(
+        "title", "offers", F.coalesce("same_title", "best.book_title").alias("book_title"),
+        F.when(F.col("same_title").isNotNull(), 0).otherwise(F.col("best.edits")).alias("edits"),
+    )
 
 
 def cheapest_place(books_df: DataFrame, offers: DataFrame) -> DataFrame:

@@ -48,6 +48,11 @@ def test_near_pairs_equal_brute_force(spark, texts):
     assert {tuple(r) for r in got.collect()} == want and len(want) > 50
 
 
+def test_the_many_keys_of_titles_are_never_broadcast(spark, capsys):
+    near_pairs(spark.createDataFrame([("ab",)], "a STRING"), spark.createDataFrame([("abc",)], "b STRING")).explain()
+    assert "SortMergeJoin [key" in capsys.readouterr().out
+
+
 def test_titles_are_repaired(spark, texts):
     listed, asked = texts
     listed, asked = [t.capitalize() for t in listed] + ["Same", "SAME", None], [*asked, " same ", "Same", None]
