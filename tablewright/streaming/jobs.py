@@ -2,11 +2,9 @@
 
 * ``ingest_tracks_stream`` numbers accepted records 1, 2, ... across micro-batches: each batch
   starts after the count committed by the batches before it.
-* ``apply_feed_stream`` keeps running per-product effects in Spark's state store (a streaming
-  aggregate in update mode); each batch appends only the products it changed, the current
-  effect of a product is its row from the latest batch, and every few batches the table is
-  compacted to one row per product.  Unmatched and bad changes go to file
-  sinks as side outputs.
+* ``apply_feed_stream`` appends what each batch does to its products, and every few batches sums
+  the table to one row per product.  Unmatched and bad changes are side outputs, committed with
+  the batch that held them.
 * ``daily_offer_figures_stream`` aggregates offers per (date, place) without a watermark, so an
   offer arriving long after its date still counts in its own day; the state holds one row per
   (date, place), which grows with the calendar, not with the data.
@@ -30,6 +28,7 @@ from tablewright.operators.feed import (
     apply_effects,
     classify,
     name_index,
+    net_effects,
 )
 from tablewright.plans.music import split_tracks
 from tablewright.plans.offers import split_offers
@@ -39,7 +38,10 @@ from tablewright.tables import MUSIC_COLUMNS
 
 EFFECTS_SCHEMA = (
     "product_id BIGINT, price_delta DECIMAL(38,15), quantity_delta BIGINT, "
-    "last_available BOOLEAN, available_seq BIGINT, changes BIGINT, _batch BIGINT"
+    "last_available BOOLEAN, available_seq BIGINT, changes BIGINT"
+)
+SIDE_SCHEMA = (
+    "seq BIGINT, name STRING, product_id BIGINT, method STRING, param STRING, outcome STRING, reason STRING"
 )
 DAILY_SCHEMA = (
     "date DATE, place STRING, offers BIGINT, priced BIGINT, _sum DECIMAL(28,2), "
@@ -139,54 +141,45 @@ def apply_feed_stream(
     Returns the current ``products`` state and the ``unmatched`` and ``bad`` side outputs."""
     ensure_checkpoint_dir(spark)
     store = SnapshotStore(spark, root)
-    changes = _stream(spark, source, schema, files_per_batch)
-    kinds = classify(
-        changes.withColumn("name_key", name_key("name")).join(name_index(products), "name_key", "left")
-    )
-    available_seq = F.when(F.col("method") == "available", F.col("seq"))
-    effects = (
-        kinds.where(F.col("outcome") == APPLIED)
-        .groupBy("product_id")
-        .agg(
-            F.sum("price_amount").alias("price_delta"),
-            F.sum("quantity_amount").alias("quantity_delta"),
-            F.max_by("available_value", available_seq).alias("last_available"),
-            F.max(available_seq).alias("available_seq"),
-            F.count(F.lit(1)).alias("changes"),
-        )
-    )
+    # Stored once, or every micro-batch would index the whole catalogue again.
+    index = spark.read.schema(name_index(products).schema).parquet(store.stage("name_index", name_index(products)))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         if store.progress("batch_id").get("batch_id", -1) >= batch_id:
             return
-        rows = batch.select(
-            "product_id",
-            F.coalesce("price_delta", F.lit(0)).cast("decimal(38,15)").alias("price_delta"),
-            F.coalesce("quantity_delta", F.lit(0)).cast("bigint").alias("quantity_delta"),
-            "last_available",
-            "available_seq",
-            "changes",
-            F.lit(batch_id).cast("bigint").alias("_batch"),
+        kinds = classify(batch.withColumn("name_key", name_key("name")).join(index, "name_key", "left"))
+        effects, mode = net_effects(kinds), APPEND
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            effects, mode = _summed(store.read("effects", EFFECTS_SCHEMA).unionByName(effects)), REPLACE
+        side = kinds.where(F.col("outcome").isin(UNMATCHED, BAD)).select(
+            "seq", "name", "product_id", "method", "param", "outcome", "reason"
+        )
+        staged = store.stage_all({"effects": effects, "side_outputs": side})
+        store.commit(
+            {"effects": (mode, staged["effects"]), "side_outputs": (APPEND, staged["side_outputs"])},
+            {"batch_id": batch_id},
         )
-        _upsert(store, "effects", EFFECTS_SCHEMA, ["product_id"], rows, batch_id, compact_every)
 
-    _run(effects.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoint_effects")
-    side = kinds.where(F.col("outcome").isin(UNMATCHED, BAD)).select(
-        "seq", "name", "product_id", "method", "param", "outcome", "reason"
-    )
-    _run(side.writeStream.format("parquet").option("path", f"{root}/side_outputs"), f"{root}/_checkpoint_side")
-    current = _latest(store.read("effects", EFFECTS_SCHEMA), ["product_id"]).drop("_batch")
-    side_rows = spark.read.schema(
-        "seq BIGINT, name STRING, product_id BIGINT, method STRING, param STRING, "
-        "outcome STRING, reason STRING"
-    ).parquet(f"{root}/side_outputs")
+    _run(_stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(handle), f"{root}/_checkpoint")
+    side_rows = store.read("side_outputs", SIDE_SCHEMA)
     return {
-        "products": apply_effects(products, current),
+        "products": apply_effects(products, _summed(store.read("effects", EFFECTS_SCHEMA))),
         "unmatched": side_rows.where(F.col("outcome") == UNMATCHED).select("seq", "name", "method", "param"),
         "bad": side_rows.where(F.col("outcome") == BAD).select("seq", "product_id", "method", "param", "reason"),
     }
 
 
+def _summed(effects: DataFrame) -> DataFrame:
+    """The effects of several batches as one row per product."""
+    return effects.groupBy("product_id").agg(
+        F.sum("price_delta").cast("decimal(38,15)").alias("price_delta"),
+        F.sum("quantity_delta").alias("quantity_delta"),
+        F.max_by("last_available", "available_seq").alias("last_available"),
+        F.max("available_seq").alias("available_seq"),
+        F.sum("changes").alias("changes"),
+    )
+
+
 # -- offers ---------------------------------------------------------------------------------
 
 

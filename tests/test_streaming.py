@@ -11,6 +11,7 @@ from tablewright.operators.feed import apply_effects, classified_changes, net_ef
 from tablewright.plans.music import split_tracks, with_music_ids
 from tablewright.plans.offers import daily_figures, split_offers
 from tablewright.session import new_run_dir
+from tablewright.sources import SnapshotStore
 from tablewright.streaming import apply_feed_stream, daily_offer_figures_stream, ingest_tracks_stream
 from tablewright.tables import MUSIC_COLUMNS, PRODUCTS_SCHEMA
 
@@ -68,6 +69,16 @@ def test_feed_stream_equals_batch_state(spark):
     assert again["unmatched"].count() == classified_changes(feed, products).where("outcome = 'unmatched'").count()
 
 
+def test_a_batch_of_changes_is_committed_with_its_side_outputs(spark):
+    products = spark.createDataFrame([(1, "Lamp", Decimal("10"), 5, "C", True, 1)], PRODUCTS_SCHEMA)
+    source, root = new_run_dir(spark, "s-src"), new_run_dir(spark, "s-out")
+    schema = "seq long, name string, method string, param string"
+    _slices(spark, [(s, "lamp" if s % 2 else "Chair", "price_abs", "1") for s in range(1, 9)], schema, [(0, 4), (4, 8)], source)
+    apply_feed_stream(spark, products, f"{source}/s*/*.parquet", schema, root)
+    tables = [(version, table) for version, table, *_ in SnapshotStore(spark, root).records()]
+    assert tables == [(v, t) for v in (1, 2) for t in ("effects", "side_outputs")]
+
+
 def test_daily_figures_count_late_offers(spark):
     rows = [(i, f"t{i % 3}", Decimal(f"{i}.25") if i % 4 else None, ["web", None][i % 2],
              f"{1 + i % 5}.1.2020" if i < 40 else f"{1 + i % 3}.1.2020") for i in range(1, 60)]
