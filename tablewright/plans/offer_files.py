@@ -71,15 +71,12 @@ def load_offer_slice(spark: SparkSession, root: str, raw_slice: DataFrame) -> No
     known = store.read("books_prices", OFFERS_SCHEMA).where(in_range).select("id").unionByName(
         store.read("offers_quarantine", QUARANTINE_SCHEMA).where(in_range).select("id")
     )
+    staged = store.stage_all({
+        "books_prices": stored.join(known, "id", "left_anti"),
+        "offers_quarantine": quarantined.join(known, "id", "left_anti"),
+    })
     store.commit(
-        {
-            "books_prices": (APPEND, store.stage("books_prices", stored.join(known, "id", "left_anti"))),
-            "offers_quarantine": (
-                APPEND,
-                store.stage("offers_quarantine", quarantined.join(known, "id", "left_anti")),
-            ),
-        },
-        {"last_slice_max_id": int(bounds["hi"])},
+        {table: (APPEND, path) for table, path in staged.items()}, {"last_slice_max_id": int(bounds["hi"])}
     )
 
 
