@@ -192,15 +192,14 @@ def rotate_targets(classified: DataFrame, products: DataFrame) -> DataFrame:
     per_name = placed.groupBy("name_key").agg(
         F.min("_p").alias("_p0"), F.count(F.lit(1)).alias("_members")
     )
-    slots = placed.join(per_name, "name_key").select(
-        "name_key", (F.col("_p") - F.col("_p0")).alias("_slot"), F.col("id").alias("rotated_id")
-    )
-    turns = numbered.join(starts, "name_key").join(per_name.select("name_key", "_members"), "name_key")
-    turns = turns.withColumn("_slot", F.pmod(F.col("_g") - F.col("_g0"), F.col("_members")))
+    # A turn's product is looked up by its number, which no name shares: one join sees a hot name, not three.
+    names = starts.join(per_name, "name_key")
+    turn = F.col("_p0") + F.pmod(F.col("_g") - F.col("_g0"), F.col("_members"))
+    turns = numbered.join(names, "name_key").withColumn("_p", turn)
     return (
-        turns.join(slots, ["name_key", "_slot"])
+        turns.join(placed.select("_p", F.col("id").alias("rotated_id")), "_p")
         .withColumn("product_id", F.col("rotated_id"))
-        .drop("_g", "_g0", "_members", "_slot", "rotated_id")
+        .drop("_g", "_g0", "_p", "_p0", "_members", "rotated_id")
     )
 
 
