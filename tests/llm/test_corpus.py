@@ -8,6 +8,7 @@ import time
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablewright.llm import (
@@ -179,6 +180,22 @@ def test_colliding_texts_are_chained(spark, tmp_path):
     assert exact_dedup.in_buckets(rows, buckets).count() == 5
 
 
+def test_signatures_of_the_same_sets_become_one():
+    # Signatures 1 and 4 have the same sets, 2 and 9 run over the end of a batch, 3 has one set twice.
+    batches = [
+        [(1, 10), (1, 20), (2, 30)], [(2, 30), (2, 40), (3, 10), (3, 10), (4, 20), (4, 10), (4, 10), (9, 50)],
+        [], [(9, 60)], [(9, 70)],
+    ]
+    found = near_duplicates._shared(
+        pa.RecordBatch.from_arrays([pa.array([r[i] for r in b], pa.int64()) for i in (0, 1)], ["signature", "node"])
+        for b in [[(0, 5)], *batches]
+    )
+    sets = {}
+    for row in pa.Table.from_batches(found).to_pylist():
+        sets.setdefault(row["signature"], set()).add(row["node"])
+    assert sorted(map(sorted, sets.values())) == [[10, 20], [30, 40], [50, 60, 70]]
+
+
 def test_near_copies_equal_brute_force(spark, empty):
     rng = random.Random(11)
     texts = [" ".join(_words(rng, rng.randint(0, 90))) for _ in range(60)]
