@@ -3,7 +3,8 @@
 Rows at the same place are searched for once, whatever their number.  Places lie in a grid whose lines
 are quantiles of each column, so cells hold about equally many.  A place is first compared with its own
 and the adjoining cells; while a closer row could lie beyond them, twice as many cells in each direction
-are searched, for these places alone.
+are searched, for these places alone.  Cells travel in blocks twice as wide as the search reaches, so a
+place meets two blocks along each column instead of every single cell.
 """
 
 from __future__ import annotations
@@ -60,21 +61,26 @@ def nearest_rows(df: DataFrame, id_col: str, axes: Sequence[str], k: int) -> Dat
     cell = lambda a: F.size(F.filter(_numbers(lines[a]), lambda line: line <= F.col(a))).alias(f"cell_{a}")
     cells = [f"cell_{a}" for a in axes]
     placed = stored(places.select("*", *[cell(a) for a in axes]), "placed")
-    held = placed.select(*cells, *[F.col(a).alias(f"other_{a}") for a in axes], F.explode("ids").alias("neighbour_id"))
+    other = [F.col(c).alias(f"other_{c}") for c in (*axes, *cells)]
+    held = placed.select(*other, F.explode("ids").alias("neighbour_id"))
+    blocks = [f"block_{a}" for a in axes]
 
     # A numbered repartition is kept as asked: adaptive execution would see few bytes here and leave all
     # comparisons to one task.
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     asking, reach, found = placed.select("place", *axes, *cells), 1, []
     while True:
-        around = asking
+        clear = F.least(*[_clearance(a, lines[a], reach, spread[a]) for a in axes], F.lit(float("inf")))
+        around, in_blocks, near = asking.withColumn("clear", clear), held, F.lit(True)
+        block_of = lambda cell, cells_wide=2 * reach: F.floor(cell / cells_wide)
         for a in axes:
             low, high = F.greatest(F.col(f"cell_{a}") - reach, F.lit(0)), F.least(F.col(f"cell_{a}") + reach, F.lit(len(lines[a])))
-            around = around.withColumn(f"near_{a}", F.explode(F.sequence(low, high)))
-        clear = F.least(*[_clearance(a, lines[a], reach, spread[a]) for a in axes], F.lit(float("inf")))
-        around = around.select("place", *axes, clear.alias("clear"), *[F.col(f"near_{a}").alias(f"cell_{a}") for a in axes])
+            around = around.withColumn(f"block_{a}", F.explode(F.sequence(block_of(low), block_of(high))))
+            in_blocks = in_blocks.withColumn(f"block_{a}", block_of(F.col(f"other_cell_{a}")))
+            near &= F.abs(F.col(f"cell_{a}") - F.col(f"other_cell_{a}")) <= reach
         distance = F.sqrt(sum(((F.col(a) - F.col(f"other_{a}")) / spread[a]) ** 2 for a in axes))
-        met = around.repartition(width, *cells).join(held, cells).select("place", "clear", "neighbour_id", distance.alias("distance"))
+        met = around.repartition(width, *blocks).join(in_blocks, blocks).where(near)
+        met = met.select("place", "clear", "neighbour_id", distance.alias("distance"))
         order = Window.partitionBy("place").orderBy("distance", "neighbour_id")
         best = met.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k + 1)
         lists = best.groupBy("place").agg(

@@ -205,7 +205,7 @@ def cross_source_duplicates(accepted: DataFrame) -> DataFrame:
 
 def similar_tracks(accepted: DataFrame, k: int = SIMILAR_K) -> DataFrame:
     """For each track of known tempo, energy and loudness the ``k`` others that sound most like it."""
-    return nearest_rows(with_music_ids(accepted), "id", SOUND, k)
+    return nearest_rows(number_rows(accepted.select("record_id", *SOUND), ["record_id"], id_col="id"), "id", SOUND, k)
 
 
 def merged_tracks(accepted: DataFrame) -> DataFrame:

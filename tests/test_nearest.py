@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tablewright.operators import nearest_rows
+from tablewright.plans import music
 from tablewright.plans.music import SOUND, _accepted, similar_tracks, with_music_ids
 from tests.conftest import data_dir
 
@@ -53,3 +54,10 @@ def test_similar_tracks(spark):
     accepted = _accepted(spark, data_dir("odd"))
     known = with_music_ids(accepted).select("id", *SOUND).dropna().collect()
     check(similar_tracks(accepted).collect(), [r["id"] for r in known], [[float(r[c]) for c in SOUND] for r in known], 5)
+
+
+def test_similar_tracks_carry_no_text(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(music, "nearest_rows", lambda df, *_: seen.extend(df.columns))
+    similar_tracks(_accepted(spark, data_dir("odd")))
+    assert set(seen) == {"record_id", "id", *SOUND}
