@@ -15,6 +15,7 @@ from tablewright.llm import (
     byte_pairs,
     exact_dedup,
     html_text,
+    kept,
     language_id,
     near_duplicates,
     packing,
@@ -77,6 +78,15 @@ def test_encoders_forget_words_beyond_their_memory(monkeypatch):
     assert encoder.words.held < 20_000 + 600 * (10 + tokens.ENTRY_BYTES + 20)
 
 
+def test_tasks_that_keep_nothing_leave_no_memory_behind(monkeypatch):
+    given_back = []
+    monkeypatch.setattr(kept, "give_back", lambda: given_back.append(len(kept._kept)))
+    kept.keep("words", lambda: ["word"])
+    task = kept.keeps_nothing(lambda batches: (2 * b for b in batches))
+    assert list(task(iter([1, 2]))) == [2, 4]
+    assert given_back[-2:] == [0, 0]  # before the first batch and after the last
+
+
 def test_byte_pairs_equal_the_public_encoder(spark, odd):
     import tiktoken
 
