@@ -105,13 +105,10 @@ def ingest_tracks_stream(
         accepted, rejected = split_tracks(batch)
         before = int(meta.get("accepted", 0))
         numbered = number_rows(accepted, ["record_id"], id_col="id", start=before + 1)
-        table_path = store.stage("music_data", numbered.select(*MUSIC_COLUMNS))
-        added = spark.read.parquet(table_path).count()
+        staged = store.stage_all({"music_data": numbered.select(*MUSIC_COLUMNS), "music_rejects": rejected})
+        added = spark.read.parquet(staged["music_data"]).count()
         store.commit(
-            {
-                "music_data": (APPEND, table_path),
-                "music_rejects": (APPEND, store.stage("music_rejects", rejected)),
-            },
+            {table: (APPEND, path) for table, path in staged.items()},
             {"batch_id": batch_id, "accepted": before + added},
         )
 
