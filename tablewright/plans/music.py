@@ -227,13 +227,8 @@ def load_and_report(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame
     """Store the music table and the rejects under ``root``; publish the four reports."""
     store = SnapshotStore(spark, root, STORED_TABLES)
     accepted, rejected = split_tracks(raw)
-    table = with_music_ids(accepted)
-    store.commit(
-        {
-            "music_data": (REPLACE, store.stage("music_data", table)),
-            "music_rejects": (REPLACE, store.stage("music_rejects", rejected)),
-        }
-    )
+    staged = store.stage_all({"music_data": with_music_ids(accepted), "music_rejects": rejected})
+    store.commit({name: (REPLACE, path) for name, path in staged.items()})
     stored = store.read("music_data")
     kept = stored.select(*MUSIC_COLUMNS)
     slowest = (

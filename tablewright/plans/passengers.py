@@ -204,7 +204,7 @@ def load_and_report(
         "baseline_orphans": baseline_orphans(predictions, test).where(F.col("problem") == "orphan"),
         "overlong_text": overlong_passenger_text(train_raw, test),
     }
-    store.commit({name: (REPLACE, store.stage(name, df)) for name, df in staged.items()})
+    store.commit({name: (REPLACE, path) for name, path in store.stage_all(staged).items()})
     stored, stored_test = store.read("train"), store.read("test")
     exports = {name: json_array_lines(report(stored)) for name, report in REPORTS.items()}
     exports["passengers_first_class_by_age"] = json_array_lines(first_class_by_age(stored_test))
