@@ -8,7 +8,8 @@ and each label also jumps to its own label's label, so a long chain of links nee
 log(length) rounds rather than length; rounds repeat until no label changes and each is
 checkpointed to the shared folder to cut the lineage.  Labels of a graph of bounded size are
 broadcast; in a larger one each side of a join has a shuffle of its own, so that adaptive
-execution can split a value with very many edges.
+execution can split a value with very many edges.  Those joins are sorted ones by name: Spark guesses
+the size of labels from compressed files and would broadcast millions of them.
 """
 
 from __future__ import annotations
@@ -37,12 +38,13 @@ def connected_components(
     edges = edges.checkpoint(eager=True)
     labels = entities.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     rows = max(edges.count(), labels.count())
+    small = rows <= broadcast_rows
     # What a join looks up: broadcast, or stored so that its shuffle serves this join alone.
-    looked_up: Callable[[DataFrame], DataFrame] = F.broadcast if rows <= broadcast_rows else lambda df: df.checkpoint()
+    looked_up: Callable[[DataFrame], DataFrame] = F.broadcast if small else lambda df: df.checkpoint().hint("merge")
     tasks = 4 + rows // ROWS_PER_TASK
     edges = edges.coalesce(tasks)
     while True:
-        known = F.broadcast(labels) if rows <= broadcast_rows else labels
+        known = F.broadcast(labels) if small else labels.hint("merge")
         per_value = edges.join(known, "node").groupBy("value").agg(F.min("label").alias("value_label"))
         offered = edges.join(looked_up(per_value), "value").groupBy("node").agg(
             F.min("value_label").alias("offered")

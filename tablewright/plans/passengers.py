@@ -159,15 +159,16 @@ def travelling_parties(train: DataFrame, test: DataFrame) -> DataFrame:
     )
     labels = connected_components(entities, links)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "component").select(
+    return labels.join(sizes.hint("merge"), "component").select(
         F.col("node").alias("passenger_id"), F.col("component").alias("group_id"), "group_size"
     )
 
 
 def survival_by_party_size(train: DataFrame, parties: DataFrame) -> DataFrame:
+    """Passengers, survivors and survival rate per party size; neither list is ever broadcast."""
     return (
         train.select("passenger_id", "survived")
-        .join(parties, "passenger_id")
+        .join(parties.hint("merge"), "passenger_id")
         .groupBy("group_size")
         .agg(
             F.count(F.lit(1)).alias("passengers"),

@@ -11,6 +11,7 @@ from tablewright.operators import (
     overlong_text,
     unique_by_key,
 )
+from tablewright.plans.passengers import survival_by_party_size
 
 
 def test_unique_by_key_quarantines_clashes(spark):
@@ -93,3 +94,18 @@ def test_graphs_too_large_to_broadcast_get_the_same_labels(spark):
         broadcast_rows=0,
     )
     assert {r["node"]: r["component"] for r in got.collect()} == _union_find(nodes, links)
+
+
+def test_large_graphs_and_party_sizes_broadcast_nothing(spark):
+    nodes = list(range(1, 41))
+    people = spark.createDataFrame([(n, n % 2) for n in nodes], "passenger_id long, survived int")
+    links = spark.createDataFrame([(n, f"v{n // 4}") for n in nodes], "node long, value string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast is an error
+    try:
+        parties = connected_components(people.select(people.passenger_id.alias("node")), links, broadcast_rows=0)
+        sizes = parties.groupBy("component").count().withColumnRenamed("count", "group_size")
+        parties = parties.join(sizes.hint("merge"), "component").withColumnRenamed("node", "passenger_id")
+        got = {tuple(r) for r in survival_by_party_size(people, parties).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert got == {(1, 1, 0, 0.0), (3, 3, 2, 2 / 3), (4, 36, 18, 0.5)}
