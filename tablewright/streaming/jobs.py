@@ -5,17 +5,15 @@
 * ``apply_feed_stream`` appends what each batch does to its products, and every few batches sums
   the table to one row per product.  Unmatched and bad changes are side outputs, committed with
   the batch that held them.
-* ``daily_offer_figures_stream`` aggregates offers per (date, place) without a watermark, so an
-  offer arriving long after its date still counts in its own day; the state holds one row per
-  (date, place), which grows with the calendar, not with the data.
+* ``daily_offer_figures_stream`` appends each batch's figures per (date, place), and every few batches
+  merges the table to one row for each.  An offer arriving long after its date still counts in its
+  own day.  No streaming state is kept, whose tasks would report to Spark's driver in every batch.
 * ``new_lows_stream`` reports offers cheaper than all before them of their title.  It keeps the lowest
   price per title and commits it together with the offers a batch reports.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +43,7 @@ SIDE_SCHEMA = (
 )
 DAILY_SCHEMA = (
     "date DATE, place STRING, offers BIGINT, priced BIGINT, _sum DECIMAL(28,2), "
-    "min_price DECIMAL(18,2), max_price DECIMAL(18,2), _batch BIGINT"
+    "min_price DECIMAL(18,2), max_price DECIMAL(18,2)"
 )
 
 LOWS_SCHEMA = "title STRING, low DECIMAL(18,2)"
@@ -65,27 +63,6 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _upsert(
-    store: SnapshotStore, table: str, schema: str, keys: Sequence[str], rows: DataFrame,
-    batch_id: int, compact_every: int,
-) -> None:
-    """Append a batch's updated keys; every ``compact_every`` batches, replace the table by its
-    latest row per key instead, so reading the current values never scans the whole history."""
-    if compact_every and batch_id and batch_id % compact_every == 0:
-        merged = _latest(store.read(table, schema).unionByName(rows), keys)
-        current = merged.select(*[c.split(" ")[0] for c in schema.split(", ")])
-        store.commit({table: (REPLACE, store.stage(table, current))}, {"batch_id": batch_id})
-    else:
-        store.commit({table: (APPEND, store.stage(table, rows))}, {"batch_id": batch_id})
-
-
-def _latest(df: DataFrame, keys: Sequence[str], order_col: str = "_batch") -> DataFrame:
-    """The row with the highest ``order_col`` per key (one grouped aggregate)."""
-    others = [c for c in df.columns if c not in (*keys, order_col)]
-    best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, f"_best.{order_col}", *[f"_best.{c}" for c in others])
-
-
 # -- tracks ---------------------------------------------------------------------------------
 
 
@@ -189,29 +166,24 @@ def daily_offer_figures_stream(
     Offers with a missing or invalid date are left out; late offers count in their own date."""
     ensure_checkpoint_dir(spark)
     store = SnapshotStore(spark, root)
-    offers = _stream(spark, source, schema, files_per_batch).withColumn(
-        "date", parse_day_month_year("date_text")
-    )
-    figures = (
-        offers.where(F.col("date").isNotNull())
-        .groupBy("date", "place")
-        .agg(
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if store.progress("batch_id").get("batch_id", -1) >= batch_id:
+            return
+        offers = batch.withColumn("date", parse_day_month_year("date_text")).where(F.col("date").isNotNull())
+        figures, mode = offers.groupBy("date", "place").agg(
             F.count(F.lit(1)).alias("offers"),
             F.count("price").alias("priced"),
-            F.sum("price").alias("_sum"),
+            F.sum("price").cast("decimal(28,2)").alias("_sum"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
-        )
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if store.progress("batch_id").get("batch_id", -1) >= batch_id:
-            return
-        rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        _upsert(store, "daily", DAILY_SCHEMA, ["date", "place"], rows, batch_id, compact_every)
+        ), APPEND
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            figures, mode = _merged(store.read("daily", DAILY_SCHEMA).unionByName(figures)), REPLACE
+        store.commit({"daily": (mode, store.stage("daily", figures))}, {"batch_id": batch_id})
 
-    _run(figures.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_checkpoint")
-    current = _latest(store.read("daily", DAILY_SCHEMA), ["date", "place"]).drop("_batch")
+    _run(_stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(handle), f"{root}/_checkpoint")
+    current = _merged(store.read("daily", DAILY_SCHEMA))
     return current.select(
         "date", "place", "offers", "priced",
         F.try_divide(F.col("_sum").cast("double"), F.col("priced")).alias("avg_price"),
@@ -219,6 +191,17 @@ def daily_offer_figures_stream(
     )
 
 
+def _merged(figures: DataFrame) -> DataFrame:
+    """The figures of several batches as one row per (date, place)."""
+    return figures.groupBy("date", "place").agg(
+        F.sum("offers").alias("offers"),
+        F.sum("priced").alias("priced"),
+        F.sum("_sum").cast("decimal(28,2)").alias("_sum"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )
+
+
 def new_lows(offers: DataFrame, lows: DataFrame) -> DataFrame:
     """The ``offers`` cheaper than every earlier one of their title and than its price in ``lows``.
 

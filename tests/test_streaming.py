@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -91,6 +92,19 @@ def test_daily_figures_count_late_offers(spark):
     assert Counter(got.collect()) == Counter(want.select(*got.columns).collect())
 
 
+def test_daily_figures_need_no_streaming_state(spark):
+    source, root = new_run_dir(spark, "o-src"), new_run_dir(spark, "o-out")
+    schema = "id long, title string, price decimal(18,2), place string, date_text string"
+    rows = [(i, "t", Decimal(i), "web", "1.1.2020") for i in range(1, 7)]
+    _slices(spark, rows[:4], schema, [(0, 2), (2, 4)], source)
+    daily_offer_figures_stream(spark, f"{source}/*/*.parquet", schema, root)
+    _slices(spark, rows, schema, [(4, 6)], f"{source}/late")
+    for _ in range(2):  # the second start finds nothing new
+        (got,) = daily_offer_figures_stream(spark, f"{source}/{{s*,late/s*}}/*.parquet", schema, root).collect()
+        assert (got["offers"], got["priced"], got["avg_price"], got["min_price"], got["max_price"]) == (6, 6, 3.5, 1, 6)
+    assert not os.path.exists(f"{root.removeprefix('file:')}/_checkpoint/state")
+
+
 def test_merge_sources_pads_missing_fields(spark):
     from tablewright.plans.music import merge_sources
 
