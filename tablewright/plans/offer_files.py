@@ -10,7 +10,7 @@ from tablewright.functions import parse_day_month_year, parse_year_month_day
 from tablewright.operators import number_rows
 from tablewright.plans.offers import STORED_OFFERS_SQL, raw_offers, split_offers
 from tablewright.session import new_run_dir
-from tablewright.sources import APPEND, REPLACE, SnapshotStore, read_msgpack_records
+from tablewright.sources import APPEND, REPLACE, SnapshotStore, folders_with_keys, read_msgpack_records
 from tablewright.tables import DECLARED, OFFERS_SCHEMA
 
 OFFER_KEYS = ["title", "price", "place", "date"]
@@ -58,8 +58,8 @@ def offers_from_msgpack(spark: SparkSession, path: str, glob: str = "*.msgpack")
 def load_offer_slice(spark: SparkSession, root: str, raw_slice: DataFrame) -> None:
     """Append a slice of raw offers to the stored price table under ``root``, exactly once.
 
-    Only ids not stored yet are appended (the stored ids are read from the id range of the
-    slice alone), invalid dates go to the quarantine, and both appends commit together.  A
+    Only ids not stored yet are appended (stored ids are read only from folders whose noted range
+    meets the slice's), invalid dates go to the quarantine, and both appends commit together.  A
     slice loaded again adds nothing; a load that stopped before its commit left nothing
     visible, so loading the slice again completes it."""
     store = SnapshotStore(spark, root, DECLARED)
@@ -68,15 +68,16 @@ def load_offer_slice(spark: SparkSession, root: str, raw_slice: DataFrame) -> No
     if bounds["lo"] is None:
         return
     in_range = (F.col("id") >= bounds["lo"]) & (F.col("id") <= bounds["hi"])
-    known = store.read("books_prices", OFFERS_SCHEMA).where(in_range).select("id").unionByName(
-        store.read("offers_quarantine", QUARANTINE_SCHEMA).where(in_range).select("id")
-    )
-    staged = store.stage_all({
-        "books_prices": stored.join(known, "id", "left_anti"),
-        "offers_quarantine": quarantined.join(known, "id", "left_anti"),
-    })
+    folders = [
+        path for table in ("books_prices", "offers_quarantine") for path in folders_with_keys(store, table, *bounds)
+    ]
+    if folders:
+        known = spark.read.schema("id BIGINT").parquet(*folders).where(in_range)
+        stored, quarantined = (rows.join(known, "id", "left_anti") for rows in (stored, quarantined))
+    staged = store.stage_all({"books_prices": stored, "offers_quarantine": quarantined})
     store.commit(
-        {table: (APPEND, path) for table, path in staged.items()}, {"last_slice_max_id": int(bounds["hi"])}
+        {table: (APPEND, path) for table, path in staged.items()},
+        {"last_slice_max_id": int(bounds["hi"]), "key_range": [int(b) for b in bounds]},
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tablewright.plans.offer_files import load_offer_slice, replay_quarantine
 from tablewright.session import new_run_dir
 from tablewright.sources import SnapshotStore, append_new_keys, folders_with_keys
@@ -64,3 +66,20 @@ def test_replayed_offers_are_stored_once(spark):
         assert len(found) == len(rows) and {r["id"]: r["status"] for r in found} == want
         load_offer_slice(spark, root, raw)  # the same slice again: replayed offers stay out of the quarantine
     assert {r["date_text"] for r in SnapshotStore(spark, root).read("offers_quarantine").collect()} == {*dates[2:]}
+
+
+def test_offer_slices_open_only_folders_that_may_hold_their_ids(spark):
+    root = new_run_dir(spark, "test-offer-ranges")
+    raw = spark.createDataFrame(
+        [(i, "t", 1, "web", "1.1.2020" if i % 3 else "?") for i in range(1, 21)],
+        "id long, title string, price int, place string, date_text string",
+    ).withColumn("price", F.col("price").cast("decimal(18,2)"))
+    load_offer_slice(spark, root, raw.where("id <= 10"))
+    for table in ("books_prices", "offers_quarantine"):
+        assert folders_with_keys(SnapshotStore(spark, root), table, 11, 20) == []
+        assert len(folders_with_keys(SnapshotStore(spark, root), table, 10, 20)) == 1
+    load_offer_slice(spark, root, raw.where("id > 5"))  # overlaps the first
+    stored = SnapshotStore(spark, root).read("books_prices").unionByName(
+        SnapshotStore(spark, root).read("offers_quarantine"), allowMissingColumns=True
+    )
+    assert sorted(r["id"] for r in stored.select("id").collect()) == list(range(1, 21))
