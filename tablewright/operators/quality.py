@@ -47,20 +47,15 @@ def overlong_text(
 ) -> DataFrame:
     """One row per (row, column) whose non-NULL text is longer than its limit in characters.
 
-    Columns: table_name, the row key (as ``row_key``), column_name, length."""
-    checks = [
-        df.where(F.char_length(c) > limit).select(
-            F.lit(table_name).alias("table_name"),
-            F.col(row_key),
-            F.lit(c).alias("column_name"),
-            F.char_length(c).cast("int").alias("length"),
-        )
-        for c, limit in limits.items()
-    ]
-    out = checks[0]
-    for more in checks[1:]:
-        out = out.unionByName(more)
-    return out
+    Columns: table_name, the row key (as ``row_key``), column_name, length.  All columns are checked in
+    one pass over ``df``; rows with no text too long go no further."""
+    too_long = [F.when(F.char_length(c) > n, F.char_length(c)).cast("int").alias(c) for c, n in limits.items()]
+    lengths = df.select(F.col(row_key).alias("_row_key"), *too_long).dropna("all", subset=[*limits])
+    return (
+        lengths.unpivot("_row_key", [*limits], "column_name", "length")
+        .where(F.col("length").isNotNull())
+        .select(F.lit(table_name).alias("table_name"), F.col("_row_key").alias(row_key), "column_name", "length")
+    )
 
 
 def unique_by_key(df: DataFrame, key: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -43,7 +43,18 @@ def stored_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_offers(raw_offers(spark, base_dir))[0]
 
 
-def title_pairs(books_df: DataFrame, offers: DataFrame, chunk_rows: int = PAIR_CHUNK_ROWS) -> DataFrame:
+def title_totals(offers: DataFrame) -> DataFrame:
+    """Per offered title: the summed price, how many offers have a price, and how many there are."""
+    return offers.where(F.col("title").isNotNull()).groupBy("title").agg(
+        F.sum("price").alias("_sum"),
+        F.count("price").alias("_priced"),
+        F.count(F.lit(1)).alias("_offers"),
+    )
+
+
+def title_pairs(
+    books_df: DataFrame, offers: DataFrame, chunk_rows: int = PAIR_CHUNK_ROWS, totals: DataFrame | None = None
+) -> DataFrame:
     """Every (book row, offer) pair with exactly equal titles; NULL titles never match.
 
     Both columns of a pair hold the same title, so a title's pairs are just its book-row count
@@ -51,13 +62,11 @@ def title_pairs(books_df: DataFrame, offers: DataFrame, chunk_rows: int = PAIR_C
     the two small count tables are joined, and each title's copies are cut into chunks of
     ``chunk_rows`` that are spread over the shuffle partitions before they are generated.  A
     title with a large share of both sides thus never sends its rows, or its pairs, through one
-    task."""
+    task.  ``totals`` are the offers' ``title_totals`` if they are at hand."""
     per_book = books_df.where(F.col("title").isNotNull()).groupBy("title").agg(
         F.count(F.lit(1)).alias("_books")
     )
-    per_offer = offers.where(F.col("title").isNotNull()).groupBy("title").agg(
-        F.count(F.lit(1)).alias("_offers")
-    )
+    per_offer = (totals or title_totals(offers)).select("title", "_offers")
     pairs = F.col("_books") * F.col("_offers")
     chunks = per_book.join(per_offer, "title").select(
         "title",
@@ -76,17 +85,13 @@ def title_pairs(books_df: DataFrame, offers: DataFrame, chunk_rows: int = PAIR_C
     ).drop("_copy")
 
 
-def price_by_genre(books_df: DataFrame, offers: DataFrame) -> DataFrame:
+def price_by_genre(books_df: DataFrame, offers: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Mean offer price, top rating and pair count per genre of the pairs' book rows.
 
     Offers are reduced to (sum, priced count, count) per title and books to (rows, top
     rating) per (title, genre) before the join; per-genre figures are then weighted sums, equal
-    to aggregating the explicit pairs."""
-    per_title = offers.where(F.col("title").isNotNull()).groupBy("title").agg(
-        F.sum("price").alias("_sum"),
-        F.count("price").alias("_priced"),
-        F.count(F.lit(1)).alias("_offers"),
-    )
+    to aggregating the explicit pairs.  ``totals`` are the offers' ``title_totals`` if they are at hand."""
+    per_title = totals or title_totals(offers)
     per_book = books_df.where(F.col("title").isNotNull()).groupBy("title", "genre").agg(
         F.count(F.lit(1)).alias("_rows"), F.max("rating").alias("_top")
     )
@@ -101,14 +106,15 @@ def price_by_genre(books_df: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def oldest_pairs(books_df: DataFrame, offers: DataFrame, k: int = OLDEST_K) -> DataFrame:
+def oldest_pairs(
+    books_df: DataFrame, offers: DataFrame, k: int = OLDEST_K, totals: DataFrame | None = None
+) -> DataFrame:
     """Title and year of the k earliest-published pairs (year NULL last, then title).
 
     Every pair of a book row repeats that row's (title, year), so the first k pairs come from
-    the first k book rows that have any offer; only those are expanded, at most k times each."""
-    per_title = offers.where(F.col("title").isNotNull()).groupBy("title").agg(
-        F.count(F.lit(1)).alias("_offers")
-    )
+    the first k book rows that have any offer; only those are expanded, at most k times each.
+    ``totals`` are the offers' ``title_totals`` if they are at hand."""
+    per_title = (totals or title_totals(offers)).select("title", "_offers")
     order = [F.col("published_year").asc_nulls_last(), F.col("title").asc_nulls_last()]
     first = books_df.select("title", "published_year").join(per_title, "title").orderBy(*order).limit(k)
     expanded = first.select(
@@ -285,12 +291,18 @@ def load_and_report(spark: SparkSession, raw: DataFrame, books_df: DataFrame, ro
         }
     )
     table = store.read("books_prices")
-    export_csv(store, "prices_title_pairs", title_pairs(books_df, table), ["book_title", "offer_title"])
+    # All three reports start from the same totals, so the offers are read and grouped once.
+    totals = spark.read.parquet(store.stage("title_totals", title_totals(table)))
     export_csv(
-        store, "prices_by_genre", price_by_genre(books_df, table),
+        store, "prices_title_pairs", title_pairs(books_df, table, totals=totals), ["book_title", "offer_title"]
+    )
+    export_csv(
+        store, "prices_by_genre", price_by_genre(books_df, table, totals),
         ["genre", "avg_price", "max_rating", "pair_count"],
     )
-    export_csv(store, "prices_oldest_books", oldest_pairs(books_df, table), ["title", "published_year"])
+    export_csv(
+        store, "prices_oldest_books", oldest_pairs(books_df, table, totals=totals), ["title", "published_year"]
+    )
     return table
 
 

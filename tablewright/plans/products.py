@@ -238,11 +238,13 @@ def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, roo
         "bad_changes": bad(kinds),
     })
     modes = dict.fromkeys(staged, APPEND) | {"products": REPLACE, "product_updates": REPLACE}
+    in_log = F.count_if(F.col("outcome").isin(APPLIED, NO_EFFECT))
+    last_seq, newly_logged = kinds.agg(F.max("seq"), in_log).first()
     store.commit(
         {table: (modes[table], path) for table, path in staged.items()},
         {
-            "applied_through_seq": max(_max_seq(kinds), through or 0),
-            "logged": logged + spark.read.parquet(staged["updates"]).count(),
+            "applied_through_seq": max(int(last_seq or 0), through or 0),
+            "logged": logged + newly_logged,
             "batches": int(done.get("batches", 0)),
         },
     )

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tablewright.plans import models, music, offers, passengers
+from tablewright.sources import SnapshotStore
 from tests.conftest import data_dir
 
 SCALES = ["sf0.01", "odd"]
@@ -132,3 +133,21 @@ def test_title_pairs_match_a_nested_loop(spark, chunk_rows):
     )
     assert got == expected
     assert sum(got.values()) == 3 * 3 + 1 + 1
+
+
+def test_offer_reports_share_one_grouping_of_the_offers(spark, tmp_path, monkeypatch):
+    books_df = spark.createDataFrame([("A", "x", 1990, 4.0), ("A", "y", None, None), (None, "x", 1980, 5.0)],
+                                     "title string, genre string, published_year int, rating float")
+    raw = spark.createDataFrame(
+        [(1, "A", "2.50", "1.2.2020"), (2, "A", None, "2.2.2020"), (3, None, "9.00", "2.2.2020"), (4, "A", "7.00", "no date")],
+        "id long, title string, price string, date_text string",
+    ).selectExpr("id", "title", "cast(price as decimal(18,2)) price", "'here' place", "date_text")
+    grouped, plain = [], offers.title_totals
+    monkeypatch.setattr(offers, "title_totals", lambda df: grouped.append(df) or plain(df))
+    offers.load_and_report(spark, raw, books_df, str(tmp_path))
+    assert len(grouped) == 1
+    store = SnapshotStore(spark, str(tmp_path))
+    report = lambda name: sorted(map(tuple, spark.read.csv(store.paths(name), header=True).collect()), key=str)
+    assert report("prices_title_pairs") == [("A", "A")] * 4
+    assert report("prices_by_genre") == [("x", "2.5", "4.0", "2"), ("y", "2.5", None, "2")]
+    assert report("prices_oldest_books") == [("A", "1990")] * 2 + [("A", None)] * 2

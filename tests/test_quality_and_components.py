@@ -40,6 +40,13 @@ def test_overlong_text_counts_characters(spark):
     assert got == [("t", 1, "b", 2), ("t", 2, "a", 5), ("t", 2, "a", 5)]
 
 
+def test_overlong_text_reads_its_rows_once(spark):
+    df = spark.createDataFrame([(None, "abcde", "ab"), (1, None, None), (2, "", "b")], "id long, a string, b string")
+    found = overlong_text(df, "t", "id", {"a": 4, "b": 1})
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [(None, "a", 5), (None, "b", 2)]
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def _union_find(nodes, links):
     parent = {n: n for n in nodes}
 
