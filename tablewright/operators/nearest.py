Rank the nearest rows where they are compared in music_similar_tracks

Symptom: music_similar_tracks shuffled 319 MB for 630,000 tracks, about fifteen times its input.
Evidence: One stage wrote 171 MB: each track was compared in eight blocks, which all sent their nearest rows on to be ranked together, even rows too far away to count.
Fix: In the first search, tracks stay in their block and copies of their surroundings come to them, so each list is finished in one task; rows beyond the distance that the search covers are dropped at once. Neither side is broadcast. Later searches, for few tracks, copy those tracks as before.
Effect: at 1 GB of input CPU 954 -> 674 s, shuffle 3.85 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.60 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 374 -> 172 MB; at 6 GB of input CPU 5379 -> 2520 s, shuffle 25.02 -> 10.66 GB, spill 41.31 -> 0.00 GB, read 3.94 -> 3.66 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 1227 -> 591 MB; with hot keys, at 1 GB of input CPU 1031 -> 668 s, shuffle 3.85 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.60 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 374 -> 172 MB.

@@ -3,8 +3,8 @@
 Rows at the same place are searched for once, whatever their number.  Places lie in a grid whose lines
 are quantiles of each column, so cells hold about equally many.  A place is first compared with its own
 and the adjoining cells; while a closer row could lie beyond them, twice as many cells in each direction
-are searched, for these places alone.  Cells travel in blocks twice as wide as the search reaches, so a
-place meets two blocks along each column instead of every single cell.
+are searched, for these places alone.  Cells travel in blocks twice as wide as the search reaches, so what
+lies around a place comes from two blocks along each column instead of every single cell.
 """
 
 from __future__ import annotations
@@ -61,33 +61,48 @@ def nearest_rows(df: DataFrame, id_col: str, axes: Sequence[str], k: int) -> Dat
     cell = lambda a: F.size(F.filter(_numbers(lines[a]), lambda line: line <= F.col(a))).alias(f"cell_{a}")
     cells = [f"cell_{a}" for a in axes]
     placed = stored(places.select("*", *[cell(a) for a in axes]), "placed")
-    other = [F.col(c).alias(f"other_{c}") for c in (*axes, *cells)]
-    held = placed.select(*other, F.explode("ids").alias("neighbour_id"))
+    other = placed.select("ids", *[F.col(c).alias(f"other_{c}") for c in (*axes, *cells)])
     blocks = [f"block_{a}" for a in axes]
 
+    def in_blocks(places: DataFrame, cell: str, cells_wide: int, around: int) -> DataFrame:
+        """One row per place and block that holds cells at most ``around`` away from its own."""
+        for a in axes:
+            low, high = F.greatest(F.col(f"{cell}_{a}") - around, F.lit(0)), F.least(F.col(f"{cell}_{a}") + around, F.lit(len(lines[a])))
+            touched = F.sequence(F.floor(low / cells_wide), F.floor(high / cells_wide))
+            places = places.withColumn(f"block_{a}", F.explode(touched))
+        return places
+
     # A numbered repartition is kept as asked: adaptive execution would see few bytes here and leave all
     # comparisons to one task.
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     asking, reach, found = placed.select("place", *axes, *cells), 1, []
     while True:
         clear = F.least(*[_clearance(a, lines[a], reach, spread[a]) for a in axes], F.lit(float("inf")))
-        around, in_blocks, near = asking.withColumn("clear", clear), held, F.lit(True)
-        block_of = lambda cell, cells_wide=2 * reach: F.floor(cell / cells_wide)
+        # While all places ask, copies of the others go to each block near them, so a place finds its list in
+        # one task.  Later few ask, and their copies are fewer.
+        all_ask = reach == 1
+        askers = in_blocks(asking.withColumn("clear", clear), "cell", 2 * reach, 0 if all_ask else reach)
+        others = in_blocks(other, "other_cell", 2 * reach, reach if all_ask else 0)
+        near = F.lit(True)
         for a in axes:
-            low, high = F.greatest(F.col(f"cell_{a}") - reach, F.lit(0)), F.least(F.col(f"cell_{a}") + reach, F.lit(len(lines[a])))
-            around = around.withColumn(f"block_{a}", F.explode(F.sequence(block_of(low), block_of(high))))
-            in_blocks = in_blocks.withColumn(f"block_{a}", block_of(F.col(f"other_cell_{a}")))
             near &= F.abs(F.col(f"cell_{a}") - F.col(f"other_cell_{a}")) <= reach
         distance = F.sqrt(sum(((F.col(a) - F.col(f"other_{a}")) / spread[a]) ** 2 for a in axes))
-        met = around.repartition(width, *blocks).join(in_blocks, blocks).where(near)
-        met = met.select("place", "clear", "neighbour_id", distance.alias("distance"))
-        order = Window.partitionBy("place").orderBy("distance", "neighbour_id")
+        everywhere = F.col("clear") == float("inf")
+        # Rows beyond the clear distance never count: with too few nearer ones, the place asks again.
+        met = (
+            askers.repartition(width, *blocks).join(others.hint("merge"), blocks).where(near)
+            .withColumn("distance", distance).where(everywhere | (F.col("distance") <= F.col("clear")))
+            .select(*blocks, "place", everywhere.alias("everywhere"), "distance", F.explode("ids").alias("neighbour_id"))
+        )
+        one_place = [*blocks, "place"] if all_ask else ["place"]
+        order = Window.partitionBy(*one_place).orderBy("distance", "neighbour_id")
         best = met.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k + 1)
-        lists = best.groupBy("place").agg(
-            F.array_sort(F.collect_list(F.struct("distance", "neighbour_id"))).alias("nearest"), F.max("clear").alias("clear")
+        lists = best.groupBy(*one_place).agg(
+            F.array_sort(F.collect_list(F.struct("distance", "neighbour_id"))).alias("nearest"),
+            F.max("everywhere").alias("everywhere"),
         )
-        enough = (F.size("nearest") > k) & (F.col("nearest")[k]["distance"] <= F.col("clear"))
-        lists = stored(lists.withColumn("done", F.coalesce(enough, F.lit(False)) | (F.col("clear") == float("inf"))), f"reach-{reach}")
+        done = F.col("everywhere") | (F.size("nearest") > k)
+        lists = stored(lists.select("place", "nearest", done.alias("done")), f"reach-{reach}")
         found.append(lists.where("done").select("place", "nearest"))
         left = lists.where("NOT done").select("place")
         if left.isEmpty():

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tablewright.operators import nearest_rows
 from tablewright.plans import music
@@ -50,6 +51,22 @@ def test_nearest_rows_equal_brute_force(spark, kind):
     assert nearest_rows(df.where("false"), "row", ["a", "b"], 5).count() == 0
 
 
+def test_first_search_ranks_rows_where_it_compares_them(spark, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        plans[path.rsplit("/", 1)[1]] = self._df._jdf.queryExecution().toString()
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rng = random.Random(4)
+    points = [[rng.random() ** 4, rng.choice([0.0, rng.random()])] for _ in range(900)]
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "row BIGINT, a DOUBLE, b DOUBLE")
+    check(nearest_rows(df, "row", ["a", "b"], 5).collect(), list(range(900)), points, 5)
+    assert "hashpartitioning(block_a" in plans["reach-1"] and "hashpartitioning(place" not in plans["reach-1"]
+    assert "hashpartitioning(place" in plans["reach-2"] and "BroadcastExchange" not in plans["reach-1"]
+
+
 def test_similar_tracks(spark):
     accepted = _accepted(spark, data_dir("odd"))
     known = with_music_ids(accepted).select("id", *SOUND).dropna().collect()
